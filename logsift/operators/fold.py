@@ -28,6 +28,7 @@ similarity reaches the partial's own threshold.
 from __future__ import annotations
 
 import math
+import operator
 import re
 from collections.abc import Iterable, Sequence
 
@@ -40,26 +41,43 @@ _HAS_DIGIT = re.compile(r"\d")
 _HAS_PUNCT = re.compile(r"[^\w\s]")
 
 
+_CLASS_CACHE: dict[str, tuple[bool, bool]] = {}
+_CLASS_CACHE_LIMIT = 200_000
+
+
+def _token_class(token: str) -> tuple[bool, bool]:
+    """(contains a digit, contains punctuation) of a token, memoised."""
+    c = _CLASS_CACHE.get(token)
+    if c is None:
+        if len(_CLASS_CACHE) >= _CLASS_CACHE_LIMIT:
+            _CLASS_CACHE.clear()
+        c = (_HAS_DIGIT.search(token) is not None, _HAS_PUNCT.search(token) is not None)
+        _CLASS_CACHE[token] = c
+    return c
+
+
 def route_of(tokens: Sequence[str], levels: int) -> list[str]:
-    """Routing keys of a token list for the given number of levels."""
+    """Routing keys of a token list for the given number of levels.
+
+    At each level the first and last remaining tokens are compared: digits
+    decide first, punctuation second; the token used as key (or the first
+    one when the key is ``<*>``) is removed.
+    """
     keys: list[str] = []
     lo, hi = 0, len(tokens) - 1
     for _ in range(levels):
         first, last = tokens[lo], tokens[hi]
-        fd, ld = bool(_HAS_DIGIT.search(first)), bool(_HAS_DIGIT.search(last))
-        if fd or ld:
-            if fd and ld:
-                keys.append(WILDCARD)
-                lo += 1
-            elif fd:
-                keys.append(last)
-                hi -= 1
-            else:
-                keys.append(first)
-                lo += 1
-            continue
-        fp, lp = bool(_HAS_PUNCT.search(first)), bool(_HAS_PUNCT.search(last))
-        if fp and lp:
+        (fd, fp), (ld, lp) = _token_class(first), _token_class(last)
+        if fd and ld:
+            keys.append(WILDCARD)
+            lo += 1
+        elif fd:
+            keys.append(last)
+            hi -= 1
+        elif ld:
+            keys.append(first)
+            lo += 1
+        elif fp and lp:
             keys.append(WILDCARD)
             lo += 1
         elif fp:
@@ -84,7 +102,7 @@ class _Node:
 
 
 class _Vocab:
-    """Token interning shared by a group; ``<*>`` is id 0."""
+    """Token interning for the vectorised path; ``<*>`` is id 0."""
 
     __slots__ = ("ids",)
 
@@ -103,61 +121,90 @@ class _Vocab:
         return out
 
 
-class _Table:
-    """Growable matrix of templates of one length, with per-row metadata."""
+# Above this many templates a candidate list is scored with numpy, below it in plain Python.
+_VECTOR_FROM = 24
 
-    def __init__(self, n_tokens: int) -> None:
-        self.n = n_tokens
-        self.size = 0
-        cap = 4
-        self.mat = np.zeros((cap, n_tokens), dtype=np.int64)
-        self.const = np.zeros(cap, dtype=np.int64)  # non-wildcard positions
-        self.wild = np.zeros(cap, dtype=np.int64)
-        self.st = np.zeros(cap, dtype=np.float64)
-
-    def _grow(self) -> None:
-        cap = self.mat.shape[0] * 2
-        for name in ("mat", "const", "wild", "st"):
-            old = getattr(self, name)
-            new = np.zeros((cap,) + old.shape[1:], dtype=old.dtype)
-            new[: self.size] = old[: self.size]
-            setattr(self, name, new)
-
-    def append(self, ids: np.ndarray, st: float) -> int:
-        if self.size == self.mat.shape[0]:
-            self._grow()
-        i = self.size
-        self.mat[i] = ids
-        w = int((ids == _WILD_ID).sum())
-        self.wild[i] = w
-        self.const[i] = self.n - w
-        self.st[i] = st
-        self.size += 1
-        return i
-
-    def set_row(self, i: int, ids: np.ndarray) -> None:
-        self.mat[i] = ids
-        w = int((ids == _WILD_ID).sum())
-        self.wild[i] = w
-        self.const[i] = self.n - w
-
-    def similarities(self, ids: np.ndarray) -> np.ndarray:
-        """Similarity of ``ids`` against every row (row = the template side)."""
-        k = self.size
+
+class _Candidates:
+    """Templates of one length that are compared together (a leaf, or a merge group).
+
+    Holds template token lists, and once the list is long an encoded matrix
+    so a line is scored against all templates in a few array operations.
+    """
+
+    __slots__ = ("ids", "tpl", "const", "vocab", "mat")
+
+    def __init__(self, vocab: _Vocab) -> None:
+        self.ids: list[int] = []  # owner's index of each template
+        self.tpl: list[list[str]] = []
+        self.const: list[int] = []  # non-wildcard positions
+        self.vocab = vocab
+        self.mat: np.ndarray | None = None
+
+    def __len__(self) -> int:
+        return len(self.tpl)
+
+    def append(self, owner_idx: int, tokens: list[str]) -> int:
+        pos = len(self.tpl)
+        self.ids.append(owner_idx)
+        self.tpl.append(tokens)
+        self.const.append(len(tokens) - tokens.count(WILDCARD))
+        if self.mat is not None:
+            if pos == self.mat.shape[0]:
+                grown = np.zeros((pos * 2, self.mat.shape[1]), dtype=np.int64)
+                grown[:pos] = self.mat
+                self.mat = grown
+            self.mat[pos] = self.vocab.encode(tokens)
+        elif pos + 1 >= _VECTOR_FROM:
+            n = len(tokens)
+            self.mat = np.zeros((max(2 * (pos + 1), 4), n), dtype=np.int64)
+            for i, t in enumerate(self.tpl):
+                self.mat[i] = self.vocab.encode(t)
+        return pos
+
+    def replace(self, pos: int, tokens: list[str]) -> None:
+        self.tpl[pos] = tokens
+        self.const[pos] = len(tokens) - tokens.count(WILDCARD)
+        if self.mat is not None:
+            self.mat[pos] = self.vocab.encode(tokens)
+
+    def similarities(self, tokens: list[str]) -> list[float] | np.ndarray:
+        """Similarity of a line against every template (the template is the reference side)."""
+        line_wild = tokens.count(WILDCARD)
+        all_wild = 1.0 if line_wild == len(tokens) else 0.0
+        if self.mat is None:
+            out = []
+            for tpl, const in zip(self.tpl, self.const):
+                if const == 0:
+                    out.append(all_wild)
+                    continue
+                same = sum(map(operator.eq, tokens, tpl))
+                if line_wild:
+                    same -= sum(1 for a, b in zip(tokens, tpl) if a == WILDCARD and b == WILDCARD)
+                out.append(same / const)
+            return out
+        k = len(self.tpl)
         mat = self.mat[:k]
+        ids = self.vocab.encode(tokens)
         same = ((mat == ids) & (mat != _WILD_ID)).sum(axis=1)
-        const = self.const[:k]
-        line_all_wild = bool((ids == _WILD_ID).all())
+        const = np.asarray(self.const, dtype=np.int64)
         with np.errstate(divide="ignore", invalid="ignore"):
-            sim = np.where(const > 0, same / np.maximum(const, 1), 1.0 if line_all_wild else 0.0)
-        return sim
+            return np.where(const > 0, same / np.maximum(const, 1), all_wild)
+
+
+def _generalized(tokens: list[str], tpl: list[str]) -> list[str]:
+    return [a if a == b else WILDCARD for a, b in zip(tokens, tpl)]
+
+
+def _mismatches(tokens: list[str], tpl: list[str]) -> int:
+    return len(tokens) - sum(map(operator.eq, tokens, tpl))
 
 
 class _Leaf:
-    __slots__ = ("rows",)
+    __slots__ = ("cands",)
 
-    def __init__(self) -> None:
-        self.rows: list[int] = []  # cluster indices, creation order
+    def __init__(self, vocab: _Vocab) -> None:
+        self.cands = _Candidates(vocab)
 
 
 class TemplateMiner:
@@ -175,14 +222,21 @@ class TemplateMiner:
         self.auto_st = auto_st
         self.root = _Node()
         self.vocab = _Vocab()
-        self.table = _Table(n_tokens)
-        # Per cluster: count, st0, base, eta, insert route.
+        # Per cluster, by creation number.
+        self.tokens: list[list[str]] = []
         self.count: list[int] = []
+        self.st: list[float] = []
         self.st0: list[float] = []
         self.base: list[float] = []
         self.eta: list[int] = []
+        self.wild: list[int] = []
         self.routes: list[list[str]] = []
-        self._leaves: dict[int, _Leaf] = {}
+        self.where: list[tuple[_Leaf, int]] = []
+        self._route_cache: dict[tuple[str, str], tuple[bool, bool, bool, bool]] = {}
+
+    @property
+    def size(self) -> int:
+        return len(self.tokens)
 
     # -- lookup -------------------------------------------------------
     def _find_leaf(self, keys: Sequence[str]) -> _Leaf | None:
@@ -196,26 +250,21 @@ class TemplateMiner:
             node = child
         return node.leaf
 
-    def _best(self, leaf: _Leaf, ids: np.ndarray) -> int | None:
-        rows = np.asarray(leaf.rows, dtype=np.int64)
-        t = self.table
-        sub = t.mat[rows]
-        same = ((sub == ids) & (sub != _WILD_ID)).sum(axis=1)
-        const = t.const[rows]
-        wild = t.wild[rows]
-        line_all_wild = bool((ids == _WILD_ID).all())
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sim = np.where(const > 0, same / np.maximum(const, 1), 1.0 if line_all_wild else 0.0)
-        ok = (sim >= t.st[rows]) & ((sim > 0) | (wild > 0))
-        if not ok.any():
-            return None
-        cand = np.flatnonzero(ok)
-        top = sim[cand].max()
-        cand = cand[sim[cand] == top]
-        if len(cand) > 1:
-            w = wild[cand]
-            cand = cand[w == w.max()]
-        return int(rows[cand[0]])
+    def _best(self, leaf: _Leaf, tokens: list[str]) -> int | None:
+        cands = leaf.cands
+        sims = cands.similarities(tokens)
+        best = None
+        best_sim = 0.0
+        best_wild = 0
+        st, wild = self.st, self.wild
+        for pos, sim in enumerate(sims):
+            idx = cands.ids[pos]
+            if sim < st[idx]:
+                continue
+            w = wild[idx]
+            if sim > best_sim or (sim == best_sim and w > best_wild):
+                best, best_sim, best_wild = idx, sim, w
+        return best
 
     # -- insert -------------------------------------------------------
     def _insert_route(self, keys: Sequence[str]) -> tuple[list[str], _Node]:
@@ -236,72 +285,74 @@ class TemplateMiner:
             node = child
         return used, node
 
-    def _new_cluster(self, tokens: Sequence[str], ids: np.ndarray, route: list[str], node: _Node, weight: int) -> int:
+    def _place(self, tokens: list[str], route: list[str], node: _Node, count: int, st: float, st0: float,
+               base: float, eta: int) -> int:
+        idx = len(self.tokens)
+        self.tokens.append(tokens)
+        self.count.append(count)
+        self.st.append(st)
+        self.st0.append(st0)
+        self.base.append(base)
+        self.eta.append(eta)
+        self.wild.append(tokens.count(WILDCARD))
+        self.routes.append(route)
+        if node.leaf is None:
+            node.leaf = _Leaf(self.vocab)
+        pos = node.leaf.cands.append(idx, tokens)
+        self.where.append((node.leaf, pos))
+        return idx
+
+    def _new_cluster(self, tokens: list[str], route: list[str], node: _Node, weight: int) -> int:
         if self.auto_st:
             digits = sum(1 for t in tokens if t.isdigit())
             st0 = 0.5 * (self.n - digits) / self.n if self.n else 0.5
             base = max(2, digits + 1)
         else:
             st0, base = self.default_st, 2
-        idx = self.table.append(ids, st0)
-        self.count.append(weight)
-        self.st0.append(st0)
-        self.base.append(base)
-        self.eta.append(0)
-        self.routes.append(route)
-        if node.leaf is None:
-            node.leaf = _Leaf()
-        node.leaf.rows.append(idx)
-        return idx
+        return self._place(tokens, route, node, weight, st0, st0, base, 0)
 
-    def _absorb(self, idx: int, ids: np.ndarray, weight: int) -> None:
-        t = self.table
-        row = t.mat[idx]
-        diff = ids != row
-        first_mismatch = int(diff.sum())
-        merged = np.where(diff, _WILD_ID, row)
-        t.set_row(idx, merged)
-        eta = first_mismatch
+    def _absorb(self, idx: int, tokens: list[str], weight: int) -> None:
+        tpl = self.tokens[idx]
+        merged = _generalized(tokens, tpl)
+        eta = _mismatches(tokens, tpl)
         if weight > 1:
-            eta += (weight - 1) * int((ids != merged).sum())
+            eta += (weight - 1) * _mismatches(tokens, merged)
+        if merged != tpl:
+            self.tokens[idx] = merged
+            self.wild[idx] = merged.count(WILDCARD)
+            leaf, pos = self.where[idx]
+            leaf.cands.replace(pos, merged)
         self.eta[idx] += eta
         self.count[idx] += weight
         if self.auto_st:
-            t.st[idx] = min(1.0, self.st0[idx] + 0.5 * math.log(self.eta[idx] + 1, self.base[idx]))
+            self.st[idx] = min(1.0, self.st0[idx] + 0.5 * math.log(self.eta[idx] + 1, self.base[idx]))
 
     def add(self, tokens: Sequence[str], weight: int = 1) -> int:
-        """Fold one line; returns the index of the cluster that took it."""
+        """Fold one line; returns the creation number of the cluster that took it."""
+        tokens = list(tokens)
         if len(tokens) != self.n or self.n == 0:
             raise ValueError("token count does not match the group")
-        ids = self.vocab.encode(tokens)
         keys = route_of(tokens, self.levels)
         leaf = self._find_leaf(keys)
-        idx = self._best(leaf, ids) if leaf is not None and leaf.rows else None
+        idx = self._best(leaf, tokens) if leaf is not None else None
         if idx is None:
             route, node = self._insert_route(keys)
-            return self._new_cluster(tokens, ids, route, node, weight)
-        self._absorb(idx, ids, weight)
+            return self._new_cluster(tokens, route, node, weight)
+        self._absorb(idx, tokens, weight)
         return idx
 
     # -- output -------------------------------------------------------
     def template(self, idx: int) -> str:
-        inverse = self._inverse()
-        return " ".join(inverse[i] for i in self.table.mat[idx])
-
-    def _inverse(self) -> list[str]:
-        inv = [""] * len(self.vocab.ids)
-        for tok, i in self.vocab.ids.items():
-            inv[i] = tok
-        return inv
+        return " ".join(self.tokens[idx])
 
     def export_order(self) -> list[int]:
-        """Cluster indices depth first, children in creation order."""
+        """Cluster creation numbers depth first, children in creation order."""
         out: list[int] = []
         stack = [self.root]
         while stack:
             node = stack.pop()
             if node.leaf is not None:
-                out.extend(node.leaf.rows)
+                out.extend(node.leaf.cands.ids)
             stack.extend(reversed(list(node.children.values())))
         return out
 
@@ -310,21 +361,17 @@ class TemplateMiner:
 
         ``cluster_no`` is the creation position, ``ordinal`` the export position.
         """
-        inv = self._inverse()
-        rows = []
-        for ordinal, idx in enumerate(self.export_order()):
-            text = " ".join(inv[i] for i in self.table.mat[idx])
-            rows.append((ordinal, idx, text, self.count[idx], float(self.table.st[idx])))
-        return rows
+        return [
+            (ordinal, idx, " ".join(self.tokens[idx]), self.count[idx], float(self.st[idx]))
+            for ordinal, idx in enumerate(self.export_order())
+        ]
 
     # -- state for streaming ------------------------------------------
     def to_state(self) -> dict:
-        inv = self._inverse()
         return {
             "clusters": [
-                [self.routes[i], [inv[j] for j in self.table.mat[i]], self.count[i], float(self.table.st[i]),
-                 self.st0[i], self.base[i], self.eta[i]]
-                for i in range(self.table.size)
+                [self.routes[i], self.tokens[i], self.count[i], self.st[i], self.st0[i], self.base[i], self.eta[i]]
+                for i in range(self.size)
             ]
         }
 
@@ -339,16 +386,7 @@ class TemplateMiner:
                     child = _Node()
                     node.children[key] = child
                 node = child
-            ids = m.vocab.encode(tokens)
-            idx = m.table.append(ids, cst)
-            m.count.append(count)
-            m.st0.append(st0)
-            m.base.append(base)
-            m.eta.append(eta)
-            m.routes.append(list(route))
-            if node.leaf is None:
-                node.leaf = _Leaf()
-            node.leaf.rows.append(idx)
+            m._place(list(tokens), list(route), node, count, cst, st0, base, eta)
         return m
 
 
@@ -358,37 +396,36 @@ class TemplateMerger:
     def __init__(self, n_tokens: int, default_st: float = 0.5):
         self.n = n_tokens
         self.default_st = default_st
-        self.vocab = _Vocab()
-        self.table = _Table(n_tokens)
+        self.cands = _Candidates(_Vocab())
         self.count: list[int] = []
 
+    @property
+    def size(self) -> int:
+        return len(self.count)
+
     def add(self, tokens: Sequence[str], count: int, st: float | None) -> int:
         """Merge one partial; returns the 0-based merged template it joined or created."""
+        tokens = list(tokens)
         if len(tokens) != self.n:
             raise ValueError("token count does not match the group")
         threshold = self.default_st if st is None or (isinstance(st, float) and math.isnan(st)) else st
-        ids = self.vocab.encode(tokens)
-        t = self.table
-        if t.size:
-            sim = t.similarities(ids)
-            best = int(np.argmax(sim))  # first maximum: ties go to the oldest
-            if sim[best] >= threshold:
-                row = t.mat[best]
-                t.set_row(best, np.where(ids == row, row, _WILD_ID))
+        if self.count:
+            sims = self.cands.similarities(tokens)
+            best = int(np.argmax(sims))  # first maximum: ties go to the oldest
+            if sims[best] >= threshold:
+                tpl = self.cands.tpl[best]
+                merged = _generalized(tokens, tpl)
+                if merged != tpl:
+                    self.cands.replace(best, merged)
                 self.count[best] += count
                 return best
-        idx = t.append(ids, 0.0)
+        idx = self.cands.append(len(self.count), tokens)
         self.count.append(count)
         return idx
 
     def export(self) -> list[tuple[int, str, int]]:
         """``(template_id, template, count)`` with ids from 1 in creation order."""
-        inv = [""] * len(self.vocab.ids)
-        for tok, i in self.vocab.ids.items():
-            inv[i] = tok
-        return [
-            (i + 1, " ".join(inv[j] for j in self.table.mat[i]), self.count[i]) for i in range(self.table.size)
-        ]
+        return [(i + 1, " ".join(t), c) for i, (t, c) in enumerate(zip(self.cands.tpl, self.count))]
 
 
 def mine_sequence(

@@ -145,7 +145,7 @@ def fold_groups(
             for i in range(batch.num_rows):
                 key = tuple(k[i] for k in key_lists)
                 if key != current:
-                    if miner is not None and miner.table.size:
+                    if miner is not None and miner.size:
                         yield emit(current, miner)
                     current = key
                     n = key[n_pos]
@@ -160,7 +160,7 @@ def fold_groups(
                 if miner is None or not lines[i]:
                     continue
                 miner.add(lines[i].split(" "), int(weights[i]) if weights else 1)
-        if miner is not None and miner.table.size:
+        if miner is not None and miner.size:
             yield emit(current, miner)
 
     return sorted_df.mapInArrow(kernel, schema)
@@ -219,12 +219,12 @@ def merge_groups(
             for i in range(batch.num_rows):
                 key = tuple(k[i] for k in key_lists)
                 if key != current:
-                    if merger is not None and merger.table.size:
+                    if merger is not None and merger.size:
                         yield emit(current, merger)
                     current = key
                     merger = TemplateMerger(key[n_pos], default_st)
                 merger.add(texts[i].split(), int(counts[i]), sts[i] if sts else None)
-        if merger is not None and merger.table.size:
+        if merger is not None and merger.size:
             yield emit(current, merger)
 
     return sorted_df.mapInArrow(kernel, schema)

@@ -142,13 +142,13 @@ def parameter_sweep_job(spark: SparkSession, base: str, shards: int = DEFAULT_SH
         F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("n_tokens") > 0).alias("mined_lines")
     )
     lines = distinct_lines(all_lines, by=["log_type"])
-    grid = F.broadcast(validate_mining_grid(spark, base))
-    per_setting = lines.join(grid, "log_type")
-    params = {p: p for p in SETTING}
-    parts = partial_templates(per_setting, ["log_type"], shards, param_cols=params)
-    merged = merge_templates(parts, ["log_type", *SETTING])
+    keys = [f"setting_{p}" for p in SETTING]
+    grid = validate_mining_grid(spark, base).select("log_type", *[F.col(p).alias(k) for p, k in zip(SETTING, keys)])
+    per_setting = lines.join(F.broadcast(grid), "log_type")
+    parts = partial_templates(per_setting, ["log_type"], shards, param_cols=dict(zip(SETTING, keys)))
+    merged = merge_templates(parts, ["log_type", *keys])
     toks = split_template("template")
-    metrics = merged.groupBy("log_type", *SETTING).agg(
+    metrics = merged.groupBy("log_type", *keys).agg(
         F.count(F.lit(1)).alias("num_templates"),
         F.sum(F.col("count") * wildcards(toks)).alias("_wild"),
         F.sum(F.col("count") * F.size(toks)).alias("_pos"),
@@ -157,7 +157,7 @@ def parameter_sweep_job(spark: SparkSession, base: str, shards: int = DEFAULT_SH
     compression = F.coalesce(F.round(F.try_divide(F.col("total_lines").cast("double"), F.col("num_templates")), 1), F.lit(0.0))
     wild = F.coalesce(F.round(F.try_divide(F.col("_wild").cast("double"), F.col("_pos")), 4), F.lit(0.0))
     return out.select(
-        "log_type", "depth", "st", "max_children", "auto_st", "num_templates", "total_lines", "mined_lines",
+        "log_type", *[F.col(k).alias(p) for p, k in zip(SETTING, keys)], "num_templates", "total_lines", "mined_lines",
         compression.alias("compression_ratio"), wild.alias("wildcard_ratio"),
     )
 

@@ -232,13 +232,13 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
         else:
             miner = TemplateMiner(n_tokens, depth, max_children, st, auto_st)
         batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["source_file", "file_row"], kind="stable")
-        before = {i: (miner.count[i], float(miner.table.st[i]), miner.table.mat[i].tobytes()) for i in range(miner.table.size)}
+        before = {i: (miner.count[i], miner.st[i], tuple(miner.tokens[i])) for i in range(miner.size)}
         for line in batch["line"]:
             miner.add(line.split(" "))
         state.update((json.dumps(miner.to_state()),))
         changed = [
-            i for i in range(miner.table.size)
-            if before.get(i) != (miner.count[i], float(miner.table.st[i]), miner.table.mat[i].tobytes())
+            i for i in range(miner.size)
+            if before.get(i) != (miner.count[i], miner.st[i], tuple(miner.tokens[i]))
         ]
         yield pd.DataFrame(
             {
@@ -247,7 +247,7 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
                 "cluster_no": changed,
                 "template": [miner.template(i) for i in changed],
                 "count": [miner.count[i] for i in changed],
-                "st": [float(miner.table.st[i]) for i in changed],
+                "st": [float(miner.st[i]) for i in changed],
             }
         )
 
