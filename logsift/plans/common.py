@@ -70,3 +70,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
+# Regular-expression classes for the DuckDB reference SQL of the jobs.  DuckDB's
+# classes are ASCII-only, so Unicode white space and digits are spelled out:
+# Java's Unicode white space is tab to carriage return, U+0085 and the
+# separator categories; tokens are also split on the ASCII separators 0x1C-0x1F.
+SQL_SPACE = r"[\t\n\x0b\f\r\x{85}\pZ]"
+SQL_NON_SPACE = r"[^\t\n\x0b\f\r\x{85}\pZ]"
+SQL_NON_BLANK = r"[^\t\n\x0b\f\r\x{1c}-\x{1f}\x{85}\pZ]"
+SQL_DIGIT = r"\p{Nd}"
+SQL_WORD = r"[\pL\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]"
+
+SQL_USABLE = f"(value IS NOT NULL AND regexp_matches(value, '{SQL_NON_BLANK}'))"
+SQL_LOG_TYPE = (
+    "CASE WHEN suffix(log_name, 'envoy_gateway') THEN 'envoy' "
+    "WHEN suffix(log_name, 'service_application') THEN 'service' END"
+)
+SQL_EPOCH = "CASE WHEN regexp_matches(timestamp, '^[0-9]{1,12}$') THEN CAST(timestamp AS BIGINT) END"
+SQL_TS = f"make_timestamp(({SQL_EPOCH}) * 1000000)"

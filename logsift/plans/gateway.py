@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from logsift.functions.gateway import HTTP, TCP, gateway_kind, normalize_path
 from logsift.operators.ranking import global_rank, top_k
-from logsift.plans.common import labelled_gateway_rows, usable_envoy_rows
+from logsift.plans.common import (
+    SQL_DIGIT,
+    SQL_NON_SPACE,
+    SQL_SPACE,
+    SQL_USABLE,
+    SQL_WORD,
+    labelled_gateway_rows,
+    usable_envoy_rows,
+)
 from logsift.sources.sinks import write_counts
 
 FIELDS = ["method", "path", "protocol", "status", "trace_id", "service", "tcp_target"]
@@ -137,3 +145,110 @@ def approx_distinct_traces(spark: SparkSession, base: str, rsd: float = 0.02) ->
     return df.groupBy("env", "service").agg(
         F.approx_count_distinct("trace_id", rsd).alias("approx_traces"), F.count(F.lit(1)).alias("lines")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same definitions in plain SQL over the record table, used by the tests.
+
+_S, _NS, _D, _W = SQL_SPACE, SQL_NON_SPACE, SQL_DIGIT, SQL_WORD
+_SQL_REQUEST = f'"([A-Z]+){_S}+(/{_NS}*?){_S}+(HTTP/{_D}(?:\\.{_D})?)"'
+_SQL_STATUS = f'HTTP/{_D}(?:\\.{_D})?"{_S}+({_D}{{3}})'
+_SQL_TRACE = '"([a-f0-9]{8}-[a-f0-9]{4}-[a-f0-9]{4}-[a-f0-9]{4}-[a-f0-9]{12})"'
+_SQL_SERVICE = f'"({_W}[\\pL\\p{{Nl}}\\p{{Mn}}\\p{{Mc}}\\p{{Me}}\\p{{Nd}}\\p{{Pc}}.-]*):{_D}{{2,5}}"'
+_SQL_TCP = f'"({_D}{{1,3}}\\.{_D}{{1,3}}\\.{_D}{{1,3}}\\.{_D}{{1,3}}):({_D}+)"{_S}+outbound\\|({_D}+)'
+
+_SQL_SEGMENTS = "list_filter(string_split(split_part(path, '?', 1), '/'), lambda s: s <> '')"
+_SQL_NORM = (
+    f"CASE WHEN path IS NULL THEN NULL WHEN len({_SQL_SEGMENTS}) > 0 THEN array_to_string(list_transform({_SQL_SEGMENTS}, "
+    "lambda s: CASE WHEN regexp_matches(s, '^[A-Z0-9_\\-]+$') THEN '<*>' "
+    "WHEN contains(s, '.') THEN regexp_extract(s, '[^.]*$', 0) ELSE s END), '/') "
+    "ELSE split_part(path, '?', 1) END"
+)
+
+GATEWAY_ROWS_SQL = f"""
+WITH g AS (
+  SELECT *,
+    CASE WHEN regexp_matches(value, '^"-{_S}+-{_S}+-"') THEN 'tcp'
+         WHEN regexp_matches(value, '^(?i:warning|error|info|debug|trace){_S}') THEN 'internal'
+         ELSE 'http' END AS kind
+  FROM log_records
+  WHERE suffix(log_name, 'envoy_gateway') AND {SQL_USABLE}
+), f AS (
+  SELECT *,
+    CASE WHEN kind = 'http' THEN nullif(regexp_extract(value, '{_SQL_REQUEST}', 1), '') END AS method,
+    CASE WHEN kind = 'http' THEN nullif(regexp_extract(value, '{_SQL_REQUEST}', 2), '') END AS path,
+    CASE WHEN kind = 'http' THEN nullif(regexp_extract(value, '{_SQL_REQUEST}', 3), '') END AS protocol,
+    CASE WHEN kind = 'http' THEN nullif(regexp_extract(value, '{_SQL_STATUS}', 1), '') END AS status,
+    CASE WHEN kind = 'http' THEN nullif(regexp_extract(value, '{_SQL_TRACE}', 1), '') END AS trace_id,
+    CASE WHEN kind = 'http' THEN nullif(regexp_extract(value, '{_SQL_SERVICE}', 1), '') END AS service,
+    CASE WHEN kind = 'tcp' AND regexp_matches(value, '{_SQL_TCP}')
+         THEN regexp_extract(value, '{_SQL_TCP}', 1) || ':' || regexp_extract(value, '{_SQL_TCP}', 3) END AS tcp_target
+  FROM g
+), n AS (
+  SELECT *, {_SQL_NORM} AS norm_path FROM f
+), gw AS (
+  SELECT *,
+    CASE WHEN kind = 'tcp' THEN CASE WHEN tcp_target IS NOT NULL THEN 'TCP → port:' || regexp_extract(tcp_target, '[^:]*$', 0) ELSE 'TCP' END
+         WHEN kind = 'internal' THEN 'envoy internal'
+         ELSE coalesce(method, '?') || ' ' || coalesce(norm_path, '') || CASE WHEN status IS NOT NULL THEN ' → ' || status ELSE '' END
+    END AS pattern
+  FROM n
+)
+"""
+
+GATEWAY_KIND_SQL = GATEWAY_ROWS_SQL + "SELECT source_file, file_row, kind FROM gw"
+
+PARSE_GATEWAY_FIELDS_SQL = GATEWAY_ROWS_SQL + (
+    "SELECT source_file, file_row, kind, method, path, protocol, status, trace_id, service, tcp_target FROM gw"
+)
+
+NORMALIZE_GATEWAY_PATHS_SQL = GATEWAY_ROWS_SQL + (
+    "SELECT path, any_value(norm_path) AS norm_path, count(*) AS lines FROM gw WHERE path IS NOT NULL GROUP BY path"
+)
+
+GATEWAY_CALL_PATTERNS_SQL = GATEWAY_ROWS_SQL + "SELECT source_file, file_row, env, cmdb_id, pattern FROM gw"
+
+GATEWAY_PATTERN_TOP20_SQL = GATEWAY_ROWS_SQL + """
+, c AS (SELECT env, pattern, count(*) AS lines FROM gw GROUP BY env, pattern)
+, r AS (
+  SELECT env, pattern, lines, row_number() OVER (PARTITION BY env ORDER BY lines DESC, pattern) AS rank,
+         lines / sum(lines) OVER (PARTITION BY env) AS share
+  FROM c
+)
+SELECT env, CAST(rank AS INTEGER) AS rank, pattern, lines, share FROM r WHERE rank <= 20
+"""
+
+NON_200_PATTERNS_SQL = GATEWAY_ROWS_SQL + """
+SELECT env, method, norm_path, status, count(*) AS lines, count(DISTINCT service) AS services
+FROM gw WHERE kind = 'http' AND status IS NOT NULL AND status <> '200'
+GROUP BY env, method, norm_path, status
+"""
+
+GATEWAY_ERROR_SHARE_SQL = GATEWAY_ROWS_SQL + """
+SELECT env, service, count(*) AS http_lines, count(status) AS with_status,
+       count(*) FILTER (WHERE TRY_CAST(status AS INTEGER) >= 400) AS errors,
+       CASE WHEN count(status) > 0 THEN (count(*) FILTER (WHERE TRY_CAST(status AS INTEGER) >= 400)) / count(status) END AS error_share
+FROM gw WHERE kind = 'http' GROUP BY env, service
+"""
+
+TCP_TARGET_COUNTS_SQL = GATEWAY_ROWS_SQL + """
+SELECT env, tcp_target, regexp_extract(tcp_target, '[^:]*$', 0) AS port, count(*) AS lines
+FROM gw WHERE kind = 'tcp' GROUP BY env, tcp_target
+"""
+
+GATEWAY_PATTERNS_BY_ENV_SQL = GATEWAY_ROWS_SQL + """
+, c AS (SELECT env, pattern, count(*) AS lines FROM gw GROUP BY env, pattern)
+, e AS (SELECT env, sum(lines) AS env_lines FROM c GROUP BY env)
+, p AS (SELECT DISTINCT pattern FROM c)
+SELECT p.pattern, e.env, coalesce(c.lines, 0) AS lines, coalesce(c.lines, 0) / e.env_lines AS share
+FROM p CROSS JOIN e LEFT JOIN c ON c.pattern = p.pattern AND c.env = e.env
+"""
+
+GATEWAY_UNPARSED_LINES_SQL = GATEWAY_ROWS_SQL + (
+    "SELECT source_file, file_row, cmdb_id, value FROM gw WHERE kind = 'http' AND method IS NULL"
+)
+
+GATEWAY_PATTERN_REPORT_SQL = GATEWAY_ROWS_SQL + """
+SELECT pattern, count(*) AS lines, CAST(row_number() OVER (ORDER BY count(*) DESC, pattern) AS INTEGER) AS rank
+FROM gw GROUP BY pattern
+"""

@@ -23,7 +23,7 @@ from logsift.functions.text import (
 )
 from logsift.operators.ranking import global_rank
 from logsift.operators.records import RECORD_COLUMNS, typed_records, usable_records
-from logsift.plans.common import records
+from logsift.plans.common import SQL_EPOCH, SQL_LOG_TYPE, SQL_NON_BLANK, SQL_TS, SQL_USABLE, records
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import LOG_RECORDS_SCHEMA, table_path
 
@@ -209,3 +209,103 @@ def discover_log_files(spark: SparkSession, base: str) -> DataFrame:
     keep = F.lower(name).endswith(".csv") & ~name.startswith(".") & ~name.startswith("_")
     env = F.nullif(F.regexp_extract("path", r"(site[0-9]+)", 1), F.lit(""))
     return df.filter(keep).select("path", env.alias("env"), "size_bytes")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SQL_SPACE_ALL = r"[\t\n\x0b\f\r\x{1c}-\x{1f}\x{85}\pZ]"
+_SQL_TYPED = f"SELECT *, {SQL_LOG_TYPE} AS log_type FROM log_records"
+_SQL_OTHER_TYPE = f"coalesce({SQL_LOG_TYPE}, 'other')"
+
+INGEST_LOG_RECORDS_SQL = f"""
+SELECT log_id, timestamp, cmdb_id, log_name, value, env, source_file, file_row, log_type, {SQL_TS} AS ts
+FROM ({_SQL_TYPED}) WHERE log_type IS NOT NULL AND {SQL_USABLE}
+"""
+
+DROP_UNUSABLE_VALUES_SQL = f"""
+SELECT source_file, file_row, log_type,
+       regexp_replace(value, '^{_SQL_SPACE_ALL}+|{_SQL_SPACE_ALL}+$', '', 'g') AS value
+FROM ({_SQL_TYPED}) WHERE log_type IS NOT NULL AND {SQL_USABLE}
+"""
+
+CLASSIFY_LOG_TYPES_SQL = """
+SELECT source_file, file_row, log_name,
+  CASE WHEN suffix(log_name, 'envoy_gateway') THEN 'envoy' WHEN suffix(log_name, 'service_application') THEN 'service' END AS by_suffix,
+  CASE WHEN contains(log_name, 'envoy_gateway') THEN 'envoy' WHEN contains(log_name, 'service_application') THEN 'service' END AS by_substring,
+  CASE WHEN log_name IS NOT NULL AND suffix(log_name, 'envoy_gateway') THEN 'envoy' ELSE 'service' END AS with_default
+FROM log_records
+"""
+
+LOG_VOLUME_ROLLUP_SQL = f"""
+SELECT log_type, source_file, count(*) FILTER (WHERE {SQL_USABLE}) AS lines, count(*) AS all_rows
+FROM ({_SQL_TYPED}) WHERE log_type IS NOT NULL
+GROUP BY ROLLUP (log_type, source_file)
+"""
+
+HOURLY_LOG_VOLUME_SQL = f"""
+SELECT env, {_SQL_OTHER_TYPE} AS log_type,
+       make_timestamp((({SQL_EPOCH}) - (({SQL_EPOCH}) % 3600)) * 1000000) AS hour,
+       count(*) AS rows, count(*) FILTER (WHERE {SQL_USABLE}) AS usable
+FROM log_records GROUP BY ALL
+"""
+
+INSTANCE_VOLUME_SKEW_SQL = """
+SELECT cmdb_id, count(*) AS rows, count(*) / (SELECT count(*) FROM log_records) AS share,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, cmdb_id) AS INTEGER) AS rank,
+       count(DISTINCT env) AS envs
+FROM log_records GROUP BY cmdb_id
+"""
+
+VALUE_QUALITY_REPORT_SQL = f"""
+SELECT env, {_SQL_OTHER_TYPE} AS log_type, count(*) AS rows,
+  count(*) FILTER (WHERE value IS NULL) AS null_value,
+  count(*) FILTER (WHERE length(value) = 0) AS empty_value,
+  count(*) FILTER (WHERE length(value) > 0 AND NOT regexp_matches(value, '{SQL_NON_BLANK}')) AS blank_value,
+  count(*) FILTER (WHERE {SQL_USABLE} AND regexp_matches(value, '^{_SQL_SPACE_ALL}|{_SQL_SPACE_ALL}$')) AS padded,
+  count(*) FILTER (WHERE timestamp IS NULL OR NOT regexp_matches(timestamp, '^[0-9]+$')) AS bad_timestamp,
+  count(*) FILTER (WHERE contains(value, chr(10))) AS multiline
+FROM log_records GROUP BY ALL
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT log_id, count(*) AS copies,
+       count(DISTINCT {'f': source_file, 'r': file_row}) AS positions,
+       count(DISTINCT source_file) AS files,
+       count(DISTINCT {'t': timestamp, 'c': cmdb_id, 'n': log_name, 'v': value, 'e': env}) AS contents
+FROM log_records GROUP BY log_id HAVING count(*) > 1
+"""
+
+DEDUPE_LOG_RECORDS_SQL = """
+SELECT log_id, timestamp, cmdb_id, log_name, value, env, source_file, file_row FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY source_file, file_row) AS r FROM log_records
+) WHERE r = 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT source_file, file_row, env, {SQL_EPOCH} AS s FROM log_records
+), p AS (
+  SELECT *, max(s) OVER (PARTITION BY source_file ORDER BY file_row
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM r WHERE s IS NOT NULL
+)
+SELECT source_file, file_row, env, make_timestamp(s * 1000000) AS ts, prior_max - s AS lag_seconds
+FROM p WHERE prior_max - s > 60
+"""
+
+FIRST_ROWS_PER_TYPE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT log_type, source_file, file_row, value FROM ({_SQL_TYPED})
+  WHERE log_type IS NOT NULL AND {SQL_USABLE}
+)
+SELECT log_type, CAST(pos AS INTEGER) AS pos, source_file, file_row, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_type ORDER BY source_file, file_row) AS pos FROM r
+) WHERE pos <= 1000
+"""
+
+DISCOVER_LOG_FILES_SQL = """
+SELECT path, nullif(regexp_extract(path, '(site[0-9]+)', 1), '') AS env, size_bytes FROM source_files
+WHERE suffix(lower(regexp_extract(path, '[^/]*$', 0)), '.csv')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '.')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '_')
+"""
