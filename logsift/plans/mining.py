@@ -28,7 +28,9 @@ from logsift.plans.lines import plain_line_tokens
 from logsift.sources.sinks import write_counts_by, write_sweep, write_templates
 from logsift.sources.tables import load_table
 
-MERGED_ORDER = [F.col("count").desc(), F.col("template"), F.col("n_tokens"), F.col("template_id")]
+def merged_order() -> list:
+    """Count descending, then template, token count and id: a total order on merged templates."""
+    return [F.col("count").desc(), F.col("template"), F.col("n_tokens"), F.col("template_id")]
 
 
 def masked_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -48,13 +50,13 @@ def template_mining_job(
     lines = distinct_lines(masked_lines(spark, base), by=["log_type"])
     parts = partial_templates(lines, ["log_type"], shards, depth, max_children, st, auto_st)
     merged = merge_templates(parts, ["log_type"])
-    ranked = rank_within(merged, ["log_type"], MERGED_ORDER)
+    ranked = rank_within(merged, ["log_type"], merged_order())
     return ranked.select("log_type", "rank", "n_tokens", "template_id", "template", "count")
 
 
 def write_template_files(templates: DataFrame, out: str) -> None:
     """``count<TAB>template`` files, one folder per log type, largest first."""
-    write_counts_by(templates, out, ["log_type"], order=MERGED_ORDER, dynamic=False)
+    write_counts_by(templates, out, ["log_type"], order=merged_order(), dynamic=False)
 
 
 def partial_template_mining(spark: SparkSession, base: str, shards: int = DEFAULT_SHARDS, auto_st: bool = False) -> DataFrame:

@@ -80,11 +80,6 @@ def run_until_done(sdf: DataFrame, checkpoint: str, table: str, mode: str = "upd
     q.awaitTermination()
 
 
-def _fresh_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = run_folder(spark, name)
-    return f"{root}/checkpoint", f"{root}/table"
-
-
 # ---------------------------------------------------------------- gateway patterns
 
 
@@ -94,11 +89,15 @@ def gateway_pattern_counts_stream(records: DataFrame) -> DataFrame:
     return label_gateway(df).groupBy("env", "pattern").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def streaming_gateway_pattern_counts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+def gateway_pattern_counts_into(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Run the pattern-count stream over ``source`` with state and table under ``root``; the current counts."""
+    run_until_done(gateway_pattern_counts_stream(record_stream(spark, source, max_files)), f"{root}/checkpoint", f"{root}/table")
+    return latest_rows(spark.read.parquet(f"{root}/table"), ["env", "pattern"])
+
+
+def streaming_gateway_pattern_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-pattern gateway line counts kept by a checkpointed stream; the final table."""
-    ckpt, table = _fresh_run(spark, "gateway-pattern-counts")
-    run_until_done(gateway_pattern_counts_stream(record_stream(spark, table_source(base), max_files)), ckpt, table)
-    return latest_rows(spark.read.parquet(table), ["env", "pattern"])
+    return gateway_pattern_counts_into(spark, table_source(base), run_folder(spark, "gateway-pattern-counts"))
 
 
 # ---------------------------------------------------------------- error share
@@ -115,10 +114,14 @@ def error_share_stream(records: DataFrame, width: int = 300) -> DataFrame:
     return out.withColumn("error_share", F.col("errors") / F.col("with_status"))
 
 
-def streaming_error_share(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    ckpt, table = _fresh_run(spark, "error-share")
-    run_until_done(error_share_stream(record_stream(spark, table_source(base), max_files)), ckpt, table)
-    return latest_rows(spark.read.parquet(table), ["env", "window"])
+def error_share_into(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    run_until_done(error_share_stream(record_stream(spark, source, max_files)), f"{root}/checkpoint", f"{root}/table")
+    return latest_rows(spark.read.parquet(f"{root}/table"), ["env", "window"])
+
+
+def streaming_error_share(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute HTTP error shares per environment kept by a checkpointed stream."""
+    return error_share_into(spark, table_source(base), run_folder(spark, "error-share"))
 
 
 # ---------------------------------------------------------------- catalogue matching
@@ -134,11 +137,17 @@ def catalog_window_stream(records: DataFrame, catalog: DataFrame, width: int = 3
     )
 
 
-def streaming_catalog_matching(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    ckpt, table = _fresh_run(spark, "catalog-matching")
+def catalog_matching_into(
+    spark: SparkSession, source: str, catalog: DataFrame, root: str, max_files: int | None = None
+) -> DataFrame:
+    run_until_done(catalog_window_stream(record_stream(spark, source, max_files), catalog), f"{root}/checkpoint", f"{root}/table")
+    return latest_rows(spark.read.parquet(f"{root}/table"), ["env", "log_type", "template_id", "window"])
+
+
+def streaming_catalog_matching(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute line counts per catalogue template kept by a checkpointed stream."""
     cat = load_table(spark, base, "template_catalog")
-    run_until_done(catalog_window_stream(record_stream(spark, table_source(base), max_files), cat), ckpt, table)
-    return latest_rows(spark.read.parquet(table), ["env", "log_type", "template_id", "window"])
+    return catalog_matching_into(spark, table_source(base), cat, run_folder(spark, "catalog-matching"))
 
 
 # ---------------------------------------------------------------- new line alerts
@@ -165,14 +174,21 @@ def alert_once(alerts: str):
     return write
 
 
-def streaming_new_line_alerts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    root = run_folder(spark, "new-line-alerts")
-    cat = load_table(spark, base, "template_catalog")
-    sdf = unmatched_line_stream(record_stream(spark, table_source(base), max_files), cat)
+def new_line_alerts_into(
+    spark: SparkSession, source: str, catalog: DataFrame, root: str, max_files: int | None = None
+) -> DataFrame:
+    """Run the alert stream; alerts go to ``root/alerts`` once per line, counts to ``root/table``."""
+    sdf = unmatched_line_stream(record_stream(spark, source, max_files), catalog)
     run_until_done(sdf, f"{root}/checkpoint", f"{root}/table", transform=alert_once(f"{root}/alerts"))
     return latest_rows(spark.read.parquet(f"{root}/table"), ["log_type", "line"])
 
 
+def streaming_new_line_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Lines no catalogue template covers, alerted once as they first appear; first time and rows."""
+    cat = load_table(spark, base, "template_catalog")
+    return new_line_alerts_into(spark, table_source(base), cat, run_folder(spark, "new-line-alerts"))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -182,29 +198,26 @@ def typed_record_stream(records: DataFrame) -> DataFrame:
     return df.dropDuplicates(["source_file", "file_row"]).select(*TYPED_COLUMNS)
 
 
-def streaming_log_ingest(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """Ingest records into the typed table exactly once per file position; the final table."""
-    root = run_folder(spark, "log-ingest")
-    stream = record_stream(spark, table_source(base), max_files)
+def rejected_record_stream(records: DataFrame) -> DataFrame:
+    """Rows left out of the typed table, with ``no_value`` or ``unknown_type``."""
+    typed = F.col("log_name").endswith(ENVOY_SUFFIX) | F.col("log_name").endswith(SERVICE_SUFFIX)
+    reason = F.when(~is_usable("value"), F.lit("no_value")).when(typed.isNull() | ~typed, F.lit("unknown_type"))
+    return records.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def log_ingest_into(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Ingest into ``root/table`` (typed rows, once per file position) and ``root/quarantine``."""
+    stream = record_stream(spark, source, max_files)
     run_until_done(typed_record_stream(stream), f"{root}/checkpoint", f"{root}/table", mode="append")
-    rejected = stream.withColumn(
-        "reason",
-        F.when(~is_usable("value"), F.lit("no_value")).when(
-            ~(F.col("log_name").endswith(ENVOY_SUFFIX) | F.col("log_name").endswith(SERVICE_SUFFIX))
-            | F.col("log_name").isNull(),
-            F.lit("unknown_type"),
-        ),
-    ).filter(F.col("reason").isNotNull())
-    q = (
-        rejected.writeStream.option("checkpointLocation", f"{root}/quarantine-checkpoint")
-        .foreachBatch(batch_writer(f"{root}/quarantine"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    run_until_done(rejected_record_stream(stream), f"{root}/quarantine-checkpoint", f"{root}/quarantine", mode="append")
     return spark.read.parquet(f"{root}/table").drop(BATCH)
 
 
+def streaming_log_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest records into the typed table exactly once per file position; the final table."""
+    return log_ingest_into(spark, table_source(base), run_folder(spark, "log-ingest"))
+
+
 # ---------------------------------------------------------------- template mining
 
 
@@ -272,8 +285,11 @@ def template_mining_stream(
     )
 
 
-def streaming_template_mining(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+def template_mining_into(spark: SparkSession, source: str, root: str, max_files: int | None = None, **settings) -> DataFrame:
+    run_until_done(template_mining_stream(record_stream(spark, source, max_files), **settings), f"{root}/checkpoint", f"{root}/table")
+    return latest_rows(spark.read.parquet(f"{root}/table"), ["log_type", "n_tokens", "cluster_no"])
+
+
+def streaming_template_mining(spark: SparkSession, base: str) -> DataFrame:
     """Templates per log type kept current by a checkpointed stream; the final templates."""
-    ckpt, table = _fresh_run(spark, "template-mining")
-    run_until_done(template_mining_stream(record_stream(spark, table_source(base), max_files)), ckpt, table)
-    return latest_rows(spark.read.parquet(table), ["log_type", "n_tokens", "cluster_no"])
+    return template_mining_into(spark, table_source(base), run_folder(spark, "template-mining"))
