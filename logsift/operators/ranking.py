@@ -9,7 +9,12 @@ partition) give each partition's offset.
 ``rank_within`` does the same per group, so a group holding most of the
 rows is still numbered by many tasks.  ``top_k`` keeps the first ``k``
 rows per group with ``row_number``, which Spark evaluates with a partial
-top-k before its shuffle.
+top-k before its shuffle.  ``share_of`` divides by a group total taken
+with a window over rows that are already aggregated, so the source is
+read once.
+
+``global_rank`` saves its sorted input with ``checkpoint()``, so the
+session needs ``spark.checkpoint.dir`` (shared storage on a cluster).
 """
 
 from __future__ import annotations
@@ -25,6 +30,9 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
+    # Sorted once and saved in the checkpoint folder: the offsets and the rows
+    # below read the same partitions, and the input is not computed twice.
+    sorted_df = sorted_df.checkpoint(eager=True)
     # monotonically_increasing_id is (partition id << 33) + position inside the partition.
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -67,3 +75,9 @@ def top_k(df: DataFrame, k: int, by: Sequence[str], order: Sequence[Column | str
 def rank_by_count(df: DataFrame, count: str = "count", text: str = "template") -> list[Column]:
     """The sort order of count-ranked outputs: count descending, then text."""
     return [F.col(count).desc(), F.col(text)]
+
+
+def share_of(value: str, by: Sequence[str]) -> Column:
+    """``value`` divided by its total over the ``by`` group (use on aggregated rows)."""
+    w = Window.partitionBy(*by) if by else Window.partitionBy()
+    return F.col(value) / F.sum(value).over(w)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from logsift.functions.gateway import label_gateway
 from logsift.functions.text import ENVOY, ENVOY_SUFFIX, is_usable
 from logsift.operators.records import usable_records, with_event_time, with_masked_lines
-from logsift.sources.tables import load_table
+from logsift.sources.tables import log_records
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
-    return load_table(spark, base, "log_records")
+    """The raw record table of a data folder."""
+    return log_records(spark, base)
 
 
 def usable_envoy_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.gateway import HTTP, TCP, gateway_kind, normalize_path
-from logsift.operators.ranking import global_rank, top_k
+from logsift.operators.ranking import global_rank, share_of, top_k
 from logsift.plans.common import (
     SQL_DIGIT,
     SQL_NON_SPACE,
@@ -53,18 +53,11 @@ def pattern_counts_by_env(spark: SparkSession, base: str) -> DataFrame:
     return labelled_gateway_rows(spark, base).groupBy("env", "pattern").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _env_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("env").agg(F.sum("lines").alias("env_lines"))
-
-
 def gateway_pattern_top20(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent call patterns per environment with their share."""
-    counts = pattern_counts_by_env(spark, base)
+    counts = pattern_counts_by_env(spark, base).withColumn("share", share_of("lines", ["env"]))
     ranked = top_k(counts, k, ["env"], [F.col("lines").desc(), F.col("pattern")])
-    share = F.col("lines") / F.col("env_lines")
-    return ranked.join(_env_totals(counts), "env").select(
-        "env", F.col("rank").cast("int").alias("rank"), "pattern", "lines", share.alias("share")
-    )
+    return ranked.select("env", F.col("rank").cast("int").alias("rank"), "pattern", "lines", "share")
 
 
 def gateway_patterns_by_env(spark: SparkSession, base: str) -> DataFrame:
@@ -77,9 +70,7 @@ def gateway_patterns_by_env(spark: SparkSession, base: str) -> DataFrame:
     wide = counts.groupBy("pattern").pivot("env").agg(F.sum("lines"))
     envs = [c for c in wide.columns if c != "pattern"]
     long = wide.unpivot(["pattern"], envs, "env", "lines").withColumn("lines", F.coalesce("lines", F.lit(0)).cast("long"))
-    return long.join(_env_totals(counts), "env").select(
-        "pattern", "env", "lines", (F.col("lines") / F.col("env_lines")).alias("share")
-    )
+    return long.select("pattern", "env", "lines", share_of("lines", ["env"]).alias("share"))
 
 
 def non_200_patterns(spark: SparkSession, base: str) -> DataFrame:

@@ -50,8 +50,8 @@ def template_mining_job(
     lines = distinct_lines(masked_lines(spark, base), by=["log_type"])
     parts = partial_templates(lines, ["log_type"], shards, depth, max_children, st, auto_st)
     merged = merge_templates(parts, ["log_type"])
-    ranked = rank_within(merged, ["log_type"], merged_order())
-    return ranked.select("log_type", "rank", "n_tokens", "template_id", "template", "count")
+    ranked = rank_within(merged, ["log_type"], merged_order(), few_groups=False)
+    return ranked.select("log_type", F.col("rank").cast("int"), "n_tokens", "template_id", "template", "count")
 
 
 def write_template_files(templates: DataFrame, out: str) -> None:

@@ -33,8 +33,21 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file with one row group is one split; the per-row work that
+    follows (regular expressions, tokens) would then run in a single task.
+    Rows are hash-partitioned on ``by`` (a well-spread key), which needs no
+    sort.  Large inputs have many splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *by) if df.rdd.getNumPartitions() < cores else df
+
+
 def log_records(spark: SparkSession, base: str) -> DataFrame:
-    return load_table(spark, base, "log_records")
+    """The raw record table, spread over the cluster's cores when it is a single split."""
+    return spread(load_table(spark, base, "log_records"), ["source_file", "file_row"])
 
 
 def read_logs(
