@@ -34,6 +34,11 @@ def with_log_type(df: DataFrame, rule: str = "suffix", name: str = "log_name") -
     return df.withColumn("log_type", classify(name, rule))
 
 
+def drop_null_values(df: DataFrame, columns=("log_name", "value")) -> DataFrame:
+    """The needed columns of rows whose value is present (a short CSV row reads as NULL)."""
+    return df.select(*columns).filter(F.col("value").isNotNull())
+
+
 def typed_records(df: DataFrame, rule: str = "suffix") -> DataFrame:
     """Rows whose stream name gives a known log type, with ``log_type``."""
     return with_log_type(df, rule).filter(F.col("log_type").isNotNull())

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.routing import wildcards
-from logsift.functions.text import ENVOY, SERVICE, SERVICE_SUFFIX, is_usable, split_template
+from logsift.functions.text import ENVOY, SERVICE, SERVICE_SUFFIX, is_usable
+from logsift.operators import metrics
 from logsift.operators.mining import (
     DEFAULT_SHARDS,
     fold_groups,
@@ -149,18 +149,14 @@ def parameter_sweep_job(spark: SparkSession, base: str, shards: int = DEFAULT_SH
     per_setting = lines.join(F.broadcast(grid), "log_type")
     parts = partial_templates(per_setting, ["log_type"], shards, param_cols=dict(zip(SETTING, keys)))
     merged = merge_templates(parts, ["log_type", *keys])
-    toks = split_template("template")
-    metrics = merged.groupBy("log_type", *keys).agg(
-        F.count(F.lit(1)).alias("num_templates"),
-        F.sum(F.col("count") * wildcards(toks)).alias("_wild"),
-        F.sum(F.col("count") * F.size(toks)).alias("_pos"),
-    )
-    out = metrics.join(totals, "log_type")
+    by = ["log_type", *keys]
+    counts = merged.groupBy(*by).agg(F.count(F.lit(1)).alias("num_templates"))
+    wild = metrics.wildcard_ratio(merged, by)
+    out = counts.join(wild, by).join(totals, "log_type")
     compression = F.coalesce(F.round(F.try_divide(F.col("total_lines").cast("double"), F.col("num_templates")), 1), F.lit(0.0))
-    wild = F.coalesce(F.round(F.try_divide(F.col("_wild").cast("double"), F.col("_pos")), 4), F.lit(0.0))
     return out.select(
         "log_type", *[F.col(k).alias(p) for p, k in zip(SETTING, keys)], "num_templates", "total_lines", "mined_lines",
-        compression.alias("compression_ratio"), wild.alias("wildcard_ratio"),
+        compression.alias("compression_ratio"), F.round("wildcard_ratio", 4).alias("wildcard_ratio"),
     )
 
 

@@ -21,7 +21,7 @@ from logsift.functions.text import (
     log_type_by_suffix,
     strip_value,
 )
-from logsift.operators.ranking import global_rank
+from logsift.operators.ranking import global_rank, rank_within
 from logsift.operators.records import RECORD_COLUMNS, typed_records, usable_records
 from logsift.plans.common import SQL_EPOCH, SQL_LOG_TYPE, SQL_NON_BLANK, SQL_TS, SQL_USABLE, records
 from logsift.sources.sinks import write_table
@@ -195,10 +195,13 @@ def first_rows_per_type(spark: SparkSession, base: str, n: int = 1000) -> DataFr
     the shuffle.
     """
     df = usable_records(records(spark, base)).select("log_type", "source_file", "file_row", "value")
+    if n == 0:
+        # Every record: collapse copies, then number each type's records across many tasks.
+        whole = df.dropDuplicates(["log_type", "source_file", "file_row"])
+        ranked = rank_within(whole, ["log_type"], [F.col("source_file"), F.col("file_row")], "pos")
+        return ranked.select("log_type", "pos", "source_file", "file_row", "value")
     w = Window.partitionBy("log_type").orderBy("source_file", "file_row")
-    ranked = df.withColumn("pos", F.dense_rank().over(w).cast("int"))
-    if n:
-        ranked = ranked.filter(F.col("pos") <= n)
+    ranked = df.withColumn("pos", F.dense_rank().over(w).cast("int")).filter(F.col("pos") <= n)
     return ranked.dropDuplicates(["log_type", "pos"]).select("log_type", "pos", "source_file", "file_row", "value")
 
 
