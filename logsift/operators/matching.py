@@ -99,14 +99,16 @@ def match_lines(lines: DataFrame, catalog: DataFrame, tokens: Column | None = No
     """Add ``template_id`` and ``similarity`` of each line's best catalogue template.
 
     ``lines`` needs ``log_type``, ``n_tokens`` and ``line`` (tokens joined by
-    single spaces).  Lines without tokens match nothing.
+    single spaces).  Lines without tokens match nothing.  The result comes out
+    of a one-row generator, so later filters on ``template_id`` stay above it
+    and the scoring runs once per line.
     """
     toks = tokens if tokens is not None else F.split(F.col("line"), " ")
     joined = with_candidates(lines, candidate_table(catalog))
     best = best_match(toks, F.when(F.col("n_tokens") > 0, F.col("cands")), default_st)
-    return joined.withColumn("_best", best).withColumn("template_id", F.col("_best")["template_id"]).withColumn(
-        "similarity", F.col("_best")["similarity"]
-    ).drop("_best", "cands")
+    result = F.struct(best["template_id"].alias("template_id"), best["similarity"].alias("similarity"))
+    keep = [c for c in joined.columns if c != "cands"]
+    return joined.select(*keep, F.inline(F.array(result)))
 
 
 def score_pairs(lines: DataFrame, catalog: DataFrame) -> DataFrame:

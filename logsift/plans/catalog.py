@@ -16,7 +16,7 @@ from logsift.operators.matching import catalog_templates, match_lines, score_pai
 from logsift.operators.mining import generalize
 from logsift.operators.ranking import rank_within, share_of
 from logsift.operators.records import usable_records, with_masked_lines
-from logsift.plans.common import records
+from logsift.plans.common import cut_lineage, records
 from logsift.plans.lines import distinct_masked_lines
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import load_table
@@ -84,7 +84,9 @@ def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback:
     """
     df = labelled_rows(spark, base).filter(F.col("_s").isNotNull() & F.col("template_id").isNotNull())
     df = df.withColumn("_b", F.col("_s") - F.pmod(F.col("_s"), F.lit(width)))
-    counts = df.groupBy("env", "template_id", "_b").agg(F.count(F.lit(1)).alias("lines"))
+    # The counts feed the span, the series and the join: saved once so the
+    # labelling runs a single time.
+    counts = cut_lineage(df.groupBy("env", "template_id", "_b").agg(F.count(F.lit(1)).alias("lines")))
     span = counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     series = counts.select("env", "template_id").distinct().withColumn(
@@ -112,9 +114,9 @@ def compare_environments(spark: SparkSession, base: str) -> DataFrame:
 
 def rare_templates(spark: SparkSession, base: str, max_share: float = 0.001) -> DataFrame:
     """Matched templates holding less than ``max_share`` of their log type's lines."""
-    df = labelled_rows(spark, base).filter(F.col("n_tokens") > 0)
-    counts = df.groupBy("log_type", "template_id").agg(F.count(F.lit(1)).alias("lines"))
-    shares = counts.withColumn("share", share_of("lines", ["log_type"]))
+    df = labelled_rows(spark, base)
+    counts = df.groupBy("log_type", "template_id").agg(F.count_if(F.col("n_tokens") > 0).alias("lines"))
+    shares = counts.filter(F.col("lines") > 0).withColumn("share", share_of("lines", ["log_type"]))
     rare = shares.filter(F.col("template_id").isNotNull() & (F.col("share") < max_share))
     texts = catalog(spark, base).select("template_id", "template")
     return rare.join(texts, "template_id").select("log_type", "template_id", "template", "lines", "share")

@@ -110,7 +110,9 @@ def token_length_profile(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct masked lines per environment and log type (HyperLogLog++); exact rows."""
     lines = with_masked_lines(usable_records(records(spark, base)))
-    lines = lines.filter(F.col("line") != "")
-    return lines.groupBy("env", "log_type").agg(
-        F.approx_count_distinct("line", rsd).alias("approx_lines"), F.count(F.lit(1)).alias("rows")
+    has_tokens = F.col("n_tokens") > 0
+    out = lines.groupBy("env", "log_type").agg(
+        F.approx_count_distinct(F.when(has_tokens, F.col("line")), rsd).alias("approx_lines"),
+        F.count_if(has_tokens).alias("rows"),
     )
+    return out.filter(F.col("rows") > 0)

@@ -75,7 +75,9 @@ def ordered_template_mining_job(
     spark: SparkSession, base: str, depth: int = 5, max_children: int = 100, st: float = 0.5, auto_st: bool = False
 ) -> DataFrame:
     """Every usable line of each type folded in file order, no collapsing."""
-    lines = masked_lines(spark, base).filter(F.col("n_tokens") > 0)
+    # Lines without tokens are skipped by the fold itself: a filter here would be
+    # pushed below the shuffle with its own copy of the masking expressions.
+    lines = masked_lines(spark, base)
     out = mine_templates_ordered(lines, FILE_ORDER, ["log_type"], depth, max_children, st, auto_st)
     return out.select("log_type", "n_tokens", "ordinal", "cluster_no", "template", "count", "st")
 
@@ -87,7 +89,7 @@ def service_template_report(spark: SparkSession, base: str, k: int = 20, coverag
     of mined lines in the ``coverage_k`` largest templates.
     """
     df = records(spark, base).filter(F.col("log_name").endswith(SERVICE_SUFFIX) & is_usable("value"))
-    lines = with_masked_lines(df.withColumn("log_type", F.lit(SERVICE)), "service_detailed").filter(F.col("n_tokens") > 0)
+    lines = with_masked_lines(df.withColumn("log_type", F.lit(SERVICE)), "service_detailed")
     mined = mine_templates_ordered(lines, FILE_ORDER, ["log_type"], depth=4, max_children=100, st=0.4)
     order = [F.col("count").desc(), F.col("template"), F.col("n_tokens"), F.col("ordinal")]
     top = top_k(mined, k, ["log_type"], order)
@@ -169,7 +171,7 @@ def plain_text_mining_job(
     spark: SparkSession, base: str, depth: int = 5, max_children: int = 5, st: float = 0.4
 ) -> DataFrame:
     """Plain text lines mined in file order with generic masks; template, count and st records."""
-    lines = plain_line_tokens(spark, base).filter(F.col("n_tokens") > 0).withColumn("log_type", F.lit("text"))
+    lines = plain_line_tokens(spark, base).withColumn("log_type", F.lit("text"))
     out = fold_groups(lines, ["log_type", "n_tokens"], ["file_name", "line_no"], depth, max_children, st)
     return out.select("n_tokens", "ordinal", "template", "count", "st")
 

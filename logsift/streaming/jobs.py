@@ -155,10 +155,13 @@ def streaming_catalog_matching(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_line_stream(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Streaming first time and row count of every masked line no template covers."""
-    df = with_masked_lines(usable_records(records)).filter(F.col("n_tokens") > 0)
+    df = with_masked_lines(usable_records(records))
     df = df.withColumn("ts", F.timestamp_seconds(epoch_seconds("timestamp")))
     labelled = match_lines(df, catalog, tokens=F.col("tokens")).filter(F.col("template_id").isNull())
-    return labelled.groupBy("log_type", "line").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("lines"))
+    out = labelled.groupBy("log_type", "line").agg(
+        F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("lines"), F.max("n_tokens").alias("_n")
+    )
+    return out.filter(F.col("_n") > 0).drop("_n")
 
 
 def alert_once(alerts: str):
@@ -240,6 +243,8 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
     def update(key, pdfs, state: GroupState):
         log_type, n_tokens = key
         n_tokens = int(n_tokens)
+        if n_tokens == 0:
+            return
         if state.exists:
             miner = TemplateMiner.from_state(json.loads(state.get[0]), n_tokens, depth, max_children, st, auto_st)
         else:
@@ -277,7 +282,7 @@ def template_mining_stream(
     file order the result equals the one-pass batch miner.
     """
     ship_package()
-    lines = with_masked_lines(usable_records(records)).filter(F.col("n_tokens") > 0)
+    lines = with_masked_lines(usable_records(records))
     lines = lines.select("log_type", F.col("n_tokens").cast("int"), "source_file", "file_row", "line")
     return lines.groupBy("log_type", "n_tokens").applyInPandasWithState(
         mining_state_fn(depth, max_children, st, auto_st), MINED_SCHEMA, STATE_SCHEMA, "update",
