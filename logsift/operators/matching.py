@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.routing import similarity, wildcards
+from logsift.functions.routing import wildcards
+from logsift.functions.text import WILDCARD
 from logsift.functions.text import join_tokens, split_template
 
 DEFAULT_MATCH_ST = 0.5
@@ -46,21 +47,40 @@ def candidate_table(catalog: DataFrame, max_templates: int = MAX_BROADCAST_TEMPL
     """One row per ``(log_type, n_tokens)`` with the array of its templates; broadcast when small."""
     t = catalog_templates(catalog)
     cands = t.groupBy("log_type", "n_tokens").agg(
-        F.collect_list(F.struct("template_id", "tokens", "st", "wildcards")).alias("cands")
+        F.collect_list(
+            F.struct("template_id", "tokens", "st", "wildcards", (F.col("n_tokens") - F.col("wildcards")).alias("const"))
+        ).alias("cands")
     )
     return broadcast_if_small(cands, max_templates)
 
 
-def _scored(line_tokens: Column, cands: Column) -> Column:
-    return F.transform(
-        F.coalesce(cands, F.array()),
-        lambda c: F.struct(
+def _scored(line_tokens: Column, cands: Column, line_all_wild: Column) -> Column:
+    """Candidates with their similarity to the line.
+
+    The line's tokens and whether they are all wildcards are columns computed
+    once per line; each template brings its own constant-position count.
+    """
+
+    def score(c: Column) -> Column:
+        equal = F.size(
+            F.filter(F.zip_with(line_tokens, c["tokens"], lambda a, b: (a == b) & (b != F.lit(WILDCARD))), lambda x: x)
+        )
+        sim = F.when(c["const"] == 0, F.when(line_all_wild, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
+            equal.cast("double") / c["const"].cast("double")
+        )
+        return F.struct(
             c["template_id"].alias("template_id"),
-            similarity(line_tokens, c["tokens"]).alias("similarity"),
+            sim.alias("similarity"),
             c["wildcards"].alias("wildcards"),
             c["st"].alias("st"),
-        ),
-    )
+        )
+
+    return F.transform(F.coalesce(cands, F.array()), score)
+
+
+def _line_columns(df: DataFrame, tokens: Column) -> DataFrame:
+    """Materialise the line's tokens and all-wildcards flag once per row."""
+    return df.withColumn("_lt", tokens).withColumn("_lw", wildcards("_lt") == F.size("_lt"))
 
 
 def with_candidates(lines: DataFrame, cands: DataFrame) -> DataFrame:
@@ -68,7 +88,7 @@ def with_candidates(lines: DataFrame, cands: DataFrame) -> DataFrame:
     return lines.join(cands, ["log_type", "n_tokens"], "left")
 
 
-def best_match(line_tokens: Column, cands: Column, default_st: float = DEFAULT_MATCH_ST) -> Column:
+def best_match(line_tokens: Column, cands: Column, line_all_wild: Column, default_st: float = DEFAULT_MATCH_ST) -> Column:
     """Struct ``(similarity, wildcards, neg_id, template_id)`` of the best qualifying template, or NULL.
 
     A template qualifies when its similarity reaches its threshold (the
@@ -76,7 +96,7 @@ def best_match(line_tokens: Column, cands: Column, default_st: float = DEFAULT_M
     wildcards.  Best: highest similarity, then most wildcards, then the
     smallest id.
     """
-    scored = _scored(line_tokens, cands)
+    scored = _scored(line_tokens, cands, line_all_wild)
     ok = F.filter(
         scored,
         lambda s: (s["similarity"] >= F.coalesce(s["st"], F.lit(default_st)))
@@ -104,18 +124,18 @@ def match_lines(lines: DataFrame, catalog: DataFrame, tokens: Column | None = No
     and the scoring runs once per line.
     """
     toks = tokens if tokens is not None else F.split(F.col("line"), " ")
-    joined = with_candidates(lines, candidate_table(catalog))
-    best = best_match(toks, F.when(F.col("n_tokens") > 0, F.col("cands")), default_st)
+    keep = list(lines.columns)
+    joined = with_candidates(_line_columns(lines, toks), candidate_table(catalog))
+    best = best_match(F.col("_lt"), F.when(F.col("n_tokens") > 0, F.col("cands")), F.col("_lw"), default_st)
     result = F.struct(best["template_id"].alias("template_id"), best["similarity"].alias("similarity"))
-    keep = [c for c in joined.columns if c != "cands"]
     return joined.select(*keep, F.inline(F.array(result)))
 
 
 def score_pairs(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per (line, same-type same-length template) with similarity and wildcards."""
     cands = candidate_table(catalog)
-    joined = lines.join(cands, ["log_type", "n_tokens"], "inner")
-    scored = _scored(F.split(F.col("line"), " "), F.col("cands"))
+    joined = _line_columns(lines, F.split(F.col("line"), " ")).join(cands, ["log_type", "n_tokens"], "inner")
+    scored = _scored(F.col("_lt"), F.col("cands"), F.col("_lw"))
     return joined.select("log_type", "line", F.inline(scored)).select(
         "log_type", "line", "template_id", "similarity", F.col("wildcards").cast("int")
     )
