@@ -158,3 +158,24 @@ def generalize_catalog_matches(spark: SparkSession, base: str) -> DataFrame:
     texts = catalog(spark, base).select("template_id", "log_type", "template")
     return g.join(texts, "template_id").select("template_id", "log_type", "template", "refined", "lines", "distinct_lines")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALIDATE_TEMPLATE_CATALOG_SQL = """
+WITH t AS (
+  SELECT template_id, log_type, template, st,
+         list_filter(regexp_split_to_array(template, '[ \t\n\r\f\v]+'), lambda x: x <> '') AS toks
+  FROM template_catalog
+), d AS (
+  SELECT *, count(*) OVER (PARTITION BY log_type, toks) AS copies FROM t
+)
+SELECT template_id, log_type, 'duplicate_text' AS issue, template FROM d WHERE copies > 1
+UNION ALL
+SELECT template_id, log_type, 'all_wildcards', template FROM d
+  WHERE len(toks) > 0 AND len(list_filter(toks, lambda x: x = '<*>')) = len(toks)
+UNION ALL
+SELECT template_id, log_type, 'empty', template FROM d WHERE len(toks) = 0
+UNION ALL
+SELECT template_id, log_type, 'bad_st', template FROM d WHERE st IS NOT NULL AND (isnan(st) OR st < 0 OR st > 1)
+"""

@@ -179,3 +179,13 @@ def plain_text_mining_job(
 def export_plain_templates(spark: SparkSession, base: str, out: str) -> None:
     """Write the plain text templates as JSON lines."""
     write_templates(plain_text_mining_job(spark, base).select("template", "count", "st"), out, "json")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALIDATE_MINING_GRID_SQL = """
+SELECT DISTINCT t.log_type, depth, st, max_children, auto_st
+FROM mining_grid,
+     unnest(CASE WHEN mining_grid.log_type IS NULL THEN ['envoy', 'service'] ELSE [mining_grid.log_type] END) AS t(log_type)
+WHERE st IS NOT NULL AND NOT isnan(st) AND st BETWEEN 0 AND 1 AND depth >= 3 AND max_children >= 1
+"""

@@ -37,11 +37,21 @@ BATCH = "batch"
 
 
 def record_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Records read as a stream from Parquet files under ``source`` (a folder or a glob)."""
+    """Records read as a stream from Parquet files under ``source`` (a folder or a glob).
+
+    When the files present now arrive in fewer splits than the cluster has
+    cores (small files of one row group), each micro-batch is hash-spread on
+    the record position so the per-row masking runs on every core; a source
+    of many splits is read as it is.
+    """
     reader = spark.readStream.schema(LOG_RECORDS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    stream = reader.parquet(source)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.read.schema(LOG_RECORDS_SCHEMA).parquet(source).rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores, "source_file", "file_row")
+    return stream
 
 
 def table_source(base: str) -> str:
