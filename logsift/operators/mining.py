@@ -30,6 +30,7 @@ from logsift.functions.routing import generalize_tokens
 from logsift.functions.text import join_tokens, split_template
 from logsift.operators.fold import TemplateMerger, TemplateMiner
 from logsift.operators.records import distinct_lines, usable_records, with_masked_lines
+from logsift.sources.storage import cut_lineage
 
 DEFAULT_DEPTH = 5
 DEFAULT_MAX_CHILDREN = 100
@@ -95,6 +96,7 @@ def fold_groups(
     weight: str | None = None,
     line: str = "line",
     param_cols: dict[str, str] | None = None,
+    members: bool = False,
 ) -> DataFrame:
     """Run the clustering fold over each group of ``keys`` in ``order``.
 
@@ -105,6 +107,10 @@ def fold_groups(
     mine under many settings.  Output: the key columns plus ``ordinal``
     (depth-first export position), ``cluster_no`` (creation position),
     ``template``, ``count`` and ``st``.
+
+    With ``members`` the output also holds one row per input line with
+    ``member`` = the line and ``cluster_no`` = the cluster that took it (its
+    template columns are NULL); template rows have ``member`` NULL.
     """
     ship_package()
     keys = list(keys)
@@ -114,11 +120,13 @@ def fold_groups(
             keys.append(c)
     fixed = {"depth": depth, "max_children": max_children, "st": st, "auto_st": auto_st}
     key_fields = _key_fields(df, keys)
-    schema = T.StructType(key_fields + FOLD_OUTPUT)
+    out_fields = FOLD_OUTPUT + ([T.StructField("member", T.StringType(), True)] if members else [])
+    schema = T.StructType(key_fields + [T.StructField(f.name, f.dataType, True) for f in out_fields])
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in key_fields]
         + [pa.field("ordinal", pa.int32()), pa.field("cluster_no", pa.int32()), pa.field("template", pa.string()),
            pa.field("count", pa.int64()), pa.field("st", pa.float64())]
+        + ([pa.field("member", pa.string())] if members else [])
     )
     n_pos = keys.index("n_tokens")
     param_pos = {p: keys.index(c) for p, c in param_cols.items()}
@@ -133,11 +141,21 @@ def fold_groups(
         data["template"] = [r[2] for r in rows]
         data["count"] = [r[3] for r in rows]
         data["st"] = [r[4] for r in rows]
+        if members:
+            data["member"] = [None] * len(rows)
+        return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+
+    def emit_members(key, taken):
+        data = {name: [key[i]] * len(taken) for i, name in enumerate(keys)}
+        n = len(taken)
+        data.update(ordinal=[None] * n, cluster_no=[c for _, c in taken], template=[None] * n,
+                    count=[None] * n, st=[None] * n, member=[m for m, _ in taken])
         return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     def kernel(batches):
         current = None
         miner = None
+        taken: list[tuple[str, int]] = []
         for batch in batches:
             key_lists = [batch.column(k).to_pylist() for k in keys]
             lines = batch.column(line).to_pylist()
@@ -145,6 +163,9 @@ def fold_groups(
             for i in range(batch.num_rows):
                 key = tuple(k[i] for k in key_lists)
                 if key != current:
+                    if taken:
+                        yield emit_members(current, taken)
+                        taken = []
                     if miner is not None and miner.size:
                         yield emit(current, miner)
                     current = key
@@ -159,7 +180,12 @@ def fold_groups(
                                               float(params["st"]), bool(params["auto_st"]))
                 if miner is None or not lines[i]:
                     continue
-                miner.add(lines[i].split(" "), int(weights[i]) if weights else 1)
+                idx = miner.add(lines[i].split(" "), int(weights[i]) if weights else 1)
+                if members:
+                    taken.append((lines[i], idx))
+            if members and taken:
+                yield emit_members(current, taken)
+                taken = []
         if miner is not None and miner.size:
             yield emit(current, miner)
 
@@ -181,23 +207,31 @@ def merge_groups(
     count: str = "count",
     st: str | None = "st",
     default_st: float = DEFAULT_ST,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Merge partial templates of each group of ``keys`` (which include ``n_tokens``) in ``order``.
 
     Output: key columns, ``template_id`` (creation position from 1),
-    ``template`` and summed ``count``.
+    ``template`` and summed ``count``.  With ``carry`` columns the output also
+    holds one row per input partial with those columns and the
+    ``template_id`` it joined or created (``template`` and ``count`` NULL);
+    template rows have the carried columns NULL.
     """
     ship_package()
     keys = list(keys)
+    carry = list(carry)
     key_fields = _key_fields(df, keys)
-    schema = T.StructType(key_fields + MERGE_OUTPUT)
+    carry_fields = _key_fields(df, carry)
+    out_fields = MERGE_OUTPUT if not carry else [T.StructField(f.name, f.dataType, True) for f in MERGE_OUTPUT]
+    schema = T.StructType(key_fields + out_fields + carry_fields)
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in key_fields]
         + [pa.field("template_id", pa.int32()), pa.field("template", pa.string()), pa.field("count", pa.int64())]
+        + [pa.field(f.name, _arrow_type(f.dataType)) for f in carry_fields]
     )
     n_pos = keys.index("n_tokens")
     st_col = st
-    src = df.select(*keys, template, count, *([F.col(st_col).cast("double").alias("_st")] if st_col else []))
+    src = df.select(*keys, template, count, *carry, *([F.col(st_col).cast("double").alias("_st")] if st_col else []))
     sorted_df = _sorted_groups(src, keys, order)
 
     def emit(key, merger):
@@ -206,24 +240,44 @@ def merge_groups(
         data["template_id"] = [r[0] for r in rows]
         data["template"] = [r[1] for r in rows]
         data["count"] = [r[2] for r in rows]
+        for c in carry:
+            data[c] = [None] * len(rows)
+        return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+
+    def emit_members(key, joined):
+        n = len(joined)
+        data = {name: [key[i]] * n for i, name in enumerate(keys)}
+        data.update(template_id=[t for _, t in joined], template=[None] * n, count=[None] * n)
+        for j, c in enumerate(carry):
+            data[c] = [vals[j] for vals, _ in joined]
         return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     def kernel(batches):
         current = None
         merger = None
+        joined: list[tuple[tuple, int]] = []
         for batch in batches:
             key_lists = [batch.column(k).to_pylist() for k in keys]
+            carried = [batch.column(c).to_pylist() for c in carry]
             texts = batch.column(template).to_pylist()
             counts = batch.column(count).to_pylist()
             sts = batch.column("_st").to_pylist() if st_col else None
             for i in range(batch.num_rows):
                 key = tuple(k[i] for k in key_lists)
                 if key != current:
+                    if joined:
+                        yield emit_members(current, joined)
+                        joined = []
                     if merger is not None and merger.size:
                         yield emit(current, merger)
                     current = key
                     merger = TemplateMerger(key[n_pos], default_st)
-                merger.add(texts[i].split(), int(counts[i]), sts[i] if sts else None)
+                pos = merger.add(texts[i].split(), int(counts[i]), sts[i] if sts else None)
+                if carry:
+                    joined.append((tuple(c[i] for c in carried), pos + 1))
+            if joined:
+                yield emit_members(current, joined)
+                joined = []
         if merger is not None and merger.size:
             yield emit(current, merger)
 
@@ -312,6 +366,43 @@ def mine_templates(
     return merge_templates(partials, by)
 
 
+def mine_templates_with_members(
+    lines: DataFrame,
+    by: Sequence[str] = ("log_type",),
+    shards: int = DEFAULT_SHARDS,
+    depth: int = DEFAULT_DEPTH,
+    max_children: int = DEFAULT_MAX_CHILDREN,
+    st: float = DEFAULT_ST,
+    auto_st: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The distributed miner, also telling which merged template each distinct line ended in.
+
+    ``lines`` are distinct weighted lines (``by``, ``line``, ``n_tokens``,
+    ``weight``).  Returns ``(templates, members)``: the merged templates, and
+    one row per distinct line with its ``template_id``.  Membership is carried
+    as rows (line -> shard cluster, cluster -> merged template) joined on
+    their keys, never as arrays; each kernel's output is saved once in the
+    checkpoint folder so it is not recomputed for its two uses.
+    """
+    by = list(by)
+    sharded = lines.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(shards)).cast("int"))
+    folded = cut_lineage(fold_groups(
+        sharded, [*by, "n_tokens", "shard"], [F.col("weight").desc(), F.col("line")], depth, max_children, st,
+        auto_st, weight="weight", members=True,
+    ))
+    partials = folded.filter(F.col("member").isNull()).drop("member")
+    line_cluster = folded.filter(F.col("member").isNotNull()).select(*by, "n_tokens", "shard", "cluster_no",
+                                                                    F.col("member").alias("line"))
+    order = [F.col("count").desc(), F.col("template"), F.col("st"), F.col("shard"), F.col("ordinal")]
+    merged = cut_lineage(merge_groups(partials, [*by, "n_tokens"], order, carry=["shard", "cluster_no"]))
+    templates = merged.filter(F.col("template").isNotNull()).drop("shard", "cluster_no")
+    cluster_template = merged.filter(F.col("template").isNull()).select(*by, "n_tokens", "shard", "cluster_no", "template_id")
+    members = line_cluster.join(cluster_template, [*by, "n_tokens", "shard", "cluster_no"]).select(
+        *by, "line", "n_tokens", "template_id"
+    )
+    return templates, members
+
+
 def mine_templates_ordered(
     lines: DataFrame,
     order: Sequence[Column | str],

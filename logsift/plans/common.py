@@ -6,14 +6,13 @@ Every job takes a Spark session and the folder that holds the tables
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.gateway import label_gateway
 from logsift.functions.text import ENVOY, ENVOY_SUFFIX, is_usable
 from logsift.operators.records import usable_records, with_event_time, with_masked_lines
+from logsift.sources.storage import checkpoint_root, cut_lineage, path_exists, run_folder
 from logsift.sources.tables import log_records
 
 
@@ -40,39 +39,6 @@ def masked_records(spark: SparkSession, base: str) -> DataFrame:
     return with_masked_lines(with_event_time(usable_records(records(spark, base))))
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
-
-    Raises when none is set: durable job state must live on storage every
-    executor can reach.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return root.rstrip("/")
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
-
-
 # Regular-expression classes for the DuckDB reference SQL of the jobs.  DuckDB's
 # classes are ASCII-only, so Unicode white space and digits are spelled out:
 # Java's Unicode white space is tab to carriage return, U+0085 and the

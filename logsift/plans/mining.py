@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.text import ENVOY, SERVICE, SERVICE_SUFFIX, is_usable
+from logsift.functions.text import ENVOY, SERVICE, SERVICE_SUFFIX, epoch_seconds, is_usable
 from logsift.operators import metrics
 from logsift.operators.mining import (
     DEFAULT_SHARDS,
     fold_groups,
     merge_templates,
     mine_templates_ordered,
+    mine_templates_with_members,
     partial_templates,
 )
 from logsift.operators.ranking import rank_within, top_k
@@ -54,6 +55,32 @@ def template_mining_job(
     return ranked.select("log_type", F.col("rank").cast("int"), "n_tokens", "template_id", "template", "count")
 
 
+def mined_template_labels(
+    spark: SparkSession, base: str, depth: int = 5, max_children: int = 100, st: float = 0.5,
+    shards: int = DEFAULT_SHARDS,
+) -> DataFrame:
+    """Each record (copies collapsed) with the merged template the distributed miner put its line in.
+
+    Templates are identified by ``(log_type, n_tokens, template_id)``.  Lines
+    without tokens have no template.  Records meet the line membership
+    through an equi-join on ``(log_type, line)``; a line that is a third of
+    all rows is split by adaptive skew-join handling, never collected.
+    """
+    masked = masked_lines(spark, base)
+    lines = distinct_lines(masked, by=["log_type"])
+    templates, members = mine_templates_with_members(lines, ["log_type"], shards, depth, max_children, st)
+    recs = masked.dropDuplicates(["source_file", "file_row"]).withColumn(
+        "ts", F.timestamp_seconds(epoch_seconds("timestamp"))
+    )
+    labelled = recs.join(members.drop("n_tokens"), ["log_type", "line"], "left")
+    texts = templates.select("log_type", "n_tokens", "template_id", "template")
+    out = labelled.join(texts, ["log_type", "n_tokens", "template_id"], "left")
+    return out.select(
+        "source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "ts",
+        F.col("n_tokens").cast("int"), "template_id", "template",
+    )
+
+
 def write_template_files(templates: DataFrame, out: str) -> None:
     """``count<TAB>template`` files, one folder per log type, largest first."""
     write_counts_by(templates, out, ["log_type"], order=merged_order(), dynamic=False)

@@ -173,3 +173,24 @@ def test_partial_and_merge_operators_on_built_rows(spark):
     assert sorted(zip(merged.log_type, merged.template, merged["count"])) == [
         ("envoy", "a b <*>", 4), ("envoy", "x y", 2), ("service", "a b c", 1)
     ]
+
+
+def test_mined_labels_agree_with_template_counts(spark, folder, typed):
+    labels = spark_rows(mining.mined_template_labels(spark, folder))
+    templates = spark_rows(mining.template_mining_job(spark, folder))
+    # One row per record; every record with tokens has a template that covers its line.
+    records = typed.drop_duplicates(["source_file", "file_row"])
+    assert len(labels) == len(records)
+    lines = records.set_index(["source_file", "file_row"]).line
+    with_tokens = labels[labels.n_tokens > 0]
+    assert with_tokens.template_id.notna().all() and labels[labels.n_tokens == 0].template_id.isna().all()
+    for sf, fr, tpl in zip(with_tokens.source_file, with_tokens.file_row, with_tokens.template):
+        toks, line = tpl.split(" "), lines[(sf, fr)].split(" ")
+        assert len(toks) == len(line) and all(a == "<*>" or a == b for a, b in zip(toks, line))
+    # Each template's count is the number of rows (copies included) whose line it took.
+    members = typed[typed.n_tokens > 0].merge(
+        labels[["source_file", "file_row", "template_id"]].drop_duplicates(), on=["source_file", "file_row"]
+    )
+    got = members.groupby(["log_type", "n_tokens", "template_id"]).size().to_dict()
+    want = {(r.log_type, r.n_tokens, r.template_id): r.count for r in templates.itertuples()}
+    assert got == want
