@@ -22,6 +22,7 @@ from logsift.operators.mining import (
     mine_templates_with_members,
     partial_templates,
 )
+from logsift.operators.matching import broadcast_if_small
 from logsift.operators.ranking import rank_within, top_k
 from logsift.operators.records import FILE_ORDER, distinct_lines, usable_records, with_masked_lines
 from logsift.plans.common import records
@@ -168,14 +169,16 @@ def parameter_sweep_job(spark: SparkSession, base: str, shards: int = DEFAULT_SH
     ``compression_ratio`` = usable lines / templates (rounded to 1 place),
     ``wildcard_ratio`` = count-weighted share of ``<*>`` positions (4 places).
     """
-    all_lines = masked_lines(spark, base)
-    totals = all_lines.groupBy("log_type").agg(
-        F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("n_tokens") > 0).alias("mined_lines")
+    # Masked once: totals come from the collapsed lines (the empty line included).
+    collapsed = distinct_lines(masked_lines(spark, base), by=["log_type"], keep_empty=True)
+    totals = collapsed.groupBy("log_type").agg(
+        F.sum("weight").alias("total_lines"),
+        F.sum(F.when(F.col("n_tokens") > 0, F.col("weight")).otherwise(0)).alias("mined_lines"),
     )
-    lines = distinct_lines(all_lines, by=["log_type"])
+    lines = collapsed.filter(F.col("n_tokens") > 0)
     keys = [f"setting_{p}" for p in SETTING]
     grid = validate_mining_grid(spark, base).select("log_type", *[F.col(p).alias(k) for p, k in zip(SETTING, keys)])
-    per_setting = lines.join(F.broadcast(grid), "log_type")
+    per_setting = lines.join(broadcast_if_small(grid, 100_000), "log_type")
     parts = partial_templates(per_setting, ["log_type"], shards, param_cols=dict(zip(SETTING, keys)))
     merged = merge_templates(parts, ["log_type", *keys])
     by = ["log_type", *keys]
