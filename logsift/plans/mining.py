@@ -70,9 +70,8 @@ def mined_template_labels(
     masked = masked_lines(spark, base)
     lines = distinct_lines(masked, by=["log_type"])
     templates, members = mine_templates_with_members(lines, ["log_type"], shards, depth, max_children, st)
-    recs = masked.dropDuplicates(["source_file", "file_row"]).withColumn(
-        "ts", F.timestamp_seconds(epoch_seconds("timestamp"))
-    )
+    cols = ["source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "timestamp", "line", "n_tokens"]
+    recs = masked.select(*cols).distinct().withColumn("ts", F.timestamp_seconds(epoch_seconds("timestamp")))
     labelled = recs.join(members.drop("n_tokens"), ["log_type", "line"], "left")
     texts = templates.select("log_type", "n_tokens", "template_id", "template")
     out = labelled.join(texts, ["log_type", "n_tokens", "template_id"], "left")

@@ -197,7 +197,7 @@ def first_rows_per_type(spark: SparkSession, base: str, n: int = 1000) -> DataFr
     df = usable_records(records(spark, base)).select("log_type", "source_file", "file_row", "value")
     if n == 0:
         # Every record: collapse copies, then number each type's records across many tasks.
-        whole = df.dropDuplicates(["log_type", "source_file", "file_row"])
+        whole = df.distinct()
         ranked = rank_within(whole, ["log_type"], [F.col("source_file"), F.col("file_row")], "pos")
         return ranked.select("log_type", "pos", "source_file", "file_row", "value")
     w = Window.partitionBy("log_type").orderBy("source_file", "file_row")
