@@ -37,9 +37,6 @@ DEFAULT_MAX_CHILDREN = 100
 DEFAULT_ST = 0.5
 DEFAULT_SHARDS = 16
 
-_PARAMS = ("depth", "max_children", "st", "auto_st")
-
-
 def ship_package() -> None:
     """Let Python workers load this package's kernels without installing it.
 

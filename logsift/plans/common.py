@@ -15,6 +15,18 @@ from logsift.operators.records import usable_records, with_event_time, with_mask
 from logsift.sources.storage import checkpoint_root, cut_lineage, path_exists, run_folder
 from logsift.sources.tables import log_records
 
+# Storage helpers are re-exported for the jobs built on this module.
+__all__ = [
+    "checkpoint_root",
+    "cut_lineage",
+    "labelled_gateway_rows",
+    "masked_records",
+    "path_exists",
+    "records",
+    "run_folder",
+    "usable_envoy_rows",
+]
+
 
 def records(spark: SparkSession, base: str) -> DataFrame:
     """The raw record table of a data folder."""
