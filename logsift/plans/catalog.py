@@ -182,3 +182,48 @@ SELECT template_id, log_type, 'empty', template FROM d WHERE len(toks) = 0
 UNION ALL
 SELECT template_id, log_type, 'bad_st', template FROM d WHERE st IS NOT NULL AND (isnan(st) OR st < 0 OR st > 1)
 """
+
+
+def error_window_templates(
+    spark: SparkSession, base: str, width: int = 300, min_error_share: float = 0.2, min_with_status: int = 20
+) -> DataFrame:
+    """Service templates over-represented in windows where the gateway's error share is high.
+
+    A window (``width`` seconds, per environment) is hot when at least
+    ``min_with_status`` HTTP gateway lines carry a status and at least
+    ``min_error_share`` of them are 400 or above.  For each (env, template)
+    seen on service lines: lines in hot and in other windows, the template's
+    share of all service lines in hot windows and in other windows, and
+    ``lift`` = hot share / other share (NULL when the template never occurs
+    outside hot windows).  Only templates with a line in a hot window are
+    reported.  Everything is aggregated before it is joined: windows and
+    templates are small keys, rows never meet rows.
+    """
+    from logsift.functions.gateway import HTTP
+    from logsift.plans.common import labelled_gateway_rows
+
+    g = labelled_gateway_rows(spark, base).withColumn("_s", epoch_seconds("timestamp"))
+    g = g.filter((F.col("kind") == HTTP) & F.col("status").isNotNull() & F.col("_s").isNotNull())
+    windows = g.groupBy("env", (F.col("_s") - F.pmod("_s", F.lit(width))).alias("_w")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status").try_cast("int") >= 400).alias("_e")
+    )
+    hot = windows.filter((F.col("_n") >= min_with_status) & (F.col("_e") / F.col("_n") >= min_error_share)).select(
+        "env", "_w", F.lit(True).alias("hot")
+    )
+    svc = labelled_rows(spark, base).filter((F.col("log_type") == "service") & F.col("_s").isNotNull())
+    per_window = svc.groupBy("env", "template_id", (F.col("_s") - F.pmod("_s", F.lit(width))).alias("_w")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    flagged = per_window.join(hot, ["env", "_w"], "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
+    per_template = flagged.groupBy("env", "template_id").agg(
+        F.sum(F.when(F.col("hot"), F.col("lines")).otherwise(0)).alias("hot_lines"),
+        F.sum(F.when(~F.col("hot"), F.col("lines")).otherwise(0)).alias("other_lines"),
+    )
+    w = Window.partitionBy("env")
+    out = per_template.withColumn("hot_share", F.try_divide(F.col("hot_lines"), F.sum("hot_lines").over(w))).withColumn(
+        "other_share", F.try_divide(F.col("other_lines"), F.sum("other_lines").over(w))
+    )
+    out = out.withColumn("lift", F.try_divide(F.col("hot_share"), F.nullif(F.col("other_share"), F.lit(0.0))))
+    return out.filter(F.col("hot_lines") > 0).select(
+        "env", "template_id", "hot_lines", "other_lines", "hot_share", "other_share", "lift"
+    )

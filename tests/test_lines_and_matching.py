@@ -223,3 +223,41 @@ def test_validate_catalog(spark, folder, catalog_pd):
             rows.append((r.template_id, r.log_type, "bad_st", r.template))
     want = pd.DataFrame(rows, columns=["template_id", "log_type", "issue", "template"])
     assert_same_rows(cat.validate_template_catalog(spark, folder), want)
+
+
+def test_error_window_templates(spark, folder, typed, matches):
+    from logsift.plans import gateway
+
+    # Wider windows and lower floors than the defaults, so the small tables have hot windows.
+    width, min_share, min_n = 1800, 0.1, 5
+    raw = models.records(folder)
+    g = raw[raw.log_name.fillna("").str.endswith("envoy_gateway") & raw.value.map(models.usable)].copy()
+    fields = gateway.parse_gateway_fields(spark, folder).toPandas()
+    # Copies of a record parse the same, so one parse per position is enough.
+    fields = fields.drop_duplicates(["source_file", "file_row"])
+    g = g.merge(fields[["source_file", "file_row", "kind", "status"]], on=["source_file", "file_row"])
+    digits = g.timestamp.fillna("").str.fullmatch(r"[0-9]{1,12}")
+    g["s"] = pd.to_numeric(g.timestamp.where(digits), errors="coerce")
+    g = g[(g.kind == "http") & g.status.notna() & g.s.notna()]
+    g["w"] = g.s - g.s % width
+    win = g.groupby(["env", "w"]).agg(n=("status", "size"), e=("status", lambda x: (x.astype(int) >= 400).sum()))
+    hot = {k for k, r in win.iterrows() if r.n >= min_n and r.e / r.n >= min_share}
+
+    t = labelled_records(typed, matches)
+    t = t[(t.log_type == "service") & t.s.notna()].copy()
+    t["hot"] = [(e, s - s % width) in hot for e, s in zip(t.env, t.s)]
+    rows = []
+    for env, grp in t.groupby("env"):
+        hot_total, other_total = grp.hot.sum(), (~grp.hot).sum()
+        for tid, tg in grp.groupby("template_id", dropna=False):
+            h, o = int(tg.hot.sum()), int((~tg.hot).sum())
+            if h == 0:
+                continue
+            hs = h / hot_total if hot_total else None
+            os_ = o / other_total if other_total else None
+            lift = hs / os_ if hs is not None and os_ else None
+            rows.append((env, None if pd.isna(tid) else tid, h, o, hs, os_, lift))
+    want = pd.DataFrame(rows, columns=["env", "template_id", "hot_lines", "other_lines", "hot_share", "other_share", "lift"])
+    assert len(want) > 0
+    got = cat.error_window_templates(spark, folder, width=width, min_error_share=min_share, min_with_status=min_n)
+    assert_same_rows(got, want)
