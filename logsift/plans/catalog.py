@@ -56,13 +56,16 @@ def labelled_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_log_records(spark: SparkSession, base: str) -> DataFrame:
-    """One row per record (copies collapsed) with its catalogue template id."""
-    # Copies of a record are equal in every column, so a hash-aggregated distinct
-    # over the needed columns collapses them (with a map-side combine).
-    cols = ["source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "timestamp", "value"]
-    df = usable_records(records(spark, base)).select(*cols).distinct()
-    df = with_masked_lines(df).withColumn("ts", F.timestamp_seconds(epoch_seconds("timestamp")))
-    return match_lines(df, catalog(spark, base), tokens=F.col("tokens")).select(*LABEL_COLUMNS)
+    """One row per record (copies collapsed) with its catalogue template id.
+
+    Matching is a map-side step per row; copies of a record (equal in every
+    column) give equal output rows, so they are collapsed afterwards with a
+    hash-aggregated distinct over the narrow output columns, and the long
+    values are never shuffled.
+    """
+    df = with_masked_lines(usable_records(records(spark, base)))
+    df = df.withColumn("ts", F.timestamp_seconds(epoch_seconds("timestamp")))
+    return match_lines(df, catalog(spark, base), tokens=F.col("tokens")).select(*LABEL_COLUMNS).distinct()
 
 
 def label_log_records_job(spark: SparkSession, base: str, out: str) -> None:

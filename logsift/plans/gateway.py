@@ -109,7 +109,7 @@ def gateway_unparsed_lines(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_unparsed_lines(spark: SparkSession, base: str, out: str) -> int:
     """Write the unparsed gateway rows to their own Parquet table; returns the row count."""
     df = gateway_unparsed_lines(spark, base)
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).count()
 
 

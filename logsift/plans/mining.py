@@ -70,20 +70,22 @@ def mined_template_labels(
     masked = masked_lines(spark, base)
     lines = distinct_lines(masked, by=["log_type"])
     templates, members = mine_templates_with_members(lines, ["log_type"], shards, depth, max_children, st)
-    cols = ["source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "timestamp", "line", "n_tokens"]
-    recs = masked.select(*cols).distinct().withColumn("ts", F.timestamp_seconds(epoch_seconds("timestamp")))
+    recs = masked.select("source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "timestamp", "line", "n_tokens")
     labelled = recs.join(members.drop("n_tokens"), ["log_type", "line"], "left")
+    # Copies of a record give equal rows; they are collapsed on the narrow output.
+    labels = labelled.select(
+        "source_file", "file_row", "log_id", "env", "cmdb_id", "log_type",
+        F.timestamp_seconds(epoch_seconds("timestamp")).alias("ts"), F.col("n_tokens").cast("int"), "template_id",
+    ).distinct()
     texts = templates.select("log_type", "n_tokens", "template_id", "template")
-    out = labelled.join(texts, ["log_type", "n_tokens", "template_id"], "left")
-    return out.select(
-        "source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "ts",
-        F.col("n_tokens").cast("int"), "template_id", "template",
+    return labels.join(texts, ["log_type", "n_tokens", "template_id"], "left").select(
+        "source_file", "file_row", "log_id", "env", "cmdb_id", "log_type", "ts", "n_tokens", "template_id", "template"
     )
 
 
 def write_template_files(templates: DataFrame, out: str) -> None:
     """``count<TAB>template`` files, one folder per log type, largest first."""
-    write_counts_by(templates, out, ["log_type"], order=merged_order(), dynamic=False)
+    write_counts_by(templates, out, ["log_type"], order=merged_order())
 
 
 def partial_template_mining(spark: SparkSession, base: str, shards: int = DEFAULT_SHARDS, auto_st: bool = False) -> DataFrame:

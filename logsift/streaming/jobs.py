@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the record table.
 
 Every job reads records as a file stream, keeps its state in a checkpoint
-folder, and writes each micro-batch through ``foreachBatch`` into a table of
-``batch=N`` partitions.  A batch that is retried after a failure overwrites
-its own partition, so restarts neither lose nor repeat rows; readers take
-the newest row per key (:func:`latest_rows`).
+folder, and appends each micro-batch through ``foreachBatch`` to a table of
+``batch=N`` partitions.  A batch replayed after a failure finds its
+partition already committed and writes nothing, so restarts neither lose
+nor repeat rows and nothing is ever deleted; readers take the newest row
+per key (:func:`latest_rows`).
 
 Aggregations run in update mode without a watermark, so late rows are
 counted in their own buckets, whatever their lateness; state then holds one
@@ -60,14 +61,18 @@ def table_source(base: str) -> str:
 
 
 def batch_writer(table: str, transform: Callable[[DataFrame, int], None] | None = None):
-    """``foreachBatch`` function writing each micro-batch to ``table/batch=N`` (idempotent on retry)."""
+    """``foreachBatch`` function appending each micro-batch to ``table/batch=N``.
+
+    Partition files appear only when the write job commits, so a batch whose
+    partition exists was written by an earlier attempt and is skipped.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
+        if path_exists(df.sparkSession, f"{table}/{BATCH}={batch_id}"):
+            return
         if transform is not None:
             transform(df, batch_id)
-        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH).parquet(table)
+        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(table)
 
     return write
 

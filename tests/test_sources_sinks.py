@@ -116,3 +116,14 @@ def test_template_files_and_sweep_csv(spark, data_dir, scratch_dir):
     files = glob.glob(os.path.join(sweep, "part-*.csv"))
     assert len(files) == 1
     assert open(files[0], encoding="utf-8").readline().startswith("log_type,depth,st,max_children,auto_st")
+
+
+def test_writers_never_replace_existing_output(spark, scratch_dir):
+    import pytest as _pytest
+
+    df = spark.createDataFrame([("a", 1)], "template string, count long")
+    out = os.path.join(scratch_dir, "once")
+    write_counts(df, out)
+    with _pytest.raises(Exception):
+        write_counts(df, out)
+    assert open(glob.glob(os.path.join(out, "part-*"))[0], encoding="utf-8").read() == "1\ta\n"
