@@ -109,6 +109,7 @@ def test_similarity(spark):
     assert [(r["s"], r["w"]) for r in rows] == [(1.0, 1), (pytest.approx(2 / 3), 0), (1.0, 1), (0.0, 1)]
 
 
+# Gateway lines below are invented to exercise each label rule; made up for the test.
 @pytest.mark.parametrize(
     "value,label",
     [
@@ -133,6 +134,7 @@ def test_gateway_labels(spark, value, label):
 
 
 def test_gateway_fields(spark):
+    # An invented access line with every field present; made up for the test.
     value = (
         '"GET /api/v1/x HTTP/1.1" 404 - via_upstream "-" "1b4e28ba-2fa1-11d2-883f-0016d3cca427" '
         '"cart.svc:8080" "10.0.0.1:8080"'
