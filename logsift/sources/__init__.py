@@ -1,0 +1 @@
+"""Readers (log CSV, plain text, Parquet tables), writers and shared storage helpers."""

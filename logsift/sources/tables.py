@@ -62,9 +62,9 @@ def read_logs(
     Quotes inside a field are doubled.  Files are found at any depth with a
     ``.csv`` suffix in any letter case; a list of files is also accepted.
     ``multi_line=True`` keeps quoted newlines inside one value (the files are
-    then not split).  Adds ``source_file``, ``env`` from the path, and
-    ``file_row`` is not available from CSV, so the row position within a
-    split is not reported.
+    then not split).  Adds ``source_file`` (the file's path) and ``env`` (the
+    first path part matching ``env_pattern``).  CSV splits carry no row
+    position, so no ``file_row`` is added.
     """
     reader = (
         spark.read.schema(LOG_CSV_SCHEMA)

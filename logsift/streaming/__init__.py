@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs over the record table."""
