@@ -37,6 +37,7 @@ DEFAULT_MAX_CHILDREN = 100
 DEFAULT_ST = 0.5
 DEFAULT_SHARDS = 16
 
+
 def ship_package() -> None:
     """Let Python workers load this package's kernels without installing it.
 

@@ -30,6 +30,7 @@ from logsift.plans.lines import plain_line_tokens
 from logsift.sources.sinks import write_counts_by, write_sweep, write_templates
 from logsift.sources.tables import load_table
 
+
 def merged_order() -> list:
     """Count descending, then template, token count and id: a total order on merged templates."""
     return [F.col("count").desc(), F.col("template"), F.col("n_tokens"), F.col("template_id")]
