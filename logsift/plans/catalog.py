@@ -230,3 +230,16 @@ def error_window_templates(
     return out.filter(F.col("hot_lines") > 0).select(
         "env", "template_id", "hot_lines", "other_lines", "hot_share", "other_share", "lift"
     )
+
+
+def compare_environments_wide(spark: SparkSession, base: str) -> DataFrame:
+    """The environment comparison with one share column per environment.
+
+    One row per (log_type, template_id); each environment present becomes a
+    column holding the template's share of that environment's lines (0 where
+    absent).  Environments are few, so the pivot's column list is small.
+    """
+    long = compare_environments(spark, base)
+    wide = long.groupBy("log_type", "template_id").pivot("env").agg(F.first("share"))
+    envs = [c for c in wide.columns if c not in ("log_type", "template_id")]
+    return wide.na.fill(0.0, envs)

@@ -261,3 +261,16 @@ def test_error_window_templates(spark, folder, typed, matches):
     assert len(want) > 0
     got = cat.error_window_templates(spark, folder, width=width, min_error_share=min_share, min_with_status=min_n)
     assert_same_rows(got, want)
+
+
+def test_compare_environments_wide_matches_long(spark, folder):
+    long = cat.compare_environments(spark, folder).toPandas()
+    wide = cat.compare_environments_wide(spark, folder).toPandas()
+    envs = sorted(long.env.unique())
+    assert [c for c in wide.columns if c not in ("log_type", "template_id")] == envs
+    want = long.pivot_table(index=["log_type", "template_id"], columns="env", values="share", dropna=False).fillna(0.0)
+    got = wide.set_index(["log_type", "template_id"])[envs]
+    for key, row in got.iterrows():
+        if key in want.index:
+            assert all(abs(row[e] - want.loc[key, e]) < 1e-12 for e in envs)
+    assert len(got) == long.groupby(["log_type", "template_id"], dropna=False).ngroups
