@@ -24,13 +24,9 @@ def _smallest(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     large = _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-    small = _smallest(large)
-    return (
-        small.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct("v", F.col("m").alias("w")))).alias("e"))
-        .select(F.col("e.u").alias("u"), F.col("e.v").alias("v"))
-        .where("u <> v")
-        .distinct()
-    )
+    ends = [F.struct(F.col(end).alias("u"), F.col("m").alias("v")) for end in ("u", "v")]
+    small = _smallest(large).select(F.explode(F.array(*ends)).alias("e"))
+    return small.select("e.u", "e.v").where("u <> v").distinct()
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

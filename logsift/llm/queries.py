@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, quality, url_filter
+from logsift.llm import credentials, language, packing, quality, simhash, token_files, url_filter, word_bpe
+from logsift.sources.storage import run_folder
 from logsift.sources.tables import load_table
 
+#: Tokens in a packed sequence.
+CAPACITY = 1024
+
 URL_RULES = (
     url_filter.UrlRule("allow", "org", "/"),
     url_filter.UrlRule("block", "example.org", "/es/"),
@@ -44,3 +50,56 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "failed",
     )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document of its group of near duplicates."""
+    groups = simhash.duplicate_groups(load_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens stand in packed training sequences."""
+    docs = load_table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), 2, CAPACITY)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces, CAPACITY)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets by kind, with a digest of those that are secrets by themselves."""
+    docs = credentials.find_credentials(load_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return docs.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in compressed token files, written and read again."""
+    path = run_folder(spark, "token-files")
+    token_files.write_token_files(load_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"), 0)
+    docs = token_files.read_token_files(spark, path)
+    return docs.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def word_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's word-based token ids and of the text they decode to."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    found = word_bpe.encode_and_decode(docs, _tokenizer("word_bpe_49k.json"))
+    return found.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
