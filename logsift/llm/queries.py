@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import credentials, language, packing, quality, simhash, token_files, url_filter, word_bpe
+from logsift.llm import credentials, language, language_model, neighbours, packing, quality, simhash, token_files, url_filter, word_bpe
 from logsift.sources.storage import run_folder
 from logsift.sources.tables import load_table
 
@@ -103,3 +103,16 @@ def word_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(load_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability; a seventh of the documents is kept from training."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text", held_out(F.col("doc_id"), 7).alias("held_out"))
+    model = language_model.train_ngrams(docs.where("not held_out"))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
