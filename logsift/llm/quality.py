@@ -137,3 +137,12 @@ def failed_rules(thresholds: Sequence[Threshold] = THRESHOLDS) -> Column:
 def judge_quality(docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS, text: str = "text") -> DataFrame:
     """``docs`` with its measures, ``failed`` (names of broken rules) and ``kept``."""
     return text_measures(docs, text).withColumn("failed", failed_rules(thresholds)).withColumn("kept", F.size("failed") == 0)
+
+
+def drop_poor_texts(docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that break no rule, with their own columns only."""
+    row = F.struct(*(F.col(c) for c in docs.columns)).alias("_row")
+    judged = judge_quality(docs.select(F.col(text).alias("_text"), row), thresholds, "_text")
+    # A filter on ``kept`` would be pushed to the scan with every measure repeated in it; one on a generated row is not.
+    kept = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("_row"))).alias("_row"))
+    return kept.where("_row is not null").select("_row.*")
