@@ -19,20 +19,17 @@ from logsift.sources.tables import load_table
 CAPACITY, END_ID = 1024, 2
 
 
-def _beside_text(docs: DataFrame) -> DataFrame:
-    """The text, with the whole row beside it, so that no new column can replace one of the row's."""
-    return docs.select("text", F.struct(*(F.col(c) for c in docs.columns)).alias("row"))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, and those far from every language that ``lang`` names."""
-    found = language.identify_languages(_beside_text(docs), language.fit_languages(docs))
+    # The whole row stands beside the text, so that no new column can replace one of its own.
+    rows = docs.select("text", F.struct(*(F.col(c) for c in docs.columns)).alias("row"))
+    found = language.identify_languages(rows, language.fit_languages(docs))
     return found.where("not rejected").select("row.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return quality.judge_quality(_beside_text(docs)).where("kept").select("row.*")
+    return quality.drop_poor_texts(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
