@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BETWEEN = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 #: Characters taken at a time, and distinct words remembered.
-_PART, _REMEMBERED = 1 << 21, 400_000
+_PART, _REMEMBERED = 1 << 21, 800_000
 
 
 class _Codes(dict):
@@ -51,8 +52,8 @@ class TextEncoder:
         words = list(self._codes)[len(self._lengths) :]
         if words:
             found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            self._ids = np.concatenate([self._ids, *(np.array(i, np.uint32) for i in found)])
-            self._lengths = np.append(self._lengths, [len(i) for i in found])
+            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
+            self._lengths = np.append(self._lengths, np.fromiter(map(len, found), np.int64, len(found)))
 
     def _part(self, text: str) -> np.ndarray:
         if len(self._codes) > _REMEMBERED:
@@ -86,7 +87,8 @@ class TextEncoder:
         plain = [t if len(t) < _PART and not any(token in t for token in self._added) else None for t in texts]
         if len(self._codes) > _REMEMBERED:
             self._forget()
-        coded = [None if t is None else [self._codes[w] for w in _WORDS.findall(t)] for t in plain]
+        number = self._codes.__getitem__
+        coded = [None if t is None else np.array(list(map(number, _WORDS.findall(t))), np.int64) for t in plain]
         self._learn()
         lengths, starts = self._lengths, np.cumsum(self._lengths) - self._lengths
         ids = self._ids
@@ -94,8 +96,8 @@ class TextEncoder:
             if codes is None:
                 yield self.encode(text)
                 continue
-            sizes = lengths[codes] if codes else np.zeros(0, np.int64)
-            first = starts[codes] - (np.cumsum(sizes) - sizes) if codes else sizes
+            sizes = lengths[codes]
+            first = starts[codes] - (np.cumsum(sizes) - sizes)
             yield ids[np.repeat(first, sizes) + np.arange(sizes.sum())]
 
 
