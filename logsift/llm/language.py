@@ -29,7 +29,7 @@ BINS = 4096
 SAMPLE, CENTROIDS = 500, 4
 #: Texts with a smaller cosine to every centroid are rejected.
 LEAST_COSINE = 0.1
-#: Vectors held at a time.
+#: Texts taken at a time.
 _BLOCK = 256
 
 
@@ -123,6 +123,18 @@ def fit_languages(
     return LanguageModel([r["lang"] for r in rows], np.array([r["centroid"] for r in rows], np.float32).reshape(-1, BINS), idf)
 
 
+def nearest_languages(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """Language and cosine of each text; ``und`` and -1 where the text has no letter or the model no language."""
+    best, scores = ["und"] * len(texts), np.full(len(texts), -1.0)
+    counts = [ngram_counts(t.as_py()) for t in texts] if model.languages else []
+    if rows := [i for i, c in enumerate(counts) if c is not None]:
+        cosines = np.stack([text_vector(counts[i], model.idf) for i in rows]) @ model.centroids.T
+        scores[rows] = np.clip(cosines.max(axis=1), 0, 1)
+        for i, c in zip(rows, cosines.argmax(axis=1), strict=True):
+            best[i] = model.languages[c]
+    return best, scores
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text: str = "text", least_cosine: float = LEAST_COSINE
 ) -> DataFrame:
@@ -133,24 +145,30 @@ def identify_languages(
     ``least_cosine`` keep the nearest language but are rejected.  Ties go to the first
     language by name.  Whole texts are read, of any length.
     """
-    languages, centroids, idf = model
     names = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     kept = docs.select(*names)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, scores = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
-            texts = batch.column(batch.schema.get_field_index(text))
-            for at in range(0, batch.num_rows if languages else 0, _BLOCK):
-                counts = {at + i: ngram_counts(t.as_py()) for i, t in enumerate(texts[at : at + _BLOCK])}
-                rows = [i for i, c in counts.items() if c is not None]
-                if rows:
-                    cosines = np.stack([text_vector(counts[i], idf) for i in rows]) @ centroids.T
-                    scores[rows] = np.clip(cosines.max(axis=1), 0, 1)
-                    for i, c in zip(rows, cosines.argmax(axis=1), strict=True):
-                        best[i] = languages[c]
-            new = [pa.array(best, pa.string()), pa.array(scores), pa.array(scores < least_cosine)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*names, "lang_pred", "score", "rejected"])
+            for start in range(0, batch.num_rows, _BLOCK):
+                part = batch.slice(start, _BLOCK)
+                best, scores = nearest_languages(part.column(names.index(text)), model)
+                new = [pa.array(best, pa.string()), pa.array(np.maximum(scores, 0)), pa.array(scores < least_cosine)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*names, "lang_pred", "score", "rejected"])
 
     new_fields = T.StructType().add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return kept.mapInArrow(predict, T.StructType(kept.schema.fields + new_fields.fields))
+
+
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """The rows of ``docs`` that ``identify_languages`` would not reject, as they are."""
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BLOCK):
+                part = batch.slice(start, _BLOCK)
+                _, scores = nearest_languages(part.column(at), model)
+                yield part.filter(pa.array(scores >= least_cosine))
+
+    return docs.mapInArrow(keep, docs.schema)
