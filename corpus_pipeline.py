@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsift.llm import credentials, language, packing, quality, simhash
 from logsift.sources.storage import run_folder
@@ -21,10 +20,7 @@ CAPACITY, END_ID = 1024, 2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, and those far from every language that ``lang`` names."""
-    # The whole row stands beside the text, so that no new column can replace one of its own.
-    rows = docs.select("text", F.struct(*(F.col(c) for c in docs.columns)).alias("row"))
-    found = language.identify_languages(rows, language.fit_languages(docs))
-    return found.where("not rejected").select("row.*")
+    return language.drop_unknown_languages(docs, language.fit_languages(docs))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
