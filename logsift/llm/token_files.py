@@ -80,6 +80,8 @@ def _decode_block(count: int, states: np.ndarray, words: np.ndarray, slots: np.n
         codes = out[step] = slots[low]
         states = frequencies[codes] * (states >> _SHIFT) + low - starts[codes]
         short = np.flatnonzero(states < LEAST)
+        if at + len(short) > len(words):
+            raise ValueError("a block of token ids ends early and cannot match its checksum")
         states[short] = (states[short] << _WORD) | words[at : at + len(short)]
         at += len(short)
     return out.reshape(-1)[:count]
