@@ -174,10 +174,13 @@ def split_template(col: Column | str) -> Column:
 
 
 def epoch_seconds(col: Column | str) -> Column:
-    """Whole epoch seconds from a string of ASCII digits, else NULL."""
+    """Whole epoch seconds from a string of ASCII digits, else NULL.
+
+    NULL too for values beyond what a timestamp of microseconds can hold.
+    """
     col = _col(col)
-    digits = col.rlike(r"^[0-9]{1,12}\z")
-    return F.when(digits, col.try_cast("bigint"))
+    seconds = F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("bigint"))
+    return F.when(seconds <= 9_223_372_036_854, seconds)
 
 
 def epoch_to_ts(col: Column | str) -> Column:

@@ -1,393 +1,151 @@
-"""Sequential kernels behind template mining: the clustering fold and the merge.
-
-Both kernels work on one group of equal-length token lists at a time and
-hold only templates in memory, never input rows.  Spark hands them the rows
-of a group in a fixed order (see :mod:`logsift.operators.mining`); these
-classes are plain Python so they can be unit-tested without a session.
-
-The fold (one call per line, in order):
-
-1. Walk ``min(n_tokens, depth - 3)`` routing levels.  At each level follow
-   the line's key if that branch exists, else the ``<*>`` branch, else stop
-   with no match.
-2. Among the clusters reached, keep those whose similarity is at least their
-   threshold; take the highest similarity, then the most wildcards, then the
-   oldest.  Similarity 0 against a template without wildcards never wins.
-3. On a match, differing positions become ``<*>`` and the count grows.
-   Otherwise a new cluster is created under the line's own keys; a key is
-   replaced by ``<*>`` when its node is full, or one short of full without a
-   ``<*>`` branch yet.
-
-Templates are exported depth first, in branch creation order.
-
-The merge takes partial templates in order and joins each into the most
-similar merged template built so far (ties to the oldest) when the
-similarity reaches the partial's own threshold.
+"""Kernels behind template mining: grouping lines into templates, and merging templates.
+
+Both work on token lists of one length and look templates up in an inverted index: for
+every position and token, the templates that have that token there.  Adding up the index
+entries of a line's tokens gives what it shares with every template at once.  Memory holds
+templates only, never lines, and no token that is in no template.
+
+Mining takes a line to the most similar template, in shared tokens per constant position,
+if the similarity reaches the template's threshold and they share at least ``depth - 3``
+tokens.  Positions that differ become ``<*>``.  Otherwise the line starts a template.  A
+position with ``max_children`` different tokens already counts as variable: a new template
+has ``<*>`` there.
+
+Merging joins each partial template into the most similar merged one if the similarity
+reaches the partial's own threshold; ties go to the oldest.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 WILDCARD = "<*>"
-_WILD_ID = 0
-
-_HAS_DIGIT = re.compile(r"\d")
-_HAS_PUNCT = re.compile(r"[^\w\s]")
-
-
-_CLASS_CACHE: dict[str, tuple[bool, bool]] = {}
-_CLASS_CACHE_LIMIT = 200_000
-
 
-def _token_class(token: str) -> tuple[bool, bool]:
-    """(contains a digit, contains punctuation) of a token, memoised."""
-    c = _CLASS_CACHE.get(token)
-    if c is None:
-        if len(_CLASS_CACHE) >= _CLASS_CACHE_LIMIT:
-            _CLASS_CACHE.clear()
-        c = (_HAS_DIGIT.search(token) is not None, _HAS_PUNCT.search(token) is not None)
-        _CLASS_CACHE[token] = c
-    return c
 
+class TemplateIndex:
+    """Templates of ``n_tokens`` tokens by position and token."""
 
-def route_of(tokens: Sequence[str], levels: int) -> list[str]:
-    """Routing keys of a token list for the given number of levels.
-
-    At each level the first and last remaining tokens are compared: digits
-    decide first, punctuation second; the token used as key (or the first
-    one when the key is ``<*>``) is removed.
-    """
-    keys: list[str] = []
-    lo, hi = 0, len(tokens) - 1
-    for _ in range(levels):
-        first, last = tokens[lo], tokens[hi]
-        (fd, fp), (ld, lp) = _token_class(first), _token_class(last)
-        if fd and ld:
-            keys.append(WILDCARD)
-            lo += 1
-        elif fd:
-            keys.append(last)
-            hi -= 1
-        elif ld:
-            keys.append(first)
-            lo += 1
-        elif fp and lp:
-            keys.append(WILDCARD)
-            lo += 1
-        elif fp:
-            keys.append(last)
-            hi -= 1
-        else:
-            keys.append(first)
-            lo += 1
-    return keys
-
-
-def levels_for(n_tokens: int, depth: int) -> int:
-    return min(n_tokens, max(0, depth - 3))
-
-
-class _Node:
-    __slots__ = ("children", "leaf")
-
-    def __init__(self) -> None:
-        self.children: dict[str, _Node] = {}
-        self.leaf: _Leaf | None = None
-
-
-class _Vocab:
-    """Token interning for the vectorised path; ``<*>`` is id 0."""
-
-    __slots__ = ("ids",)
-
-    def __init__(self) -> None:
-        self.ids: dict[str, int] = {WILDCARD: _WILD_ID}
-
-    def encode(self, tokens: Sequence[str]) -> np.ndarray:
-        ids = self.ids
-        out = np.empty(len(tokens), dtype=np.int64)
-        for i, t in enumerate(tokens):
-            v = ids.get(t)
-            if v is None:
-                v = len(ids)
-                ids[t] = v
-            out[i] = v
-        return out
-
-
-# Above this many templates a candidate list is scored with numpy, below it in plain Python.
-_VECTOR_FROM = 24
-
-
-class _Candidates:
-    """Templates of one length that are compared together (a leaf, or a merge group).
-
-    Holds template token lists, and once the list is long an encoded matrix
-    so a line is scored against all templates in a few array operations.
-    """
+    def __init__(self, n_tokens: int) -> None:
+        self.tokens: list[list[str]] = []
+        self.constants = np.zeros(0, dtype=np.int64)  # per template: positions that are not <*>
+        self._having: list[dict[str, np.ndarray]] = [{} for _ in range(n_tokens)]
 
-    __slots__ = ("ids", "tpl", "const", "vocab", "mat")
+    def __len__(self) -> int:
+        return len(self.tokens)
 
-    def __init__(self, vocab: _Vocab) -> None:
-        self.ids: list[int] = []  # owner's index of each template
-        self.tpl: list[list[str]] = []
-        self.const: list[int] = []  # non-wildcard positions
-        self.vocab = vocab
-        self.mat: np.ndarray | None = None
+    def variety(self, position: int) -> int:
+        """Different tokens that templates have at a position."""
+        return len(self._having[position])
 
-    def __len__(self) -> int:
-        return len(self.tpl)
-
-    def append(self, owner_idx: int, tokens: list[str]) -> int:
-        pos = len(self.tpl)
-        self.ids.append(owner_idx)
-        self.tpl.append(tokens)
-        self.const.append(len(tokens) - tokens.count(WILDCARD))
-        if self.mat is not None:
-            if pos == self.mat.shape[0]:
-                grown = np.zeros((pos * 2, self.mat.shape[1]), dtype=np.int64)
-                grown[:pos] = self.mat
-                self.mat = grown
-            self.mat[pos] = self.vocab.encode(tokens)
-        elif pos + 1 >= _VECTOR_FROM:
-            n = len(tokens)
-            self.mat = np.zeros((max(2 * (pos + 1), 4), n), dtype=np.int64)
-            for i, t in enumerate(self.tpl):
-                self.mat[i] = self.vocab.encode(t)
-        return pos
-
-    def replace(self, pos: int, tokens: list[str]) -> None:
-        self.tpl[pos] = tokens
-        self.const[pos] = len(tokens) - tokens.count(WILDCARD)
-        if self.mat is not None:
-            self.mat[pos] = self.vocab.encode(tokens)
-
-    def similarities(self, tokens: list[str]) -> list[float] | np.ndarray:
-        """Similarity of a line against every template (the template is the reference side)."""
-        line_wild = tokens.count(WILDCARD)
-        all_wild = 1.0 if line_wild == len(tokens) else 0.0
-        if self.mat is None:
-            out = []
-            for tpl, const in zip(self.tpl, self.const):
-                if const == 0:
-                    out.append(all_wild)
-                    continue
-                same = sum(map(operator.eq, tokens, tpl))
-                if line_wild:
-                    same -= sum(1 for a, b in zip(tokens, tpl) if a == WILDCARD and b == WILDCARD)
-                out.append(same / const)
-            return out
-        k = len(self.tpl)
-        mat = self.mat[:k]
-        ids = self.vocab.encode(tokens)
-        same = ((mat == ids) & (mat != _WILD_ID)).sum(axis=1)
-        const = np.asarray(self.const, dtype=np.int64)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return np.where(const > 0, same / np.maximum(const, 1), all_wild)
-
-
-def _generalized(tokens: list[str], tpl: list[str]) -> list[str]:
-    return [a if a == b else WILDCARD for a, b in zip(tokens, tpl)]
-
-
-def _mismatches(tokens: list[str], tpl: list[str]) -> int:
-    return len(tokens) - sum(map(operator.eq, tokens, tpl))
-
-
-class _Leaf:
-    __slots__ = ("cands",)
-
-    def __init__(self, vocab: _Vocab) -> None:
-        self.cands = _Candidates(vocab)
+    def append(self, tokens: list[str]) -> int:
+        number = len(self.tokens)
+        self.tokens.append(tokens)
+        self.constants = np.append(self.constants, len(tokens) - tokens.count(WILDCARD))
+        for having, token in zip(self._having, tokens):
+            if token != WILDCARD:
+                having[token] = np.append(having.get(token, np.zeros(0, dtype=np.int64)), number)
+        return number
+
+    def generalize(self, number: int, tokens: Sequence[str]) -> None:
+        """Turn the positions where a template differs from ``tokens`` into wildcards."""
+        own = self.tokens[number]
+        for position, (token, other) in enumerate(zip(own, tokens)):
+            if token != other and token != WILDCARD:
+                having = self._having[position]
+                having[token] = having[token][having[token] != number]
+                if not len(having[token]):
+                    del having[token]
+                own[position] = WILDCARD
+                self.constants[number] -= 1
+
+    def compare(self, tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Shared tokens with every template, and their share of its constant positions.
+
+        A template of wildcards only is like a line of wildcards only, and unlike others.
+        """
+        hits = [having[token] for having, token in zip(self._having, tokens) if token in having]
+        shared = np.bincount(np.concatenate(hits), minlength=len(self)) if hits else np.zeros(len(self), dtype=np.int64)
+        wild = float(all(token == WILDCARD for token in tokens))
+        return shared, np.where(self.constants > 0, shared / np.maximum(self.constants, 1), wild)
 
 
 class TemplateMiner:
-    """The clustering fold for one group of lines with ``n_tokens`` tokens.
+    """Groups lines of ``n_tokens`` tokens into templates, one ``add`` per line.
 
-    ``add`` feeds one line (optionally standing for ``weight`` identical
-    copies); ``export`` lists the clusters depth first.
+    With ``auto_st`` a template's threshold rises from ``st`` towards 1 with its share of
+    wildcards, so that a vague template does not draw in ever more lines.
     """
 
     def __init__(self, n_tokens: int, depth: int = 5, max_children: int = 100, st: float = 0.5, auto_st: bool = False):
         self.n = n_tokens
-        self.levels = levels_for(n_tokens, depth)
+        self.least_shared = max(0, depth - 3)
         self.max_children = max_children
         self.default_st = st
         self.auto_st = auto_st
-        self.root = _Node()
-        self.vocab = _Vocab()
-        # Per cluster, by creation number.
-        self.tokens: list[list[str]] = []
+        self.index = TemplateIndex(n_tokens)
         self.count: list[int] = []
-        self.st: list[float] = []
-        self.st0: list[float] = []
-        self.base: list[float] = []
-        self.eta: list[int] = []
-        self.wild: list[int] = []
-        self.routes: list[list[str]] = []
-        self.where: list[tuple[_Leaf, int]] = []
-        self._route_cache: dict[tuple[str, str], tuple[bool, bool, bool, bool]] = {}
 
     @property
     def size(self) -> int:
-        return len(self.tokens)
+        return len(self.index)
 
-    # -- lookup -------------------------------------------------------
-    def _find_leaf(self, keys: Sequence[str]) -> _Leaf | None:
-        node = self.root
-        for key in keys:
-            child = node.children.get(key)
-            if child is None:
-                child = node.children.get(WILDCARD)
-                if child is None:
-                    return None
-            node = child
-        return node.leaf
-
-    def _best(self, leaf: _Leaf, tokens: list[str]) -> int | None:
-        cands = leaf.cands
-        sims = cands.similarities(tokens)
-        best = None
-        best_sim = 0.0
-        best_wild = 0
-        st, wild = self.st, self.wild
-        for pos, sim in enumerate(sims):
-            idx = cands.ids[pos]
-            if sim < st[idx]:
-                continue
-            w = wild[idx]
-            if sim > best_sim or (sim == best_sim and w > best_wild):
-                best, best_sim, best_wild = idx, sim, w
-        return best
-
-    # -- insert -------------------------------------------------------
-    def _insert_route(self, keys: Sequence[str]) -> tuple[list[str], _Node]:
-        node = self.root
-        used: list[str] = []
-        cap = self.max_children
-        for key in keys:
-            n_children = len(node.children)
-            if n_children >= cap:
-                key = WILDCARD
-            if WILDCARD not in node.children and n_children + 1 == cap:
-                key = WILDCARD
-            child = node.children.get(key)
-            if child is None:
-                child = _Node()
-                node.children[key] = child
-            used.append(key)
-            node = child
-        return used, node
-
-    def _place(self, tokens: list[str], route: list[str], node: _Node, count: int, st: float, st0: float,
-               base: float, eta: int) -> int:
-        idx = len(self.tokens)
-        self.tokens.append(tokens)
-        self.count.append(count)
-        self.st.append(st)
-        self.st0.append(st0)
-        self.base.append(base)
-        self.eta.append(eta)
-        self.wild.append(tokens.count(WILDCARD))
-        self.routes.append(route)
-        if node.leaf is None:
-            node.leaf = _Leaf(self.vocab)
-        pos = node.leaf.cands.append(idx, tokens)
-        self.where.append((node.leaf, pos))
-        return idx
-
-    def _new_cluster(self, tokens: list[str], route: list[str], node: _Node, weight: int) -> int:
-        if self.auto_st:
-            digits = sum(1 for t in tokens if t.isdigit())
-            st0 = 0.5 * (self.n - digits) / self.n if self.n else 0.5
-            base = max(2, digits + 1)
-        else:
-            st0, base = self.default_st, 2
-        return self._place(tokens, route, node, weight, st0, st0, base, 0)
-
-    def _absorb(self, idx: int, tokens: list[str], weight: int) -> None:
-        tpl = self.tokens[idx]
-        merged = _generalized(tokens, tpl)
-        eta = _mismatches(tokens, tpl)
-        if weight > 1:
-            eta += (weight - 1) * _mismatches(tokens, merged)
-        if merged != tpl:
-            self.tokens[idx] = merged
-            self.wild[idx] = merged.count(WILDCARD)
-            leaf, pos = self.where[idx]
-            leaf.cands.replace(pos, merged)
-        self.eta[idx] += eta
-        self.count[idx] += weight
-        if self.auto_st:
-            self.st[idx] = min(1.0, self.st0[idx] + 0.5 * math.log(self.eta[idx] + 1, self.base[idx]))
+    @property
+    def tokens(self) -> list[list[str]]:
+        return self.index.tokens
+
+    @property
+    def st(self) -> np.ndarray:
+        """The threshold of every template."""
+        wild = 1 - self.index.constants / self.n if self.auto_st else np.zeros(self.size)
+        return self.default_st + (1 - self.default_st) * wild
+
+    def _most_similar(self, tokens: Sequence[str]) -> int | None:
+        """The best template that takes the line; ties go to more shared tokens, then to the oldest."""
+        shared, similar = self.index.compare(tokens)
+        near = (similar > 0) & (similar >= self.st) & (shared >= np.minimum(self.least_shared, self.index.constants))
+        if not near.any():
+            return None
+        best = np.flatnonzero(near & (similar == similar[near].max()))
+        return int(best[np.argmax(shared[best])])
 
     def add(self, tokens: Sequence[str], weight: int = 1) -> int:
-        """Fold one line; returns the creation number of the cluster that took it."""
-        tokens = list(tokens)
+        """Take one line, standing for ``weight`` copies; returns its template's number."""
         if len(tokens) != self.n or self.n == 0:
             raise ValueError("token count does not match the group")
-        keys = route_of(tokens, self.levels)
-        leaf = self._find_leaf(keys)
-        idx = self._best(leaf, tokens) if leaf is not None else None
-        if idx is None:
-            route, node = self._insert_route(keys)
-            return self._new_cluster(tokens, route, node, weight)
-        self._absorb(idx, tokens, weight)
-        return idx
-
-    # -- output -------------------------------------------------------
-    def template(self, idx: int) -> str:
-        return " ".join(self.tokens[idx])
-
-    def export_order(self) -> list[int]:
-        """Cluster creation numbers depth first, children in creation order."""
-        out: list[int] = []
-        stack = [self.root]
-        while stack:
-            node = stack.pop()
-            if node.leaf is not None:
-                out.extend(node.leaf.cands.ids)
-            stack.extend(reversed(list(node.children.values())))
-        return out
+        number = self._most_similar(tokens)
+        if number is None:
+            varied = [
+                WILDCARD if having >= self.max_children else token
+                for token, having in zip(tokens, map(self.index.variety, range(self.n)))
+            ]
+            number = self._most_similar(varied) if varied != list(tokens) else None
+            if number is None:
+                self.count.append(weight)
+                return self.index.append(varied)
+        self.index.generalize(number, tokens)
+        self.count[number] += weight
+        return number
 
-    def export(self) -> list[tuple[int, int, str, int, float]]:
-        """``(ordinal, cluster_no, template, count, st)`` rows, depth first.
+    def template(self, number: int) -> str:
+        return " ".join(self.tokens[number])
 
-        ``cluster_no`` is the creation position, ``ordinal`` the export position.
-        """
-        return [
-            (ordinal, idx, " ".join(self.tokens[idx]), self.count[idx], float(self.st[idx]))
-            for ordinal, idx in enumerate(self.export_order())
-        ]
+    def export(self) -> list[tuple[int, int, str, int, float]]:
+        """``(ordinal, number, template, count, st)`` in order of creation."""
+        return [(i, i, self.template(i), self.count[i], float(s)) for i, s in enumerate(self.st)]
 
-    # -- state for streaming ------------------------------------------
     def to_state(self) -> dict:
-        return {
-            "clusters": [
-                [self.routes[i], self.tokens[i], self.count[i], self.st[i], self.st0[i], self.base[i], self.eta[i]]
-                for i in range(self.size)
-            ]
-        }
+        return {"templates": [[tokens, count] for tokens, count in zip(self.tokens, self.count)]}
 
     @classmethod
     def from_state(cls, state: dict, n_tokens: int, depth: int, max_children: int, st: float, auto_st: bool) -> "TemplateMiner":
-        m = cls(n_tokens, depth, max_children, st, auto_st)
-        for route, tokens, count, cst, st0, base, eta in state["clusters"]:
-            node = m.root
-            for key in route:
-                child = node.children.get(key)
-                if child is None:
-                    child = _Node()
-                    node.children[key] = child
-                node = child
-            m._place(list(tokens), list(route), node, count, cst, st0, base, eta)
-        return m
+        miner = cls(n_tokens, depth, max_children, st, auto_st)
+        for tokens, count in state["templates"]:
+            miner.index.append(list(tokens))
+            miner.count.append(count)
+        return miner
 
 
 class TemplateMerger:
@@ -396,7 +154,7 @@ class TemplateMerger:
     def __init__(self, n_tokens: int, default_st: float = 0.5):
         self.n = n_tokens
         self.default_st = default_st
-        self.cands = _Candidates(_Vocab())
+        self.index = TemplateIndex(n_tokens)
         self.count: list[int] = []
 
     @property
@@ -405,27 +163,22 @@ class TemplateMerger:
 
     def add(self, tokens: Sequence[str], count: int, st: float | None) -> int:
         """Merge one partial; returns the 0-based merged template it joined or created."""
-        tokens = list(tokens)
         if len(tokens) != self.n:
             raise ValueError("token count does not match the group")
         threshold = self.default_st if st is None or (isinstance(st, float) and math.isnan(st)) else st
         if self.count:
-            sims = self.cands.similarities(tokens)
-            best = int(np.argmax(sims))  # first maximum: ties go to the oldest
-            if sims[best] >= threshold:
-                tpl = self.cands.tpl[best]
-                merged = _generalized(tokens, tpl)
-                if merged != tpl:
-                    self.cands.replace(best, merged)
+            similar = self.index.compare(tokens)[1]
+            best = int(np.argmax(similar))  # the first of equals: the oldest
+            if similar[best] >= threshold:
+                self.index.generalize(best, tokens)
                 self.count[best] += count
                 return best
-        idx = self.cands.append(len(self.count), tokens)
         self.count.append(count)
-        return idx
+        return self.index.append(list(tokens))
 
     def export(self) -> list[tuple[int, str, int]]:
         """``(template_id, template, count)`` with ids from 1 in creation order."""
-        return [(i + 1, " ".join(t), c) for i, (t, c) in enumerate(zip(self.cands.tpl, self.count))]
+        return [(i + 1, " ".join(t), c) for i, (t, c) in enumerate(zip(self.index.tokens, self.count))]
 
 
 def mine_sequence(

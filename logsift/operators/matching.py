@@ -51,7 +51,8 @@ def candidate_table(catalog: DataFrame, max_templates: int = MAX_BROADCAST_TEMPL
             F.struct("template_id", "tokens", "st", "wildcards", (F.col("n_tokens") - F.col("wildcards")).alias("const"))
         ).alias("cands")
     )
-    return broadcast_if_small(cands, max_templates)
+    # The arrays hold all templates, so their number is what has to be small.
+    return F.broadcast(cands) if catalog.limit(max_templates + 1).count() <= max_templates else cands
 
 
 def _scored(line_tokens: Column, cands: Column, line_all_wild: Column) -> Column:

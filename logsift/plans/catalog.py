@@ -84,32 +84,35 @@ def template_trend(spark: SparkSession, base: str, width: int = 3600) -> DataFra
 def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback: int = 12, z: float = 3.0) -> DataFrame:
     """Buckets whose count departs from the mean of the ``lookback`` buckets before it.
 
-    Each (env, template) series spans every bucket between the earliest and
-    the latest bucket of all counted rows, with zeros where nothing fell;
-    the series is built from the aggregated counts, never from raw rows.
+    Series span the buckets from the earliest to the latest of all counted rows, with
+    zeros where nothing fell.  A bucket can only depart if it or one before it in the
+    look-back has rows, so each count is sent to just the buckets that look back on it.
     """
     df = labelled_rows(spark, base).filter(F.col("_s").isNotNull() & F.col("template_id").isNotNull())
     df = df.withColumn("_b", F.col("_s") - F.pmod(F.col("_s"), F.lit(width)))
-    # The counts feed the span, the series and the join: saved once so the
-    # labelling runs a single time.
+    # Saved once: the counts feed both the span and the sums.
     counts = cut_lineage(df.groupBy("env", "template_id", "_b").agg(F.count(F.lit(1)).alias("lines")))
     span = counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
-    series = counts.select("env", "template_id").distinct().withColumn(
-        "_b", F.explode(F.sequence(lo, hi, F.lit(width).cast("long")))
+    sent = counts.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(lookback))))
+    sent = sent.withColumn("_b", F.col("_b") + F.col("_k") * width)
+    before = F.when(F.col("_k") > 0, F.col("lines")).otherwise(0)
+    sums = sent.groupBy("env", "template_id", "_b").agg(
+        F.sum(F.when(F.col("_k") == 0, F.col("lines")).otherwise(0)).alias("lines"),
+        F.sum(before).alias("_sum"),
+        F.sum(before * before).alias("_squares"),
     )
-    full = series.join(counts, ["env", "template_id", "_b"], "left").withColumn(
-        "lines", F.coalesce("lines", F.lit(0)).cast("long")
-    )
-    w = Window.partitionBy("env", "template_id").orderBy("_b").rowsBetween(-lookback, -1)
-    stats = full.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("mean", F.avg("lines").over(w)).withColumn(
-        "stddev", F.stddev_samp("lines").over(w)
+    spread = lookback * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    stats = sums.filter((F.col("_b") <= hi) & (F.col("_b") >= lo + lookback * width)).select(
+        "env",
+        "template_id",
+        F.timestamp_seconds("_b").alias("bucket"),
+        "lines",
+        (F.col("_sum") / lookback).alias("mean"),
+        F.sqrt(spread / (lookback * (lookback - 1))).alias("stddev"),
     )
     dev = F.abs(F.col("lines") - F.col("mean"))
-    flag = ((F.col("stddev") > 0) & (dev > z * F.col("stddev"))) | ((F.col("stddev") == 0) & (F.col("lines") != F.col("mean")))
-    return stats.filter((F.col("_n") == lookback) & flag).select(
-        "env", "template_id", F.timestamp_seconds("_b").alias("bucket"), "lines", "mean", "stddev"
-    )
+    return stats.filter(((F.col("stddev") > 0) & (dev > z * F.col("stddev"))) | ((F.col("stddev") == 0) & (dev > 0)))
 
 
 def compare_environments(spark: SparkSession, base: str) -> DataFrame:

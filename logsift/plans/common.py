@@ -66,5 +66,5 @@ SQL_LOG_TYPE = (
     "CASE WHEN suffix(log_name, 'envoy_gateway') THEN 'envoy' "
     "WHEN suffix(log_name, 'service_application') THEN 'service' END"
 )
-SQL_EPOCH = "CASE WHEN regexp_matches(timestamp, '^[0-9]{1,12}$') THEN CAST(timestamp AS BIGINT) END"
+SQL_EPOCH = "CASE WHEN regexp_matches(timestamp, '^[0-9]+$') THEN TRY_CAST(timestamp AS BIGINT) END"
 SQL_TS = f"make_timestamp(({SQL_EPOCH}) * 1000000)"

@@ -21,6 +21,7 @@ from logsift.plans.common import (
     labelled_gateway_rows,
     usable_envoy_rows,
 )
+from logsift.sources.storage import cut_lineage
 from logsift.sources.sinks import write_counts
 
 FIELDS = ["method", "path", "protocol", "status", "trace_id", "service", "tcp_target"]
@@ -63,14 +64,16 @@ def gateway_pattern_top20(spark: SparkSession, base: str, k: int = 20) -> DataFr
 def gateway_patterns_by_env(spark: SparkSession, base: str) -> DataFrame:
     """Lines and share of every pattern in every environment, 0 where absent.
 
-    Patterns are pivoted into one column per environment (the environments
-    are few), so every (pattern, env) cell exists without pairing rows.
+    The environments, which are few, stand with their totals in one array; every pattern
+    takes its cells from there.
     """
-    counts = pattern_counts_by_env(spark, base)
-    wide = counts.groupBy("pattern").pivot("env").agg(F.sum("lines"))
-    envs = [c for c in wide.columns if c != "pattern"]
-    long = wide.unpivot(["pattern"], envs, "env", "lines").withColumn("lines", F.coalesce("lines", F.lit(0)).cast("long"))
-    return long.select("pattern", "env", "lines", share_of("lines", ["env"]).alias("share"))
+    counts = cut_lineage(pattern_counts_by_env(spark, base))
+    totals = counts.groupBy("env").agg(F.sum("lines").alias("total"))
+    envs = totals.agg(F.collect_list(F.struct("env", "total")).alias("envs")).select("envs").scalar()
+    own = counts.groupBy("pattern").agg(F.map_from_entries(F.collect_list(F.struct("env", "lines"))).alias("own"))
+    cells = own.select("pattern", "own", F.explode(envs).alias("e"))
+    lines = F.coalesce(F.try_element_at("own", F.col("e.env")), F.lit(0)).cast("long")
+    return cells.select("pattern", F.col("e.env").alias("env"), lines.alias("lines"), (lines / F.col("e.total")).alias("share"))
 
 
 def non_200_patterns(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +133,7 @@ def write_gateway_pattern_report(spark: SparkSession, base: str, out: str) -> di
     return {"patterns": totals["patterns"], "lines": totals["lines"] or 0}
 
 
-def approx_distinct_traces(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_traces(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct trace ids per environment and target service (HyperLogLog++)."""
     df = labelled_gateway_rows(spark, base).filter(F.col("trace_id").isNotNull())
     return df.groupBy("env", "service").agg(

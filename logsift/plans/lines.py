@@ -107,7 +107,7 @@ def token_length_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct masked lines per environment and log type (HyperLogLog++); exact rows."""
     lines = with_masked_lines(usable_records(records(spark, base)))
     has_tokens = F.col("n_tokens") > 0

@@ -55,7 +55,7 @@ def read_logs(
     paths: str | Sequence[str],
     multi_line: bool = False,
     recursive: bool = True,
-    env_pattern: str = r"(site\d+|cloudbed\d+)",
+    env_pattern: str = r"(site\d+)",
 ) -> DataFrame:
     """Read log CSV files (header ``log_id,timestamp,cmdb_id,log_name,value``).
 

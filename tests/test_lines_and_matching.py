@@ -7,7 +7,6 @@ import os
 import pandas as pd
 import pytest
 
-from logsift.operators.fold import route_of
 from logsift.plans import catalog as cat
 from logsift.plans import lines as ln
 from tests import models
@@ -71,7 +70,7 @@ def test_route_keys_equal_kernel(spark, folder, typed):
     for lt, line in zip(d.log_type, d.line):
         toks = line.split(" ")
         for depth in (4, 5):
-            rows.append((lt, line, depth, route_of(toks, min(len(toks), depth - 3))))
+            rows.append((lt, line, depth, models.route_of(toks, min(len(toks), depth - 3))))
     want = pd.DataFrame(rows, columns=["log_type", "line", "depth", "route"])
     assert_same_rows(ln.route_keys(spark, folder), want)
 
@@ -139,7 +138,7 @@ def labelled_records(typed, matches):
     key = matches.set_index(["log_type", "line"]).template_id
     t = typed.copy()
     t["template_id"] = [key.get((lt, line)) if n > 0 else None for lt, line, n in zip(t.log_type, t.line, t.n_tokens)]
-    digits = t.timestamp.fillna("").str.fullmatch(r"[0-9]{1,12}")
+    digits = t.timestamp.fillna("").str.fullmatch(r"[0-9]+")
     t["s"] = pd.to_numeric(t.timestamp.where(digits), errors="coerce")
     t["ts"] = pd.to_datetime(t.s, unit="s")
     return t
@@ -236,7 +235,7 @@ def test_error_window_templates(spark, folder, typed, matches):
     # Copies of a record parse the same, so one parse per position is enough.
     fields = fields.drop_duplicates(["source_file", "file_row"])
     g = g.merge(fields[["source_file", "file_row", "kind", "status"]], on=["source_file", "file_row"])
-    digits = g.timestamp.fillna("").str.fullmatch(r"[0-9]{1,12}")
+    digits = g.timestamp.fillna("").str.fullmatch(r"[0-9]+")
     g["s"] = pd.to_numeric(g.timestamp.where(digits), errors="coerce")
     g = g[(g.kind == "http") & g.status.notna() & g.s.notna()]
     g["w"] = g.s - g.s % width

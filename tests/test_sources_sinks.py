@@ -25,18 +25,18 @@ def write(path: str, text: str) -> None:
 def log_tree(root: str) -> None:
     # Invented log files covering the awkward cases of the CSV format; made up for the test.
     header = "log_id,timestamp,cmdb_id,log_name,value\n"
-    write(os.path.join(root, "cloudbed1", "a.csv"), header + (
+    write(os.path.join(root, "site1", "a.csv"), header + (
         '1,1700000000,c-0,log_x-envoy_gateway,"""GET / HTTP/1.1"" 200 - ""a, b"""\n'
         "2,1700000001,c-0,log_x-service_application,\n"
         '3,1700000002,c-0,log_x-service_application,"   "\n'
         "4,1700000003,c-0\n"
         f'5,1700000004,c-0,log_x-service_application,{ESC}[32minfo{ESC}[39m: ok,extra\n'
     ))
-    write(os.path.join(root, "cloudbed2", "deep", "b.CSV"), header + (
+    write(os.path.join(root, "site2", "deep", "b.CSV"), header + (
         '6,1700000005,c-1,log_y-service_application,"line one\nline two"\n'
         "7,1700000006,c-1,log_y-audit,hello\n"
     ))
-    write(os.path.join(root, "cloudbed2", "notes.txt"), "not a log\n")
+    write(os.path.join(root, "site2", "notes.txt"), "not a log\n")
 
 
 def test_read_logs_csv_cases(spark, scratch_dir):
@@ -50,7 +50,7 @@ def test_read_logs_csv_cases(spark, scratch_dir):
     assert rows["4"]["log_name"] is None and rows["4"]["value"] is None
     assert rows["5"]["value"] == f"{ESC}[32minfo{ESC}[39m: ok"
     assert rows["6"]["value"] == "line one\nline two"
-    assert rows["6"]["env"] == "cloudbed2" and rows["1"]["env"] == "cloudbed1"
+    assert rows["6"]["env"] == "site2" and rows["1"]["env"] == "site1"
     # Without multi-line mode a quoted newline splits the record, as line-splittable readers do.
     single = read_logs(spark, scratch_dir, multi_line=False)
     assert single.filter(F.col("log_id") == "6").first()["value"] != "line one\nline two"
