@@ -118,8 +118,9 @@ def test_result_ignores_input_order_and_splits(spark, folder, scratch_dir):
 
 def test_adaptive_thresholds_rise(spark, folder):
     parts = spark_rows(mining.adaptive_threshold_mining(spark, folder))
-    assert ((parts.st >= 0) & (parts.st <= 1)).all()
-    assert (parts.st == 1.0).any()
+    wild = parts.template.map(lambda t: t.split().count("<*>") / len(t.split()))
+    assert (parts.st - (0.5 + 0.5 * wild)).abs().max() < 1e-9
+    assert (parts.st > 0.5).any()
 
 
 def test_sweep_equals_separate_runs(spark, folder):
