@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 owner, number, starts, lengths, ids = [], [], [], [], []
-                for row, found in enumerate(encoder.encode_all(part.column(1).to_pylist())):
+                for row, found in enumerate(encoder.encode_all(part.column(1))):
                     found = np.append(found, np.uint32(end_id)).astype("<u4")
                     first = (len(found) - 1) % capacity + 1
                     edges = [0, *range(first, len(found) + 1, capacity)]

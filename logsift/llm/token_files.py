@@ -147,7 +147,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
                 first = 0
-                for row, ids in enumerate(encoder.encode_all(part.column(1).to_pylist())):
+                for row, ids in enumerate(encoder.encode_all(part.column(1))):
                     held.append(np.append(ids, np.uint32(end_id)))
                     size += len(held[-1])
                     if size >= SECTION:

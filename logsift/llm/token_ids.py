@@ -2,18 +2,21 @@
 
 Such a tokenizer never joins text across a space before a word, so each word (with that
 space) has the same ids wherever it stands.  The library therefore encodes each distinct
-word once, and the texts' ids are gathered from those with numpy.
+word once, and the texts' ids are gathered from those.  Arrow finds the distinct words of
+many texts at once.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -24,10 +27,14 @@ _PART, _REMEMBERED = 1 << 21, 800_000
 
 
 class _Codes(dict):
-    """Numbers words in the order in which they are first looked up."""
+    """Numbers words in the order in which they are first looked up; ``new`` lists them."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
         code = self[word] = len(self)
+        self.new.append(word)
         return code
 
 
@@ -40,20 +47,46 @@ class TextEncoder:
         self._tokenizer.no_padding()
         with open(path, encoding="utf-8") as f:
             self._added = [t["content"] for t in json.load(f)["added_tokens"]]
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._spaced = np.array([(name or "").startswith("Ġ") for name in names])
         self._forget()
 
     def _forget(self) -> None:
         self._codes = _Codes()
         self._ids = np.zeros(0, np.uint32)
-        self._lengths = np.zeros(0, np.int64)
+        self._lengths, self._starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Whether white space, or nothing, follows a word's first space or ends the word.
+        self._open_start, self._open_end = np.zeros(0, bool), np.zeros(0, bool)
 
     def _learn(self) -> None:
         """Encode the words that were numbered since the last call."""
-        words = list(self._codes)[len(self._lengths) :]
-        if words:
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
-            self._lengths = np.append(self._lengths, np.fromiter(map(len, found), np.int64, len(found)))
+        words, self._codes.new = self._codes.new, []
+        if not words:
+            return
+        open_start = np.array([w[:1] == " " and not w[1:2].strip() for w in words])
+        open_end = np.array([not w[-1:].strip() for w in words])
+        # Words after a space are encoded as one text, where each starts at a token with a space.
+        joined = np.array([w[:1] == " " for w in words]) & ~open_start & ~open_end
+        text = "".join(compress(words, joined))
+        found = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        starts = np.flatnonzero(self._spaced[found])
+        if len(starts) != joined.sum():
+            joined[:], found, starts = False, found[:0], starts[:0]
+        other = [e.ids for e in self._tokenizer.encode_batch_fast(list(compress(words, ~joined)), add_special_tokens=False)]
+        lengths, places = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        lengths[joined], places[joined] = np.diff(np.append(starts, len(found))), starts
+        lengths[~joined] = [len(i) for i in other]
+        places[~joined] = len(found) + np.cumsum(lengths[~joined]) - lengths[~joined]
+        self._starts = np.append(self._starts, len(self._ids) + places)
+        self._lengths = np.append(self._lengths, lengths)
+        self._ids = np.concatenate([self._ids, found.astype(np.uint32), np.fromiter(chain.from_iterable(other), np.uint32)])
+        self._open_start, self._open_end = np.append(self._open_start, open_start), np.append(self._open_end, open_end)
+
+    def _gather(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and where each word's end among them."""
+        sizes = self._lengths[codes]
+        stops = np.cumsum(sizes)
+        return self._ids[np.repeat(self._starts[codes] - (stops - sizes), sizes) + np.arange(sizes.sum())], stops
 
     def _part(self, text: str) -> np.ndarray:
         if len(self._codes) > _REMEMBERED:
@@ -61,44 +94,43 @@ class TextEncoder:
         words = _WORDS.findall(text)
         codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
         self._learn()
-        lengths, ends = self._lengths[codes], np.cumsum(self._lengths)
-        stops = np.cumsum(lengths)
-        first = (ends - self._lengths)[codes] - (stops - lengths)
-        return self._ids[np.repeat(first, lengths) + np.arange(lengths.sum())]
+        return self._gather(codes)[0]
 
     def encode(self, text: str) -> np.ndarray:
         if any(token in text for token in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.concatenate([self._part(part) for part in _parts(text)])
 
-    def encode_all(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text; short texts are taken many at a time.  None counts as empty."""
-        waiting: list[str] = []
-        size = 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= _PART:
-                yield from self._together(waiting)
-                waiting, size = [], 0
-        yield from self._together(waiting)
-
-    def _together(self, texts: list[str]) -> Iterator[np.ndarray]:
-        plain = [t if len(t) < _PART and not any(token in t for token in self._added) else None for t in texts]
-        if len(self._codes) > _REMEMBERED:
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; texts of up to some megabytes are taken together.  Null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        sizes, at = pc.binary_length(texts).to_numpy(), 0
+        while at < len(texts):
+            count = max(1, int(np.searchsorted(np.cumsum(sizes[at:]), _PART)))
+            yield from self._together(texts.slice(at, count)) if sizes[at] < _PART else [self.encode(texts[at].as_py())]
+            at += count
+
+    def _together(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Texts cut before every space; one that has other white space beside such a space is encoded alone."""
+        if len(self._codes) > _REMEMBERED or len(self._ids) > 8 * _REMEMBERED:
             self._forget()
+        cut = pc.split_pattern(texts, " ")
+        edges = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        first, last = edges[:-1], edges[1:] - 1
+        found = cut.flatten().dictionary_encode()
         number = self._codes.__getitem__
-        coded = [None if t is None else np.array(list(map(number, _WORDS.findall(t))), np.int64) for t in plain]
+        words = (" " + found.dictionary.to_numpy(zero_copy_only=False)).tolist()
+        codes = np.fromiter(map(number, words), np.int64, len(words))[found.indices.to_numpy()]
+        codes[first] = [number(w) for w in found.take(pa.array(first)).to_pylist()]
         self._learn()
-        lengths, starts = self._lengths, np.cumsum(self._lengths) - self._lengths
-        ids = self._ids
-        for text, codes in zip(texts, coded, strict=True):
-            if codes is None:
-                yield self.encode(text)
-                continue
-            sizes = lengths[codes]
-            first = starts[codes] - (np.cumsum(sizes) - sizes)
-            yield ids[np.repeat(first, sizes) + np.arange(sizes.sum())]
+        open_ends = self._open_end[codes]
+        open_ends[last] = False
+        alone = np.add.reduceat(self._open_start[codes] | open_ends, first) > 0
+        for token in self._added:
+            alone |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        ids, stops = self._gather(codes)
+        for row, part in enumerate(np.split(ids, stops[last[:-1]])):
+            yield self.encode(texts[row].as_py()) if alone[row] else part
 
 
 def _parts(text: str) -> Iterator[str]:

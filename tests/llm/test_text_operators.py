@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -128,7 +129,7 @@ def tokenizer_file(name):
 def test_token_ids_are_the_librarys():
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    for text, ids in zip(ODD, TextEncoder(path).encode_all(ODD), strict=True):
+    for text, ids in zip(ODD, TextEncoder(path).encode_all(pa.array(ODD, pa.string())), strict=True):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
@@ -164,5 +165,5 @@ def test_token_files_keep_order_and_rows(spark, docs, scratch_dir):
     at, encoder = 0, TextEncoder(path)
     for r, text in zip(rows, ["null key", *ODD, ODD[4]], strict=True):
         ids = np.frombuffer(r.ids, "<u4")
-        assert (r.start, ids.tolist()) == (at, [*next(encoder.encode_all([text])).tolist(), 0])
+        assert (r.start, ids.tolist()) == (at, [*next(encoder.encode_all(pa.array([text], pa.string()))).tolist(), 0])
         at += len(ids)
