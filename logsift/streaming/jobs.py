@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the record table.
 
 Every job reads records as a file stream, keeps its state in a checkpoint
-folder, and appends each micro-batch through ``foreachBatch`` to a table of
-``batch=N`` partitions.  A batch replayed after a failure finds its
-partition already committed and writes nothing, so restarts neither lose
-nor repeat rows and nothing is ever deleted; readers take the newest row
-per key (:func:`latest_rows`).
+folder, and adds each micro-batch through ``foreachBatch`` to a table
+(:func:`add_batch`).  A batch replayed after a failure runs and is written
+again; readers take one complete attempt of each batch
+(:func:`read_batches`), so restarts neither lose nor repeat rows and nothing
+is ever deleted.  :func:`latest_rows` gives the newest row per key.
 
 Aggregations run in update mode without a watermark, so late rows are
 counted in their own buckets, whatever their lateness; state then holds one
@@ -16,10 +16,12 @@ row per key (a template, pattern or bucket), never input rows.  Pass a
 from __future__ import annotations
 
 import json
+import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,7 +30,14 @@ from logsift.functions.gateway import HTTP, label_gateway
 from logsift.functions.text import ENVOY_SUFFIX, SERVICE_SUFFIX, epoch_seconds, floor_ts, is_usable
 from logsift.operators.fold import TemplateMiner
 from logsift.operators.matching import match_lines
-from logsift.operators.mining import DEFAULT_DEPTH, DEFAULT_MAX_CHILDREN, DEFAULT_ST, ship_package
+from logsift.operators.mining import (
+    DEFAULT_DEPTH,
+    DEFAULT_MAX_CHILDREN,
+    DEFAULT_SHARDS,
+    DEFAULT_ST,
+    merge_templates,
+    ship_package,
+)
 from logsift.operators.records import usable_records, with_masked_lines
 from logsift.plans.common import path_exists, run_folder
 from logsift.plans.records import TYPED_COLUMNS
@@ -60,39 +69,52 @@ def table_source(base: str) -> str:
     return f"{base.rstrip('/')}/log_records.parque[t]"
 
 
-def batch_writer(table: str, transform: Callable[[DataFrame, int], None] | None = None):
-    """``foreachBatch`` function appending each micro-batch to ``table/batch=N``.
+def add_batch(df: DataFrame, table: str, batch_id: int, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Add a micro-batch to ``table``; ``then`` gets the stored rows before they are published.
 
-    Partition files appear only when the write job commits, so a batch whose
-    partition exists was written by an earlier attempt and is skipped.
+    The rows go to a folder of this attempt alone.  One small row in ``table/done``
+    publishes the attempt, so a write that stopped half-way is never read.
     """
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        if path_exists(df.sparkSession, f"{table}/{BATCH}={batch_id}"):
-            return
-        if transform is not None:
-            transform(df, batch_id)
-        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(table)
-
-    return write
+    spark, attempt = df.sparkSession, f"a{uuid.uuid4().hex}"
+    rows = f"{table}/rows/{BATCH}={batch_id}/attempt={attempt}"
+    df.write.parquet(rows)
+    if then is not None:
+        then(spark.read.schema(df.schema).parquet(rows), batch_id)
+    mark = spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH), F.lit(attempt).alias("attempt"))
+    mark.coalesce(1).write.mode("append").parquet(f"{table}/done")
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The published rows of ``table`` and their ``batch``, each batch once; none if nothing was published."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()), T.StructField("attempt", T.StringType())])
+    if not path_exists(spark, f"{table}/done"):
+        return spark.createDataFrame([], schema).drop("attempt")
+    done = spark.read.schema(f"{BATCH} long, attempt string").parquet(f"{table}/done")
+    done = done.groupBy(BATCH).agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(schema).parquet(f"{table}/rows")
+    return rows.join(done, [BATCH, "attempt"], "left_semi").select(*[f.name for f in schema.fields if f.name != "attempt"])
 
 
 def latest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of an update table."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return table.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", BATCH)
+    values = [c for c in table.columns if c not in (*keys, BATCH)]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_newest"))
+    return newest.select(*[c if c in keys else F.col("_newest")[c].alias(c) for c in table.columns if c != BATCH])
 
 
-def run_until_done(sdf: DataFrame, checkpoint: str, table: str, mode: str = "update", transform=None) -> None:
-    """Process everything available (in as many micro-batches as the source allows), then stop."""
+def run_until_done(
+    sdf: DataFrame, checkpoint: str, table: str, mode: str = "update", then: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
+    """Process everything available (in as many micro-batches as the source allows), stop, and read ``table``."""
     q = (
         sdf.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table, transform))
+        .foreachBatch(lambda df, batch_id: add_batch(df, table, batch_id, then))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
+    return read_batches(sdf.sparkSession, table, sdf.schema)
 
 
 # ---------------------------------------------------------------- gateway patterns
@@ -106,8 +128,8 @@ def gateway_pattern_counts_stream(records: DataFrame) -> DataFrame:
 
 def gateway_pattern_counts_into(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
     """Run the pattern-count stream over ``source`` with state and table under ``root``; the current counts."""
-    run_until_done(gateway_pattern_counts_stream(record_stream(spark, source, max_files)), f"{root}/checkpoint", f"{root}/table")
-    return latest_rows(spark.read.parquet(f"{root}/table"), ["env", "pattern"])
+    sdf = gateway_pattern_counts_stream(record_stream(spark, source, max_files))
+    return latest_rows(run_until_done(sdf, f"{root}/checkpoint", f"{root}/table"), ["env", "pattern"])
 
 
 def streaming_gateway_pattern_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -130,8 +152,8 @@ def error_share_stream(records: DataFrame, width: int = 300) -> DataFrame:
 
 
 def error_share_into(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    run_until_done(error_share_stream(record_stream(spark, source, max_files)), f"{root}/checkpoint", f"{root}/table")
-    return latest_rows(spark.read.parquet(f"{root}/table"), ["env", "window"])
+    sdf = error_share_stream(record_stream(spark, source, max_files))
+    return latest_rows(run_until_done(sdf, f"{root}/checkpoint", f"{root}/table"), ["env", "window"])
 
 
 def streaming_error_share(spark: SparkSession, base: str) -> DataFrame:
@@ -155,8 +177,8 @@ def catalog_window_stream(records: DataFrame, catalog: DataFrame, width: int = 3
 def catalog_matching_into(
     spark: SparkSession, source: str, catalog: DataFrame, root: str, max_files: int | None = None
 ) -> DataFrame:
-    run_until_done(catalog_window_stream(record_stream(spark, source, max_files), catalog), f"{root}/checkpoint", f"{root}/table")
-    return latest_rows(spark.read.parquet(f"{root}/table"), ["env", "log_type", "template_id", "window"])
+    sdf = catalog_window_stream(record_stream(spark, source, max_files), catalog)
+    return latest_rows(run_until_done(sdf, f"{root}/checkpoint", f"{root}/table"), ["env", "log_type", "template_id", "window"])
 
 
 def streaming_catalog_matching(spark: SparkSession, base: str) -> DataFrame:
@@ -179,15 +201,13 @@ def unmatched_line_stream(records: DataFrame, catalog: DataFrame) -> DataFrame:
     return out.filter(F.col("_n") > 0).drop("_n")
 
 
-def alert_once(alerts: str):
-    """Append lines not alerted before to the ``alerts`` table (keyed by log_type and line)."""
+def alert_once(alerts: str) -> Callable[[DataFrame, int], None]:
+    """Add lines that no earlier batch alerted to the ``alerts`` table (keyed by log_type and line)."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
         new = df.select("log_type", "line", "first_ts")
-        if path_exists(spark, alerts):
-            new = new.join(spark.read.parquet(alerts).select("log_type", "line"), ["log_type", "line"], "left_anti")
-        new.withColumn("alert_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(alerts)
+        earlier = read_batches(df.sparkSession, alerts, new.schema).filter(F.col(BATCH) < batch_id)
+        add_batch(new.join(earlier, ["log_type", "line"], "left_anti"), alerts, batch_id)
 
     return write
 
@@ -197,8 +217,8 @@ def new_line_alerts_into(
 ) -> DataFrame:
     """Run the alert stream; alerts go to ``root/alerts`` once per line, counts to ``root/table``."""
     sdf = unmatched_line_stream(record_stream(spark, source, max_files), catalog)
-    run_until_done(sdf, f"{root}/checkpoint", f"{root}/table", transform=alert_once(f"{root}/alerts"))
-    return latest_rows(spark.read.parquet(f"{root}/table"), ["log_type", "line"])
+    counts = run_until_done(sdf, f"{root}/checkpoint", f"{root}/table", then=alert_once(f"{root}/alerts"))
+    return latest_rows(counts, ["log_type", "line"])
 
 
 def streaming_new_line_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -226,9 +246,8 @@ def rejected_record_stream(records: DataFrame) -> DataFrame:
 def log_ingest_into(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
     """Ingest into ``root/table`` (typed rows, once per file position) and ``root/quarantine``."""
     stream = record_stream(spark, source, max_files)
-    run_until_done(typed_record_stream(stream), f"{root}/checkpoint", f"{root}/table", mode="append")
     run_until_done(rejected_record_stream(stream), f"{root}/quarantine-checkpoint", f"{root}/quarantine", mode="append")
-    return spark.read.parquet(f"{root}/table").drop(BATCH)
+    return run_until_done(typed_record_stream(stream), f"{root}/checkpoint", f"{root}/table", mode="append").drop(BATCH)
 
 
 def streaming_log_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -243,7 +262,8 @@ MINED_SCHEMA = T.StructType(
     [
         T.StructField("log_type", T.StringType()),
         T.StructField("n_tokens", T.IntegerType()),
-        T.StructField("cluster_no", T.IntegerType()),
+        T.StructField("shard", T.IntegerType()),
+        T.StructField("ordinal", T.IntegerType()),
         T.StructField("template", T.StringType()),
         T.StructField("count", T.LongType()),
         T.StructField("st", T.DoubleType()),
@@ -253,21 +273,26 @@ STATE_SCHEMA = T.StructType([T.StructField("miner", T.StringType())])
 
 
 def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
-    """The per-(log_type, n_tokens) state function: fold the batch's rows in order, emit changed templates."""
+    """The state function of a (log_type, n_tokens, shard): fold the batch's lines, emit changed templates.
+
+    A batch's equal lines are counted first and then folded heaviest first, so memory
+    holds its distinct lines and the result does not depend on the order of arrival.
+    """
 
     def update(key, pdfs, state: GroupState):
-        log_type, n_tokens = key
-        n_tokens = int(n_tokens)
+        log_type, n_tokens, shard = key[0], int(key[1]), int(key[2])
         if n_tokens == 0:
             return
         if state.exists:
             miner = TemplateMiner.from_state(json.loads(state.get[0]), n_tokens, depth, max_children, st, auto_st)
         else:
             miner = TemplateMiner(n_tokens, depth, max_children, st, auto_st)
-        batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["source_file", "file_row"], kind="stable")
+        weights: Counter[str] = Counter()
+        for pdf in pdfs:
+            weights.update(pdf["line"])
         before = {i: (miner.count[i], miner.st[i], tuple(miner.tokens[i])) for i in range(miner.size)}
-        for line in batch["line"]:
-            miner.add(line.split(" "))
+        for line, weight in sorted(weights.items(), key=lambda w: (-w[1], w[0])):
+            miner.add(line.split(" "), weight)
         state.update((json.dumps(miner.to_state()),))
         changed = [
             i for i in range(miner.size)
@@ -277,7 +302,8 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
             {
                 "log_type": [log_type] * len(changed),
                 "n_tokens": [n_tokens] * len(changed),
-                "cluster_no": changed,
+                "shard": [shard] * len(changed),
+                "ordinal": changed,
                 "template": [miner.template(i) for i in changed],
                 "count": [miner.count[i] for i in changed],
                 "st": [float(miner.st[i]) for i in changed],
@@ -289,25 +315,28 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
 
 def template_mining_stream(
     records: DataFrame, depth: int = DEFAULT_DEPTH, max_children: int = DEFAULT_MAX_CHILDREN,
-    st: float = DEFAULT_ST, auto_st: bool = False,
+    st: float = DEFAULT_ST, auto_st: bool = False, shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
-    """Streaming one-pass mining per (log_type, n_tokens); emits templates changed by each batch.
+    """Partial templates of each shard of lines, kept in state; emits those that a batch changed.
 
-    Rows of a micro-batch are folded in file order; with batches arriving in
-    file order the result equals the one-pass batch miner.
+    Lines are dealt to shards as the batch miner deals them, so a stream read in one
+    batch has the same partial templates.
     """
     ship_package()
     lines = with_masked_lines(usable_records(records))
-    lines = lines.select("log_type", F.col("n_tokens").cast("int"), "source_file", "file_row", "line")
-    return lines.groupBy("log_type", "n_tokens").applyInPandasWithState(
+    shard = F.pmod(F.xxhash64("line"), F.lit(shards)).cast("int").alias("shard")
+    lines = lines.select("log_type", F.col("n_tokens").cast("int"), shard, "line")
+    return lines.groupBy("log_type", "n_tokens", "shard").applyInPandasWithState(
         mining_state_fn(depth, max_children, st, auto_st), MINED_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.NoTimeout,
     )
 
 
 def template_mining_into(spark: SparkSession, source: str, root: str, max_files: int | None = None, **settings) -> DataFrame:
-    run_until_done(template_mining_stream(record_stream(spark, source, max_files), **settings), f"{root}/checkpoint", f"{root}/table")
-    return latest_rows(spark.read.parquet(f"{root}/table"), ["log_type", "n_tokens", "cluster_no"])
+    """Run the mining stream over ``source`` and merge the shards' current templates."""
+    sdf = template_mining_stream(record_stream(spark, source, max_files), **settings)
+    partials = run_until_done(sdf, f"{root}/checkpoint", f"{root}/table")
+    return merge_templates(latest_rows(partials, ["log_type", "n_tokens", "shard", "ordinal"]))
 
 
 def streaming_template_mining(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from logsift.functions.text import floor_ts
 from logsift.plans import catalog as cat
 from logsift.plans import gateway, mining, records
+from logsift.sources.tables import LOG_RECORDS_SCHEMA
 from logsift.streaming import jobs
 from tests.oracle_support import assert_same_rows, spark_rows
 
@@ -93,7 +95,7 @@ def test_new_line_alerts_once_and_counts_equal_batch(spark, data_dir, tmp_path):
     unmatched = cat.labelled_rows(spark, base).filter((F.col("n_tokens") > 0) & F.col("template_id").isNull())
     want = unmatched.groupBy("log_type", "line").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("lines"))
     assert_same_rows(got, spark_rows(want))
-    alerts = spark.read.parquet(os.path.join(root, "alerts"))
+    alerts = jobs.read_batches(spark, os.path.join(root, "alerts"), got.select("log_type", "line", "first_ts").schema)
     assert alerts.count() == alerts.select("log_type", "line").distinct().count() == want.count()
 
 
@@ -106,17 +108,44 @@ def test_ingest_writes_each_position_once(spark, data_dir, tmp_path):
     got = jobs.log_ingest_into(spark, src, root, max_files=1)
     want = records.ingest_log_records(spark, base).dropDuplicates(["source_file", "file_row"])
     assert_same_rows(got, spark_rows(want))
-    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    quarantine = jobs.read_batches(spark, os.path.join(root, "quarantine"), LOG_RECORDS_SCHEMA)
     raw = spark.read.parquet(os.path.join(base, "log_records.parquet")).count()
     assert quarantine.count() + records.ingest_log_records(spark, base).count() == raw
 
 
-def test_streaming_mining_equals_one_pass_batch(spark, data_dir, tmp_path):
+def test_streaming_mining_equals_batch_and_keeps_every_line(spark, data_dir, tmp_path):
     base = data_dir("sf0.001")
     src, root = str(tmp_path / "src"), str(tmp_path / "run")
     write_parts(src, base, 4, 0, 2)
     jobs.template_mining_into(spark, src, root, max_files=1)
     write_parts(src, base, 4, 2, 4)
-    got = jobs.template_mining_into(spark, src, root, max_files=1)
-    want = mining.ordered_template_mining_job(spark, base).drop("ordinal")
-    assert_same_rows(got, spark_rows(want))
+    stepwise = spark_rows(jobs.template_mining_into(spark, src, root, max_files=1))
+    want = spark_rows(mining.template_mining_job(spark, base).drop("rank"))
+    assert stepwise.groupby(["log_type", "n_tokens"])["count"].sum().equals(want.groupby(["log_type", "n_tokens"])["count"].sum())
+    assert_same_rows(jobs.template_mining_into(spark, src, str(tmp_path / "at-once")), want)
+
+
+@pytest.mark.parametrize("published", [True, False])
+def test_interrupted_last_batch_is_neither_lost_nor_repeated(spark, data_dir, tmp_path, published):
+    base = data_dir("odd")
+    src, root = str(tmp_path / "src"), tmp_path / "run"
+    write_parts(src, base, 3)
+    want = spark_rows(jobs.gateway_pattern_counts_into(spark, src, str(root), max_files=1))
+    # The same run as a failure leaves it: the last batch is not committed, and its output is whole or in part.
+    stopped = tmp_path / "stopped"
+    shutil.copytree(root, stopped)
+    for name in ("2", ".2.crc"):
+        (stopped / "checkpoint" / "commits" / name).unlink()
+    if not published:
+        done = spark.read.parquet(str(root / "table" / "done")).filter("batch < 2")
+        done.write.mode("overwrite").parquet(str(stopped / "table" / "done"))
+        next((stopped / "table" / "rows" / "batch=2").rglob("part-*.parquet")).unlink()
+    assert_same_rows(jobs.gateway_pattern_counts_into(spark, src, str(stopped), max_files=1), want)
+
+
+def test_stream_without_matching_rows_gives_no_rows(spark, data_dir, tmp_path):
+    table = pq.read_table(os.path.join(data_dir("odd"), "log_records.parquet"))
+    (tmp_path / "src").mkdir()
+    pq.write_table(table.slice(0, 0), tmp_path / "src" / "part.parquet")
+    assert jobs.error_share_into(spark, str(tmp_path / "src"), str(tmp_path / "run")).count() == 0
+    assert jobs.gateway_pattern_counts_into(spark, str(tmp_path / "src"), str(tmp_path / "run2")).count() == 0
