@@ -359,7 +359,7 @@ def mine_templates(
     Usable typed records are masked by type, collapsed to distinct lines,
     mined per shard and merged.
     """
-    lines = distinct_lines(masked_usable_lines(records, preset), by=by)
+    lines = distinct_lines(masked_usable_lines(records, preset), by=by, order=())
     partials = partial_templates(lines, by, shards, depth, max_children, st, auto_st)
     return merge_templates(partials, by)
 
@@ -401,21 +401,26 @@ def mine_templates_with_members(
     return templates, members
 
 
-def mine_templates_ordered(
+def mine_templates_in_order(
     lines: DataFrame,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     by: Sequence[str] = ("log_type",),
     depth: int = DEFAULT_DEPTH,
     max_children: int = DEFAULT_MAX_CHILDREN,
     st: float = DEFAULT_ST,
     auto_st: bool = False,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
-    """The exact sequential result: every line folded in ``order``, no collapsing.
+    """Merged templates in which early lines lead: the fold follows ``order``, not weight.
 
-    One fold per ``(by..., n_tokens)``; the rows of a group are streamed in
-    order through a single task.
+    Equal lines are counted first, so no task receives a token count's raw
+    rows.  Each shard folds its distinct lines by first position, and the
+    shards' templates are merged in the order in which the shards created
+    them.  ``template_id`` follows that order.
     """
-    return fold_groups(lines, [*by, "n_tokens"], order, depth, max_children, st, auto_st)
+    distinct = distinct_lines(lines, by, order)
+    partials = partial_templates(distinct, by, shards, depth, max_children, st, auto_st, order="first")
+    return merge_templates(partials, by, [F.col("cluster_no"), F.col("shard")])
 
 
 def generalize(lines: DataFrame, by: Sequence[str], tokens: str = "tokens", weight: str | None = None) -> DataFrame:
@@ -447,6 +452,6 @@ __all__ = [
     "merge_groups",
     "merge_templates",
     "mine_templates",
-    "mine_templates_ordered",
+    "mine_templates_in_order",
     "partial_templates",
 ]

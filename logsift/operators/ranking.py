@@ -9,21 +9,24 @@ partition) give each partition's offset.
 ``rank_within`` does the same per group, so a group holding most of the
 rows is still numbered by many tasks.  ``top_k`` keeps the first ``k``
 rows per group with ``row_number``, which Spark evaluates with a partial
-top-k before its shuffle.  ``share_of`` divides by a group total taken
-with a window over rows that are already aggregated, so the source is
-read once.
+top-k before its shuffle.  ``with_share`` divides by group totals from a
+small table, so no task holds a whole group.
 
-``global_rank`` saves its sorted input with ``checkpoint()``, so the
-session needs ``spark.checkpoint.dir`` (shared storage on a cluster).
+``global_rank`` and ``with_share`` save their input with ``checkpoint()``, so
+the session needs ``spark.checkpoint.dir`` (shared storage on a cluster).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.sources.storage import cut_lineage
+
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be total)."""
@@ -46,18 +49,13 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
     return out.drop("_pid", "_mono", "_offset")
 
 
-def rank_within(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "rank", few_groups: bool = True
-) -> DataFrame:
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row within its ``by`` group in ``order``.
 
-    With ``few_groups`` (a bounded key such as the log type) the groups'
-    start positions form a small table that is broadcast.  Otherwise a window
-    partitioned by ``by`` spreads the many groups over tasks.
+    For groups that are few and may be large, such as log types: their start
+    positions form a small table that is broadcast.
     """
     by = list(by)
-    if not few_groups:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     ranked = global_rank(df, [*[F.col(c) for c in by], *order], "_g")
     starts = ranked.groupBy(*by).agg(F.min("_g").alias("_start"))
     out = ranked.join(F.broadcast(starts), by, "inner") if by else ranked.withColumn("_start", F.lit(1))
@@ -77,7 +75,13 @@ def rank_by_count(df: DataFrame, count: str = "count", text: str = "template") -
     return [F.col(count).desc(), F.col(text)]
 
 
-def share_of(value: str, by: Sequence[str]) -> Column:
-    """``value`` divided by its total over the ``by`` group (use on aggregated rows)."""
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return F.col(value) / F.sum(value).over(w)
+def with_share(df: DataFrame, value: str, by: Sequence[str], name: str = "share") -> DataFrame:
+    """Add ``name``: ``value`` divided by its total over the ``by`` group (use on aggregated rows).
+
+    Null keys form a group of their own.
+    """
+    rows = cut_lineage(df)
+    keys = {c: f"_of_{c}" for c in by}
+    totals = rows.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(F.sum(value).alias("_total"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()])
+    return rows.join(totals, same).withColumn(name, F.col(value) / F.col("_total")).drop("_total", *keys.values())

@@ -94,12 +94,13 @@ def distinct_lines(
     """Collapse rows into distinct ``(by..., line)`` with weight and first position.
 
     ``weight`` counts rows (repeated rows too); the first position is the
-    smallest ``order`` tuple.  Empty lines are dropped after the aggregate,
-    so the masking chain is evaluated once per row.
+    smallest ``order`` tuple, and is left out when ``order`` is empty (raw CSV
+    rows have no position).  Empty lines are dropped after the aggregate, so
+    the masking chain is evaluated once per row.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    first = [F.min(F.struct(*[F.col(c) for c in order])).alias("_first")] if order else []
     out = lines.groupBy(*by, "line").agg(
-        F.max("n_tokens").alias("n_tokens"), F.count(F.lit(1)).alias("weight"), first
+        F.max("n_tokens").alias("n_tokens"), F.count(F.lit(1)).alias("weight"), *first
     )
     if not keep_empty:
         out = out.filter(F.col("n_tokens") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logsift.functions.text import epoch_seconds, floor_ts
 from logsift.operators.matching import catalog_templates, match_lines, score_pairs
 from logsift.operators.mining import generalize
-from logsift.operators.ranking import rank_within, share_of
+from logsift.operators.ranking import rank_within, with_share
 from logsift.operators.records import usable_records, with_masked_lines
 from logsift.plans.common import cut_lineage, records
 from logsift.plans.lines import distinct_masked_lines
@@ -118,14 +118,14 @@ def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback:
 def compare_environments(spark: SparkSession, base: str) -> DataFrame:
     """Lines and share of each template (NULL: unmatched) per environment and log type."""
     counts = labelled_rows(spark, base).groupBy("env", "log_type", "template_id").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.select("env", "log_type", "template_id", "lines", share_of("lines", ["env", "log_type"]).alias("share"))
+    return with_share(counts.select("env", "log_type", "template_id", "lines"), "lines", ["env", "log_type"])
 
 
 def rare_templates(spark: SparkSession, base: str, max_share: float = 0.001) -> DataFrame:
     """Matched templates holding less than ``max_share`` of their log type's lines."""
     df = labelled_rows(spark, base)
     counts = df.groupBy("log_type", "template_id").agg(F.count_if(F.col("n_tokens") > 0).alias("lines"))
-    shares = counts.filter(F.col("lines") > 0).withColumn("share", share_of("lines", ["log_type"]))
+    shares = with_share(counts.filter(F.col("lines") > 0), "lines", ["log_type"])
     rare = shares.filter(F.col("template_id").isNotNull() & (F.col("share") < max_share))
     texts = catalog(spark, base).select("template_id", "template")
     return rare.join(texts, "template_id").select("log_type", "template_id", "template", "lines", "share")

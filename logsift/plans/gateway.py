@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.gateway import HTTP, TCP, gateway_kind, normalize_path
-from logsift.operators.ranking import global_rank, share_of, top_k
+from logsift.operators.ranking import global_rank, top_k, with_share
 from logsift.plans.common import (
     SQL_DIGIT,
     SQL_NON_SPACE,
@@ -56,7 +56,7 @@ def pattern_counts_by_env(spark: SparkSession, base: str) -> DataFrame:
 
 def gateway_pattern_top20(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent call patterns per environment with their share."""
-    counts = pattern_counts_by_env(spark, base).withColumn("share", share_of("lines", ["env"]))
+    counts = with_share(pattern_counts_by_env(spark, base), "lines", ["env"])
     ranked = top_k(counts, k, ["env"], [F.col("lines").desc(), F.col("pattern")])
     return ranked.select("env", F.col("rank").cast("int").alias("rank"), "pattern", "lines", "share")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.routing import route_key
 from logsift.functions.text import ENVOY, ENVOY_SUFFIX, SERVICE, SERVICE_SUFFIX, is_usable, join_tokens, mask, tokenize
-from logsift.operators.ranking import share_of
+from logsift.operators.ranking import with_share
 from logsift.operators.records import distinct_lines, usable_records, with_masked_lines
 from logsift.plans.common import records
 from logsift.sources.tables import load_table
@@ -102,9 +102,8 @@ def token_length_profile(spark: SparkSession, base: str) -> DataFrame:
     per_len = per_line.groupBy("log_type", "n_tokens").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_lines")
     )
-    return per_len.select(
-        "log_type", F.col("n_tokens").cast("int"), "rows", "distinct_lines", share_of("rows", ["log_type"]).alias("row_share")
-    )
+    per_len = per_len.select("log_type", F.col("n_tokens").cast("int"), "rows", "distinct_lines")
+    return with_share(per_len, "rows", ["log_type"], "row_share")
 
 
 def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:

@@ -1,10 +1,11 @@
 """Mining jobs over the record table and plain text lines.
 
 - ``template_mining_job``: the distributed miner (collapse, shard fold, merge).
-- ``ordered_template_mining_job``: the exact one-pass result in file order.
-- ``service_template_report``: detailed service masks, one-pass mining, top 20 and coverage.
+- ``ordered_template_mining_job``: mining in which early lines lead, not frequent ones.
+- ``service_template_report``: detailed service masks, top 20 templates and coverage.
 - ``parameter_sweep_job``: every grid setting mined in one job.
 - ``plain_text_mining_job``: plain storage-node lines, generic masks.
+- ``mine_csv_folder``: raw log CSV files in, one template file per log type out.
 """
 
 from __future__ import annotations
@@ -16,19 +17,19 @@ from logsift.functions.text import ENVOY, SERVICE, SERVICE_SUFFIX, epoch_seconds
 from logsift.operators import metrics
 from logsift.operators.mining import (
     DEFAULT_SHARDS,
-    fold_groups,
     merge_templates,
-    mine_templates_ordered,
+    mine_templates_in_order,
     mine_templates_with_members,
     partial_templates,
 )
 from logsift.operators.matching import broadcast_if_small
 from logsift.operators.ranking import rank_within, top_k
-from logsift.operators.records import FILE_ORDER, distinct_lines, usable_records, with_masked_lines
+from logsift.operators.records import FILE_ORDER, distinct_lines, typed_records, usable_records, with_masked_lines
 from logsift.plans.common import records
 from logsift.plans.lines import plain_line_tokens
 from logsift.sources.sinks import write_counts_by, write_sweep, write_templates
-from logsift.sources.tables import load_table
+from logsift.sources.storage import cut_lineage
+from logsift.sources.tables import load_table, read_logs
 
 
 def merged_order() -> list:
@@ -53,7 +54,7 @@ def template_mining_job(
     lines = distinct_lines(masked_lines(spark, base), by=["log_type"])
     parts = partial_templates(lines, ["log_type"], shards, depth, max_children, st, auto_st)
     merged = merge_templates(parts, ["log_type"])
-    ranked = rank_within(merged, ["log_type"], merged_order(), few_groups=False)
+    ranked = rank_within(merged, ["log_type"], merged_order())
     return ranked.select("log_type", F.col("rank").cast("int"), "n_tokens", "template_id", "template", "count")
 
 
@@ -104,25 +105,21 @@ def adaptive_threshold_mining(spark: SparkSession, base: str, shards: int = DEFA
 def ordered_template_mining_job(
     spark: SparkSession, base: str, depth: int = 5, max_children: int = 100, st: float = 0.5, auto_st: bool = False
 ) -> DataFrame:
-    """Every usable line of each type folded in file order, no collapsing."""
-    # Lines without tokens are skipped by the fold itself: a filter here would be
-    # pushed below the shuffle with its own copy of the masking expressions.
-    lines = masked_lines(spark, base)
-    out = mine_templates_ordered(lines, FILE_ORDER, ["log_type"], depth, max_children, st, auto_st)
-    return out.select("log_type", "n_tokens", "ordinal", "cluster_no", "template", "count", "st")
+    """Merged templates of each type, mined in file order: ``template_id`` follows first appearance in the shards."""
+    out = mine_templates_in_order(masked_lines(spark, base), FILE_ORDER, ["log_type"], depth, max_children, st, auto_st)
+    return out.select("log_type", "n_tokens", "template_id", "template", "count")
 
 
 def service_template_report(spark: SparkSession, base: str, k: int = 20, coverage_k: int = 5) -> DataFrame:
-    """Top ``k`` service templates of a one-pass mining at depth 4, st 0.4, with top-5 coverage.
+    """Top ``k`` service templates mined in file order at depth 4, st 0.4, with top-5 coverage.
 
     Service lines get the detailed masks.  ``coverage_pct`` is the percentage
     of mined lines in the ``coverage_k`` largest templates.
     """
     df = records(spark, base).filter(F.col("log_name").endswith(SERVICE_SUFFIX) & is_usable("value"))
     lines = with_masked_lines(df.withColumn("log_type", F.lit(SERVICE)), "service_detailed")
-    mined = mine_templates_ordered(lines, FILE_ORDER, ["log_type"], depth=4, max_children=100, st=0.4)
-    order = [F.col("count").desc(), F.col("template"), F.col("n_tokens"), F.col("ordinal")]
-    top = top_k(mined, k, ["log_type"], order)
+    mined = cut_lineage(mine_templates_in_order(lines, FILE_ORDER, ["log_type"], depth=4, max_children=100, st=0.4))
+    top = top_k(mined, k, ["log_type"], merged_order())
     covered = top.filter(F.col("rank") <= coverage_k).agg(F.sum("count")).scalar()
     total = mined.agg(F.sum("count")).scalar()
     return top.select(
@@ -204,8 +201,8 @@ def plain_text_mining_job(
 ) -> DataFrame:
     """Plain text lines mined in file order with generic masks; template, count and st records."""
     lines = plain_line_tokens(spark, base).withColumn("log_type", F.lit("text"))
-    out = fold_groups(lines, ["log_type", "n_tokens"], ["file_name", "line_no"], depth, max_children, st)
-    return out.select("n_tokens", "ordinal", "template", "count", "st")
+    out = mine_templates_in_order(lines, ["file_name", "line_no"], ["log_type"], depth, max_children, st)
+    return out.select("n_tokens", "template_id", "template", "count", F.lit(st).alias("st"))
 
 
 def export_plain_templates(spark: SparkSession, base: str, out: str) -> None:
@@ -213,6 +210,32 @@ def export_plain_templates(spark: SparkSession, base: str, out: str) -> None:
     write_templates(plain_text_mining_job(spark, base).select("template", "count", "st"), out, "json")
 
 
+def mine_csv_folder(
+    spark: SparkSession, paths: str | list[str], out: str, multi_line: bool = True, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Mine the log CSV files below ``paths``, write ``count<TAB>template`` files to ``out``, report totals.
+
+    ``out`` gets one file per log type, largest template first.  Returns one
+    row per log type, also for one without lines: ``total_lines`` (records
+    with a value), ``mined_lines`` (those with a token), ``templates`` and
+    ``compression_ratio`` (total lines / templates, 1 place).  Without
+    ``multi_line`` a value ends at its first line break, and large files are
+    read by many tasks instead of one each.
+    """
+    rows = typed_records(read_logs(spark, paths, multi_line)).filter(F.length("value") > 0)
+    lines = cut_lineage(distinct_lines(with_masked_lines(rows), order=(), keep_empty=True))
+    templates = cut_lineage(merge_templates(partial_templates(lines.filter("n_tokens > 0"), shards=shards)))
+    write_template_files(templates, out)
+    totals = lines.groupBy("log_type").agg(
+        F.sum("weight").alias("total_lines"), F.sum(F.when(F.col("n_tokens") > 0, F.col("weight"))).alias("mined_lines")
+    )
+    written = templates.groupBy("log_type").agg(F.count(F.lit(1)).alias("templates"))
+    types = spark.range(1).select(F.explode(F.array(F.lit(ENVOY), F.lit(SERVICE))).alias("log_type"))
+    found = types.join(totals, "log_type", "left").join(written, "log_type", "left").na.fill(0)
+    ratio = F.round(F.try_divide(F.col("total_lines").cast("double"), F.col("templates")), 1)
+    return found.withColumn("compression_ratio", F.coalesce(ratio, F.lit(0.0)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VALIDATE_MINING_GRID_SQL = """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
+from collections import Counter
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators.fold import TemplateMerger, TemplateMiner
-from logsift.operators.mining import merge_templates, partial_templates
+from logsift.operators.mining import merge_templates, mine_templates, mine_templates_in_order, partial_templates
 from logsift.operators.records import distinct_lines
 from logsift.plans import lines as ln
 from logsift.plans import mining
+from logsift.sources.tables import read_logs
 from tests import models
 from tests.oracle_support import assert_same_rows, spark_rows
 
@@ -29,33 +32,45 @@ def typed(folder):
     return models.typed_lines(folder)
 
 
-def one_pass(df: pd.DataFrame, depth=5, max_children=100, st=0.5, auto_st=False) -> pd.DataFrame:
-    rows = []
-    df = df[df.n_tokens > 0].sort_values(["source_file", "file_row"], kind="stable")
-    for (lt, n), grp in df.groupby(["log_type", "n_tokens"]):
-        m = TemplateMiner(int(n), depth, max_children, st, auto_st)
-        for line in grp.line:
-            m.add(line.split(" "))
-        rows += [(lt, int(n), o, c, t, k, s) for o, c, t, k, s in m.export()]
-    return pd.DataFrame(rows, columns=["log_type", "n_tokens", "ordinal", "cluster_no", "template", "count", "st"])
+def assert_templates_cover(templates: pd.DataFrame, lines: list[str]) -> None:
+    """Counts add up to the lines of each token count, and every line fits a template."""
+    by_length = Counter(len(line.split(" ")) for line in lines)
+    assert templates.groupby(templates.template.str.split(" ").map(len))["count"].sum().to_dict() == by_length
+    patterns = [t.split(" ") for t in templates.template]
+    for line in set(lines):
+        tokens = line.split(" ")
+        assert any(len(p) == len(tokens) and all(a in ("<*>", b) for a, b in zip(p, tokens)) for p in patterns), line
 
 
-def test_ordered_mining_equals_kernel(spark, folder, typed):
-    assert_same_rows(mining.ordered_template_mining_job(spark, folder), one_pass(typed))
+def test_ordered_mining_covers_every_line(spark, folder, typed):
+    got = spark_rows(mining.ordered_template_mining_job(spark, folder))
+    for log_type, rows in typed[typed.n_tokens > 0].groupby("log_type"):
+        assert_templates_cover(got[got.log_type == log_type], list(rows.line))
+
+
+def test_mining_in_order_lets_early_lines_lead(spark):
+    # Lines made up for the test: the frequent one comes last.
+    rows = [("envoy", "open file one", "f", 0)] + [("envoy", "close the door now", "f", i) for i in (3, 4)]
+    rows += [("envoy", "stop all work here", "f", 1)]
+    df = spark.createDataFrame(rows, "log_type string, line string, source_file string, file_row long")
+    df = df.withColumn("n_tokens", F.size(F.split("line", " ")))
+    got = spark_rows(mine_templates_in_order(df, ["source_file", "file_row"], shards=1))
+    assert sorted(zip(got.n_tokens, got.template_id, got.template, got["count"])) == [
+        (3, 1, "open file one", 1), (4, 1, "stop all work here", 1), (4, 2, "close the door now", 2)
+    ]
 
 
 def test_service_report(spark, folder):
     df = models.records(folder)
     df = df[df.log_name.fillna("").str.endswith("service_application") & df.value.map(models.usable)].copy()
-    df["tokens"] = [models.mask(v, "service_detailed").split() for v in df.value]
-    df["n_tokens"] = df.tokens.map(len)
-    df["line"] = df.tokens.map(" ".join)
-    df["log_type"] = "service"
-    mined = one_pass(df, depth=4, st=0.4).sort_values(["count", "template", "n_tokens", "ordinal"], ascending=[False, True, True, True])
-    top = mined.head(20).reset_index(drop=True)
-    coverage = 100.0 * top["count"].head(5).sum() / mined["count"].sum()
-    want = pd.DataFrame({"rank": range(1, len(top) + 1), "template": top.template, "count": top["count"], "coverage_pct": coverage})
-    assert_same_rows(mining.service_template_report(spark, folder), want)
+    lines = [" ".join(models.mask(v, "service_detailed").split()) for v in df.value]
+    total = sum(line != "" for line in lines)
+    whole = spark_rows(mining.service_template_report(spark, folder, k=1_000_000)).sort_values("rank")
+    assert_templates_cover(whole, [line for line in lines if line])
+    assert list(whole["rank"]) == list(range(1, len(whole) + 1)) and whole["count"].is_monotonic_decreasing
+    top = spark_rows(mining.service_template_report(spark, folder)).sort_values("rank")
+    assert list(top.template) == list(whole.template.head(20))
+    assert top.coverage_pct.tolist() == pytest.approx([100.0 * whole["count"].head(5).sum() / total] * len(top))
 
 
 def shard_fold_python(spark, folder, shards=16, **settings):
@@ -149,18 +164,35 @@ def test_grid_validation(spark, folder):
     assert mining.rejected_grid_rows(spark, folder).count() == int((~ok).sum())
 
 
-def test_plain_text_mining_equals_kernel(spark, folder):
-    t = pd.read_parquet(os.path.join(folder, "text_lines.parquet")).sort_values(["file_name", "line_no"])
-    t["tokens"] = [models.mask(v, "generic").split() for v in t.value]
-    t = t[t.tokens.map(len) > 0]
-    rows = []
-    for n, grp in t.groupby(t.tokens.map(len)):
-        m = TemplateMiner(int(n), 5, 5, 0.4)
-        for toks in grp.tokens:
-            m.add(toks)
-        rows += [(int(n), o, tpl, c, s) for o, _, tpl, c, s in m.export()]
-    want = pd.DataFrame(rows, columns=["n_tokens", "ordinal", "template", "count", "st"])
-    assert_same_rows(mining.plain_text_mining_job(spark, folder), want)
+def test_plain_text_mining_covers_every_line(spark, folder):
+    t = pd.read_parquet(os.path.join(folder, "text_lines.parquet"))
+    lines = [" ".join(models.mask(v, "generic").split()) for v in t.value.dropna()]
+    assert_templates_cover(spark_rows(mining.plain_text_mining_job(spark, folder)), [line for line in lines if line])
+
+
+def test_csv_folder_to_template_files(spark, scratch_dir):
+    # Log rows made up for the test: doubled quotes, a line break, a blank and a missing value, another stream.
+    text = (
+        "log_id,timestamp,cmdb_id,log_name,value\n"
+        '1,1,a,a-service_application,"say ""hi, you"" now"\n'
+        '2,2,a,a-service_application,"say ""hi, you"" later"\n'
+        '3,3,a,a-service_application,"first\nsecond"\n'
+        '4,4,a,a-service_application,"  "\n'
+        "5,5,a,a-service_application,\n"
+        "6,6,a,other,ignored\n"
+    )
+    os.makedirs(os.path.join(scratch_dir, "in", "deep", "er"))
+    with open(os.path.join(scratch_dir, "in", "deep", "er", "a.CSV"), "w") as f:
+        f.write(text)
+    out = os.path.join(scratch_dir, "out")
+    got = spark_rows(mining.mine_csv_folder(spark, os.path.join(scratch_dir, "in"), out)).sort_values("log_type")
+    assert got.values.tolist() == [["envoy", 0, 0, 0, 0.0], ["service", 4, 3, 2, 2.0]]
+    files = glob.glob(os.path.join(out, "log_type=service", "part-*"))
+    assert len(files) == 1
+    with open(files[0]) as f:
+        assert f.read().splitlines() == ['2\tsay "hi, you" <*>', "1\tfirst second"]
+    mined = spark_rows(mine_templates(read_logs(spark, os.path.join(scratch_dir, "in"), multi_line=True)))
+    assert sorted(mined["count"]) == [1, 2]
 
 
 def test_partial_and_merge_operators_on_built_rows(spark):
