@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,15 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BETWEEN = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
-#: Characters taken at a time, and distinct words remembered.
-_PART, _REMEMBERED = 1 << 21, 800_000
+#: Characters taken at a time, distinct words remembered, and words kept when those are too many.
+_PART, _REMEMBERED, _KEPT = 1 << 20, 400_000, 200_000
 
 
 class _Codes(dict):
     """Numbers words in the order in which they are first looked up; ``new`` lists them."""
 
-    def __init__(self) -> None:
+    def __init__(self, known: Iterable[tuple[str, int]] = ()) -> None:
+        super().__init__(known)
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -49,15 +50,27 @@ class TextEncoder:
             self._added = [t["content"] for t in json.load(f)["added_tokens"]]
         names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._spaced = np.array([(name or "").startswith("Ġ") for name in names])
-        self._forget()
+        self._clear()
 
-    def _forget(self) -> None:
+    def _clear(self) -> None:
         self._codes = _Codes()
         self._ids = np.zeros(0, np.uint32)
         self._lengths, self._starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         # Whether white space, or nothing, follows a word's first space or ends the word.
         self._open_start, self._open_end = np.zeros(0, bool), np.zeros(0, bool)
 
+    def _forget(self) -> None:
+        """If too much is remembered, keep only the words met first, among which are the common ones."""
+        if len(self._codes) <= _REMEMBERED and len(self._ids) <= 8 * _REMEMBERED:
+            return
+        used = int((self._starts[:_KEPT] + self._lengths[:_KEPT]).max())
+        if used > 4 * _REMEMBERED:
+            return self._clear()
+        self._codes = _Codes(islice(self._codes.items(), _KEPT))
+        self._ids = self._ids[:used].copy()
+        self._lengths, self._starts = self._lengths[:_KEPT].copy(), self._starts[:_KEPT].copy()
+        self._open_start, self._open_end = self._open_start[:_KEPT].copy(), self._open_end[:_KEPT].copy()
+
     def _learn(self) -> None:
         """Encode the words that were numbered since the last call."""
         words, self._codes.new = self._codes.new, []
@@ -89,8 +102,7 @@ class TextEncoder:
         return self._ids[np.repeat(self._starts[codes] - (stops - sizes), sizes) + np.arange(sizes.sum())], stops
 
     def _part(self, text: str) -> np.ndarray:
-        if len(self._codes) > _REMEMBERED:
-            self._forget()
+        self._forget()
         words = _WORDS.findall(text)
         codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
         self._learn()
@@ -112,8 +124,7 @@ class TextEncoder:
 
     def _together(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Texts cut before every space; one that has other white space beside such a space is encoded alone."""
-        if len(self._codes) > _REMEMBERED or len(self._ids) > 8 * _REMEMBERED:
-            self._forget()
+        self._forget()
         cut = pc.split_pattern(texts, " ")
         edges = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         first, last = edges[:-1], edges[1:] - 1

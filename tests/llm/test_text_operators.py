@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logsift.llm import credentials, language, quality, token_files, url_filter, word_bpe
+from logsift.llm import credentials, language, quality, token_files, token_ids, url_filter, word_bpe
 from logsift.llm.token_ids import TextEncoder
 
 ODD = [
@@ -133,6 +133,17 @@ def test_token_ids_are_the_librarys():
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_token_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), TextEncoder(path)
+    monkeypatch.setattr(token_ids, "_REMEMBERED", 40)
+    monkeypatch.setattr(token_ids, "_KEPT", 15)
+    texts = [" ".join(f"word{(i * j) % 97} the" for j in range(12)) for i in range(30)] + ["x" * 5000, *ODD]
+    for text in texts:
+        ids = next(encoder.encode_all(pa.array([text], pa.string())))
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_word_bpe_is_the_librarys(docs):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
