@@ -77,10 +77,12 @@ def linked_parts(docs: DataFrame, key: str, text: str, reach: int = REACH) -> Da
     some_weak = F.exists("parts", lambda p: _value_of(p["rank"], "weak"))
     parts = parts.withColumn("some", F.when(some_weak & (roles > 1), F.col("parts"))).select(key, F.explode("some").alias("part"))
     parts = parts.distinct().select(key, "part", _value_of(F.col("part.rank"), "role").alias("role"))
-    # The cells in which a partner can start; a cell holds few parts, as each takes some characters.
+    # The cells in which a partner can start or end; a cell holds few parts, as each takes some characters.
     cells = F.sequence(F.floor((F.col("part.start") - reach) / reach), F.floor((F.col("part.end") + reach) / reach))
     weak = parts.where(_value_of(F.col("part.rank"), "weak")).withColumn("cell", F.explode(cells)).alias("a")
-    other = parts.select(key, "part", "role", F.floor(F.col("part.start") / reach).alias("cell")).alias("b")
+    # A long partner before a weak part may only end near it, so both of its ends count.
+    ends = F.array_distinct(F.array(F.floor(F.col("part.start") / reach), F.floor(F.col("part.end") / reach)))
+    other = parts.select(key, "part", "role", F.explode(ends).alias("cell")).alias("b")
     near = (F.col("b.part.start") <= F.col("a.part.end") + reach) & (F.col("a.part.start") <= F.col("b.part.end") + reach)
     apart = (F.col("b.part.start") >= F.col("a.part.end")) | (F.col("a.part.start") >= F.col("b.part.end"))
     met = weak.join(other, [key, "cell"]).where((F.col("a.role") != F.col("b.role")) & near & apart)

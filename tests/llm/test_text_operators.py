@@ -96,6 +96,15 @@ def test_credentials_match_patterns_and_weak_parts_need_complements(spark):
     assert masked.where("text is null").count() == 1
 
 
+def test_weak_parts_meet_secrets_that_only_end_near_them(spark):
+    texts = {f"token={'x' * 600} login=bob": "login:607:616"}
+    for at in range(0, 400, 37):  # a short secret and a login 190 characters after it, wherever they stand
+        texts["." * at + "f" * 40 + " " * 190 + "login=bob"] = f"login:{at + 230}:{at + 239}"
+    found = credentials.find_credentials(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for r in found:
+        assert [f"{s.kind}:{s.start}:{s.end}" for s in r.spans][1:] == [texts[r.text]], r.text
+
+
 RULES = [url_filter.UrlRule(*r) for r in (("allow", "good.example", "/"), ("block", "example", "/bad/"), ("block", "a.good.example", "/x"))]
 
 
