@@ -39,10 +39,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document's tokens their place in training sequences."""
+    """Turn documents into training sequences: every piece with its token ids and its place.
+
+    The ``ids`` of a sequence's pieces, joined in the order of ``offset``, are the sequence.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.token_pieces(docs, tokenizer, END_ID, CAPACITY).drop("ids")
-    return packing.pack_pieces(pieces, CAPACITY)
+    return packing.pack_whole_pieces(packing.token_pieces(docs, tokenizer, END_ID, CAPACITY), CAPACITY)
 
 
 STAGES = [
@@ -55,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed pieces."""
+    """All stages over the folder's documents; returns the packed pieces with their token ids."""
     docs, root = load_table(spark, folder, "documents"), run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{root}/{number}"

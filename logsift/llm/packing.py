@@ -159,3 +159,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, together: int = PIECES, exchan
             break
         final, rest = final.unionByName(again.where("_gap = 0")), again.where("_gap > 0")
     return final.unionByName(rest).drop("_gap")
+
+
+def pack_whole_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack_pieces`` for pieces that carry their token ids or other wide columns.
+
+    The pieces are stored once under a number.  Only numbers and lengths are packed, and
+    every piece then gets its place.
+    """
+    pieces = pieces.drop("sequence_id", "offset").withColumn("_number", F.monotonically_increasing_id())
+    stored = _stored(pieces, f"{run_folder(pieces.sparkSession, 'packing')}/whole")
+    places = pack_pieces(stored.select("_number", "length"), capacity).drop("length")
+    return stored.join(places, "_number").drop("_number")

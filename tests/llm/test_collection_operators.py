@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from logsift.llm import language_model, neighbours, packing, simhash
 from logsift.llm.components import connected_components
 from logsift.llm.elias_fano import EliasFano
@@ -110,6 +112,24 @@ def test_pieces_of_long_documents(spark):
     assert np.frombuffer(rows[-1].ids, "<u4").tolist() == [2]
 
 
+def test_packed_sequences_hold_the_texts_tokens(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {i: f"text {i} " * n for i, n in enumerate([0, 3, 40, 700, 1500])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sequences, found = {}, {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect():
+        own = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(own)
+        own += np.frombuffer(r.ids, "<u4").tolist()
+        found.setdefault(r.doc_id, []).append((r.start, own[r.offset : r.offset + r.length]))
+    assert max(map(len, sequences.values())) <= corpus_pipeline.CAPACITY
+    for i, text in texts.items():
+        ids = [x for _, part in sorted(found[i]) for x in part]
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, corpus_pipeline.END_ID]
+
+
 def test_neighbours(spark):
     random = np.random.default_rng(8)
     vectors = random.normal(size=(600, 8)) * random.uniform(0.5, 2, (600, 1))
