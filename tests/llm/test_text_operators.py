@@ -67,6 +67,38 @@ def test_languages_of_held_out_texts(spark):
     assert {r.doc_id for r in language.drop_unknown_languages(tried, model).collect()} == {i for i, _, _ in rows[60:]}
 
 
+def made_up_language(seed, letters):
+    """2000 words in which each letter has its own likely followers, and how common each word is."""
+    random = np.random.default_rng(seed)
+    follows = random.dirichlet(np.full(len(letters), 0.3), len(letters)) * 0.8 + 0.2 / len(letters)
+    words = []
+    for size in random.integers(2, 10, 2000):
+        word = [random.integers(len(letters))]
+        while len(word) < size:
+            word.append(random.choice(len(letters), p=follows[word[-1]]))
+        words.append("".join(letters[i] for i in word))
+    common = 1 / np.arange(1, 2001)
+    return words, common / common.sum()
+
+
+def test_paragraphs_in_unlearned_languages_are_rejected(spark):
+    latin, random = "abcdefghiklmnoprstuvy", np.random.default_rng(0)
+    languages = {
+        "xx": made_up_language(1, latin), "yy": made_up_language(2, latin),
+        "same script": made_up_language(3, latin), "other script": made_up_language(4, "абвгдежзиклмнопрстуя"),
+    }
+
+    def paragraph(lang, size):
+        words, common = languages[lang]
+        return " ".join(random.choice(words, size, p=common))
+
+    known = [(paragraph(lang, int(random.integers(5, 400))), lang) for lang in ("xx", "yy") for _ in range(60)]
+    model = language.fit_languages(spark.createDataFrame(known, "text string, lang string"))
+    tried = [(paragraph(lang, size), lang) for lang in languages for size in (40, 300, 3000)]
+    for r in language.identify_languages(spark.createDataFrame(tried, "text string, lang string"), model).collect():
+        assert r.rejected == ("script" in r.lang), (r.lang, len(r.text), r.score)
+
+
 def test_languages_without_training_rows(spark, docs):
     empty = spark.createDataFrame([], "text string, lang string")
     assert {r.lang_pred for r in language.identify_languages(docs, language.fit_languages(empty)).collect()} == {"und"}
