@@ -4,7 +4,8 @@ A bounded sample shapes the tree, and every vector then gets its leaf.  A query
 the tree best bin first: a priority queue holds the branches seen so far, and the one
 with the nearest centre is opened next.  How many leaves a query visits is calibrated:
 some queries are answered exactly, against all vectors, and the visits are widened until
-the leaves visited hold the wanted share of the exact answers.
+the leaves visited hold the wanted share of the exact answers.  A query whose leaves hold
+too few vectors for a full answer goes on to further leaves.
 
 Vectors get one more coordinate that brings them all to one length.  The nearest vector
 by distance is then the one with the largest inner product.
@@ -121,7 +122,7 @@ _FOUND = "query_id long, vec_id long, score double"
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -153,7 +154,8 @@ def nearest_neighbours(
     ``score`` is the inner product in double precision; ties go to the smaller id, and a
     query does not find its own id.  Rows with a null id, or a vector that is null, zero
     or holds a null or a number that is not finite, take no part.  Vectors must have one
-    length.  Repeated ids count once.  Without vectors there are no results.
+    length.  Repeated ids count once.  A query has fewer than ``k`` results only if there are
+    no more vectors.  Without vectors there are no results.
     """
     vectors = usable_vectors(rows, key, vector)
     queries = usable_vectors(rows.where(is_query), key, vector).withColumnRenamed("vec_id", "query_id").dropDuplicates(["query_id"])
@@ -169,19 +171,33 @@ def nearest_neighbours(
             yield block.assign(leaf=tree.place(_lifted(_stack(block["vector"]), longest)) if len(block) else [])
 
     placed = vectors.mapInPandas(place, "vec_id long, vector array<double>, leaf long")
+    leaf_of = placed.select("vec_id", "leaf").cache()
 
     # Calibration: in which visit does a query reach the leaf of each exact neighbour?
     tried = queries.sample(min(1.0, CALIBRATION / asked), seed=9).union(queries.limit(1)).dropDuplicates(["query_id"]).cache()
     exact = exact_neighbours(tried, vectors, k)
-    truth = exact.join(placed.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").toPandas()
+    truth = exact.join(leaf_of, "vec_id").select("query_id", "leaf").toPandas()
     visits = {q: {leaf: i for i, leaf in enumerate(tree.visit(np.append(v, 0.0)))} for q, v in tried.toPandas().itertuples(index=False)}
     tried.unpersist()
     needed = sorted(visits[q][leaf] + 1 for q, leaf in truth.itertuples(index=False))
     width = needed[math.ceil(recall * len(needed)) - 1] if needed else 1
 
+    # An id repeated with other vectors may be in several leaves, and counts in one of them.
+    ids_in = {r["leaf"]: r["count"] for r in leaf_of.groupBy("vec_id").agg(F.min("leaf").alias("leaf")).groupBy("leaf").count().collect()}
+
+    def leaves_for(query: np.ndarray) -> list[int]:
+        """The calibrated number of leaves, and more until they hold ``k`` vectors besides the query's own."""
+        leaves, ids = [], 0
+        for leaf in tree.visit(np.append(query, 0.0)):
+            if len(leaves) >= width and ids > k:
+                break
+            leaves.append(leaf)
+            ids += ids_in.get(leaf, 0)
+        return leaves
+
     def walk(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks:
-            found = [[leaf for leaf, _ in zip(tree.visit(np.append(v, 0.0)), range(width), strict=False)] for v in block["vector"]]
+            found = [leaves_for(v) for v in block["vector"]]
             yield block.assign(leaf=pd.Series(found, index=block.index, dtype=object)).explode("leaf").astype({"leaf": "int64"})
 
     asked_leaves = queries.mapInPandas(walk, "query_id long, vector array<double>, leaf long")
@@ -193,7 +209,8 @@ def nearest_neighbours(
         return F.lit(1) if parts is None else F.coalesce(parts[F.col("leaf")], F.lit(1))
 
     # A leaf's vectors and queries are split, and every part of one meets every part of the other.
-    of_vectors, of_queries = shares(placed), shares(asked_leaves)
+    of_vectors, of_queries = shares(leaf_of), shares(asked_leaves)
+    leaf_of.unpersist()
     left = asked_leaves.withColumn("q", F.pmod(F.hash("query_id"), of_queries)).withColumn("v", F.explode(F.sequence(F.lit(0), of_vectors - 1)))
     right = placed.withColumn("v", F.pmod(F.hash("vec_id"), of_vectors)).withColumn("q", F.explode(F.sequence(F.lit(0), of_queries - 1)))
     groups = left.groupBy("leaf", "v", "q").cogroup(right.groupBy("leaf", "v", "q"))

@@ -130,6 +130,17 @@ def test_packed_sequences_hold_the_texts_tokens(spark):
         assert ids == [*library.encode(text, add_special_tokens=False).ids, corpus_pipeline.END_ID]
 
 
+def test_queries_in_small_leaves_find_enough_neighbours(spark):
+    random = np.random.default_rng(5)
+    places = random.normal(size=(48, 8))
+    places /= np.linalg.norm(places, axis=1, keepdims=True)
+    vectors = np.repeat(places, [70] * 40 + [3] * 8, axis=0)  # large groups of copies and a few small ones
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = [*range(0, 2800, 2), *range(2800, 2824, 3)]
+    found = neighbours.nearest_neighbours(df, F.col("vec_id").isin(asked), 10).collect()
+    assert Counter(r.query_id for r in found) == dict.fromkeys(asked, 10)
+
+
 def test_neighbours(spark):
     random = np.random.default_rng(8)
     vectors = random.normal(size=(600, 8)) * random.uniform(0.5, 2, (600, 1))
