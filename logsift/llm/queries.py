@@ -7,12 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import credentials, language, language_model, neighbours, packing, quality, simhash, token_files, url_filter, word_bpe
+from logsift.llm import (
+    credentials,
+    divergence,
+    language,
+    language_model,
+    merkle,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    url_filter,
+    word_bpe,
+)
 from logsift.sources.storage import run_folder
 from logsift.sources.tables import load_table
 
-#: Tokens in a packed sequence.
-CAPACITY = 1024
+#: Tokens in a packed sequence, and shards of the documents.
+CAPACITY, SHARDS = 1024, 24
 
 URL_RULES = (
     url_filter.UrlRule("allow", "org", "/"),
@@ -116,3 +130,41 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train_ngrams(docs.where("not held_out"))
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place there, and its shard once there is one more."""
+    tree = sharding.even_tree(SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    docs = load_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), sharding.with_new_shard(tree, SHARDS)).alias("grown_shard"),
+    )
+    placed = sharding.place_rows(docs, tree)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest, proof and root, and whether the proof notices changed texts.
+
+    A third of the documents is checked with its text in lower case; the proof holds only
+    where that changes nothing.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    docs = load_table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, url_filter.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "lang", merkle.row_digest([F.col(c) for c in (*columns, "text")]).alias("leaf"),
+        merkle.row_digest([*(F.col(c) for c in columns), changed]).alias("found"),
+    )
+    proved = merkle.prove_rows(leaves, "leaf", "doc_id", "lang").withColumn("folded_root", merkle.fold_proof(F.col("found"), F.col("path")))
+    siblings = F.array_join(F.transform("path", lambda step: step["siblings"]), "")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that mark each source."""
+    return divergence.source_divergence(load_table(spark, folder, "documents"))
