@@ -1,11 +1,14 @@
 """Nearest neighbours by largest inner product, with a hierarchical k-means tree.
 
-A bounded sample shapes the tree, and every vector then gets its leaf.  A query walks
-the tree best bin first: a priority queue holds the branches seen so far, and the one
-with the nearest centre is opened next.  How many leaves a query visits is calibrated:
-some queries are answered exactly, against all vectors, and the visits are widened until
-the leaves visited hold the wanted share of the exact answers.  A query whose leaves hold
-too few vectors for a full answer goes on to further leaves.
+The tree grows with the vectors, a level at a time: each node that holds too many is split
+around centres fitted to a bounded sample of its own vectors.  Leaves so stay of about one
+size, whatever the number of vectors.  Only centres come to Spark's driver.
+
+A query walks the tree best bin first: a priority queue holds the branches seen so far, and
+the one with the nearest centre is opened next.  How many leaves a query visits is
+calibrated: some queries are answered exactly, against all vectors, and the visits are
+widened until the leaves visited hold the wanted share of the exact answers.  A query whose
+leaves hold too few vectors for a full answer goes on to further leaves.
 
 Vectors get one more coordinate that brings them all to one length.  The nearest vector
 by distance is then the one with the largest inner product.
@@ -22,49 +25,38 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors that shape the tree and queries that calibrate it, on average.
-SAMPLE, CALIBRATION = 20_000, 200
-#: Branches of a node, and sampled vectors in a leaf at most.
-BRANCHES, LEAF = 8, 64
-#: Share of exact neighbours that calibration asks for.
-RECALL = 0.97
-#: Vectors and queries that meet in one group at most, on average.
-_GROUP = 8192
+#: Vectors that a leaf holds at most, branches of a node, and vectors that shape a node's branches.
+LEAF, BRANCHES, SAMPLE = 512, 16, 4096
+#: Queries that calibrate the search, on average, and the share of exact neighbours asked for.
+CALIBRATION, RECALL = 200, 0.97
+#: Queries that meet a leaf's vectors in one group, on average, and those that walk the tree together.
+_GROUP, _SLICE = 8192, 64
 
 
 class Tree:
-    """Nodes are numbered; ``children`` of a leaf is empty and ``leaf`` gives its number."""
+    """Nodes are numbered, the root is 0; a node without ``children`` is a leaf.
 
-    def __init__(self, vectors: np.ndarray, branches: int = BRANCHES, leaf: int = LEAF, seed: int = 3) -> None:
-        self.centres: list[np.ndarray] = [vectors.mean(axis=0) if len(vectors) else np.zeros(vectors.shape[1])]
-        self.children: list[list[int]] = [[]]
-        random, waiting = np.random.default_rng(seed), [(0, vectors)]
-        while waiting:
-            node, own = waiting.pop()
-            if len(own) <= leaf:
-                continue
-            centres = own[random.choice(len(own), branches, replace=False)]
-            for _ in range(8):
-                nearest = _nearest(own, centres)
-                centres = np.stack([own[nearest == i].mean(axis=0) for i in np.unique(nearest)])
-            nearest = _nearest(own, centres)
-            if len(np.unique(nearest)) < 2:  # copies of one vector
-                continue
-            for i in np.unique(nearest):
-                self.children[node].append(len(self.centres))
-                waiting.append((len(self.centres), own[nearest == i]))
-                self.centres.append(centres[i])
-                self.children.append([])
+    ``centres`` has for each node the centres of its children, one a row.
+    """
+
+    def __init__(self) -> None:
+        self.children: list[range] = [range(0)]
+        self.centres: list[np.ndarray] = [np.zeros((0, 0))]
+
+    def split(self, leaf: int, centres: np.ndarray) -> None:
+        self.children[leaf], self.centres[leaf] = range(len(self.children), len(self.children) + len(centres)), centres
+        self.children += [range(0)] * len(centres)
+        self.centres += [np.zeros((0, 0))] * len(centres)
 
     def place(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf node of each vector, by the nearest centre at each level."""
+        """The leaf of each vector, by the nearest centre at each level."""
         leaves, waiting = np.zeros(len(vectors), np.int64), [(0, np.arange(len(vectors)))]
         while waiting:
             node, rows = waiting.pop()
             if not self.children[node]:
                 leaves[rows] = node
                 continue
-            nearest = _nearest(vectors[rows], np.stack([self.centres[c] for c in self.children[node]]))
+            nearest = _nearest(vectors[rows], self.centres[node])
             waiting += [(c, rows[nearest == i]) for i, c in enumerate(self.children[node]) if (nearest == i).any()]
         return leaves
 
@@ -75,14 +67,25 @@ class Tree:
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 yield node
-            for child in self.children[node]:
-                heapq.heappush(queue, (float(((query - self.centres[child]) ** 2).sum()), child))
+                continue
+            far = ((self.centres[node] - query) ** 2).sum(axis=1)
+            for branch in zip(far.tolist(), self.children[node], strict=True):
+                heapq.heappush(queue, branch)
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
 
 
+def _centres(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres by k-means; one if the vectors are all alike."""
+    centres = vectors[np.random.default_rng(3).choice(len(vectors), min(count, len(vectors)), replace=False)]
+    for _ in range(8):
+        nearest = _nearest(vectors, centres)
+        centres = np.stack([vectors[nearest == i].mean(axis=0) for i in np.unique(nearest)])
+    return centres
+
+
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Vectors with the coordinate that makes them all as long as the longest."""
     rest = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(axis=1)))
@@ -128,7 +131,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """(vec_id, vector) of the rows whose vector has a direction: finite, complete and not zero."""
-    values = F.col(vector).cast("array<double>")
+    values = F.col(vector)
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.select(F.col(key).cast("long").alias("vec_id"), values.alias("vector")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
@@ -146,6 +149,56 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
     return _ranked(vectors.mapInPandas(search, _FOUND), k)
 
 
+def grow_tree(vectors: DataFrame, longest: float, most: int = LEAF) -> Tree:
+    """A tree whose leaves hold at most ``most`` of the vectors each, but for copies of one vector."""
+    tree, whole = Tree(), set()
+    while True:
+        sizes = _placed(vectors, tree, longest).groupBy("leaf").count().where(F.col("count") > most)
+        large = {r["leaf"]: r["count"] for r in sizes.collect() if r["leaf"] not in whole}
+        if not large:
+            return tree
+        centres: dict[int, list] = {leaf: [] for leaf in large}
+        for row in _fit_branches(vectors, tree, large, longest, most).collect():
+            centres[row["leaf"]].append(row["centre"])
+        for leaf, own in centres.items():
+            if len(own) > 1:
+                tree.split(leaf, np.array(own))
+            else:
+                whole.add(leaf)
+
+
+def _fit_branches(vectors: DataFrame, tree: Tree, large: dict[int, int], longest: float, most: int) -> DataFrame:
+    """(leaf, centre): the branches to come of the leaves in ``large``, which has their sizes."""
+
+    def pick(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """An even share of each large leaf's vectors, chosen by their ids."""
+        for block in filter(len, blocks):
+            lifted = _lifted(_stack(block["vector"]), longest)
+            leaves = tree.place(lifted)
+            chance = np.array([SAMPLE / large[leaf] if leaf in large else 0.0 for leaf in leaves.tolist()])
+            spread = block["vec_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            picked = np.flatnonzero(spread / 2.0**64 < chance)
+            yield pd.DataFrame({"leaf": leaves[picked], "vector": list(lifted[picked])})
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        centres = _centres(_stack(rows["vector"]), min(BRANCHES, math.ceil(2 * large[key[0]] / most)))
+        return pd.DataFrame({"leaf": key[0], "centre": list(centres)})
+
+    picked = vectors.mapInPandas(pick, "leaf long, vector array<double>")
+    return picked.groupBy("leaf").applyInPandas(fit, "leaf long, centre array<double>")
+
+
+def _placed(vectors: DataFrame, tree: Tree, longest: float) -> DataFrame:
+    """``vectors`` with the ``leaf`` of each."""
+
+    def place(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in blocks:
+            yield block.assign(leaf=tree.place(_lifted(_stack(block["vector"]), longest)) if len(block) else [])
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.mapInPandas(place, f"vec_id long, vector {kind}, leaf long")
+
+
 def nearest_neighbours(
     rows: DataFrame, is_query: Column, k: int = 20, recall: float = RECALL, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -159,24 +212,19 @@ def nearest_neighbours(
     """
     vectors = usable_vectors(rows, key, vector)
     queries = usable_vectors(rows.where(is_query), key, vector).withColumnRenamed("vec_id", "query_id").dropDuplicates(["query_id"])
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     (count, longest), asked = vectors.agg(F.count("*"), F.max(length)).first(), queries.count()
     if not count or not asked:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = _stack(vectors.sample(min(1.0, SAMPLE / count), seed=5).union(vectors.limit(1)).toPandas()["vector"])
-    tree = Tree(_lifted(sample, longest))
-
-    def place(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks:
-            yield block.assign(leaf=tree.place(_lifted(_stack(block["vector"]), longest)) if len(block) else [])
-
-    placed = vectors.mapInPandas(place, "vec_id long, vector array<double>, leaf long")
+    tree = grow_tree(vectors, longest)
+    # Of equal vectors those with the smallest ids win all ties, so more copies than these are never found.
+    copies = Window.partitionBy("leaf", "vector").orderBy("vec_id")
+    placed = _placed(vectors, tree, longest).withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).distinct().drop("copy")
     leaf_of = placed.select("vec_id", "leaf").cache()
 
     # Calibration: in which visit does a query reach the leaf of each exact neighbour?
     tried = queries.sample(min(1.0, CALIBRATION / asked), seed=9).union(queries.limit(1)).dropDuplicates(["query_id"]).cache()
-    exact = exact_neighbours(tried, vectors, k)
-    truth = exact.join(leaf_of, "vec_id").select("query_id", "leaf").toPandas()
+    truth = exact_neighbours(tried, vectors, k).join(leaf_of, "vec_id").select("query_id", "leaf").toPandas()
     visits = {q: {leaf: i for i, leaf in enumerate(tree.visit(np.append(v, 0.0)))} for q, v in tried.toPandas().itertuples(index=False)}
     tried.unpersist()
     needed = sorted(visits[q][leaf] + 1 for q, leaf in truth.itertuples(index=False))
@@ -184,6 +232,7 @@ def nearest_neighbours(
 
     # An id repeated with other vectors may be in several leaves, and counts in one of them.
     ids_in = {r["leaf"]: r["count"] for r in leaf_of.groupBy("vec_id").agg(F.min("leaf").alias("leaf")).groupBy("leaf").count().collect()}
+    leaf_of.unpersist()
 
     def leaves_for(query: np.ndarray) -> list[int]:
         """The calibrated number of leaves, and more until they hold ``k`` vectors besides the query's own."""
@@ -197,21 +246,21 @@ def nearest_neighbours(
 
     def walk(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks:
-            found = [leaves_for(v) for v in block["vector"]]
-            yield block.assign(leaf=pd.Series(found, index=block.index, dtype=object)).explode("leaf").astype({"leaf": "int64"})
-
-    asked_leaves = queries.mapInPandas(walk, "query_id long, vector array<double>, leaf long")
-
-    def shares(placed: DataFrame) -> Column:
-        """Into how many parts each leaf's rows go; there are no more leaves than sampled vectors."""
-        large = placed.groupBy("leaf").count().where(F.col("count") > _GROUP).collect()
-        parts = F.create_map(*(F.lit(x) for r in large for x in (r["leaf"], math.ceil(r["count"] / _GROUP)))) if large else None
-        return F.lit(1) if parts is None else F.coalesce(parts[F.col("leaf")], F.lit(1))
-
-    # A leaf's vectors and queries are split, and every part of one meets every part of the other.
-    of_vectors, of_queries = shares(leaf_of), shares(asked_leaves)
-    leaf_of.unpersist()
-    left = asked_leaves.withColumn("q", F.pmod(F.hash("query_id"), of_queries)).withColumn("v", F.explode(F.sequence(F.lit(0), of_vectors - 1)))
-    right = placed.withColumn("v", F.pmod(F.hash("vec_id"), of_vectors)).withColumn("q", F.explode(F.sequence(F.lit(0), of_queries - 1)))
-    groups = left.groupBy("leaf", "v", "q").cogroup(right.groupBy("leaf", "v", "q"))
+            for at in range(0, len(block), _SLICE):
+                some = block.iloc[at : at + _SLICE]
+                found = pd.Series([leaves_for(v) for v in some["vector"]], index=some.index, dtype=object)
+                yield some.assign(leaf=found).explode("leaf").astype({"leaf": "int64"})
+
+    kind = queries.schema["vector"].dataType.simpleString()
+    asked_leaves = queries.mapInPandas(walk, f"query_id long, vector {kind}, leaf long")
+    # Where very many queries visit a leaf, they are split, and each part meets the leaf's vectors.
+    crowded = asked_leaves.groupBy("leaf").count().where(F.col("count") > _GROUP)
+    parts = crowded.select("leaf", F.ceil(F.col("count") / _GROUP).alias("parts"))
+
+    def with_parts(df: DataFrame) -> DataFrame:
+        return df.join(parts, "leaf", "left").na.fill(1, ["parts"])
+
+    left = with_parts(asked_leaves).withColumn("part", F.pmod(F.xxhash64("query_id"), "parts")).drop("parts")
+    right = with_parts(placed).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    groups = left.groupBy("leaf", "part").cogroup(right.groupBy("leaf", "part"))
     return _ranked(groups.applyInPandas(lambda a, b: _best(a, b, k), _FOUND), k)
