@@ -12,8 +12,10 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Distinct words, and verdicts on pairs, that a process remembers.
-_WORDS, _PAIRS = 400_000, 2_000_000
+#: Distinct words, and verdicts on pairs, that a process remembers, and words kept when those are too many.
+_WORDS, _PAIRS, _KEPT = 400_000, 2_000_000, 200_000
+
+
+def _numbering(known: dict[bytes, int]) -> defaultdict[bytes, int]:
+    """Numbers words in the order in which they are first looked up."""
+    numbers = defaultdict(None, known)
+    numbers.default_factory = numbers.__len__
+    return numbers
 
 
 class WordBpe:
@@ -34,6 +43,8 @@ class WordBpe:
         self._normalize, self._split = library.normalizer, library.pre_tokenizer
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        if spec.get("decoder"):
+            raise ValueError("a tokenizer file with a decoder of its own is not supported")
         model = spec["model"]
         self._end = model["end_of_word_suffix"] or ""
         self._vocabulary: dict[str, int] = model["vocab"]
@@ -44,11 +55,18 @@ class WordBpe:
         names = {i: s for s, i in (self._vocabulary | self._added).items()}
         self._names = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
         self._fits: dict[int, bool] = {}
-        self._forget()
+        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._known = _numbering({})
+        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        """Keep only the words and pieces met first, among which are the common ones."""
+        if len(self._pieces) > _WORDS:
+            self._pieces = dict(islice(self._pieces.items(), _KEPT))
+        if len(self._known) > _WORDS:
+            self._known = _numbering(dict(islice(self._known.items(), _KEPT)))
+            self._lengths = self._lengths[:_KEPT].copy()
+            self._ids = self._ids[: self._lengths.sum()].copy()
 
     def merge(self, symbols: list[str]) -> list[int]:
         """Exact encoding: join the pair of the lowest rank, the leftmost first, until none is left."""
@@ -132,24 +150,25 @@ class WordBpe:
                         own.append(len(pieces))
                         pieces.append(piece)
             plan.append(own)
-        encoded = self.encode_words(pieces)
-        ids = [[i for k in own for i in ([-1 - k] if k < 0 else encoded[k])] for own in plan]
+        new = [piece for piece in dict.fromkeys(pieces) if piece not in self._pieces]
+        self._pieces.update(zip(new, map(tuple, self.encode_words(new)), strict=True))
+        ids = [[i for k in own for i in ([-1 - k] if k < 0 else self._pieces[pieces[k]])] for own in plan]
         self._lengths = np.append(self._lengths, [len(i) for i in ids]).astype(np.int64)
         self._ids = np.append(self._ids, np.fromiter((t for i in ids for t in i), np.uint32))
 
     def encode_all(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; None counts as empty."""
-        if len(self._known) > _WORDS:
-            self._forget()
-        known = self._known
-        coded = [[known.setdefault(c, len(known)) for c in (t or "").encode().split()] for t in texts]
-        new = list(known)[len(self._lengths) :]
+        self._forget()
+        number = self._known.__getitem__
+        words = [(t or "").encode().split() for t in texts]
+        coded = [np.fromiter(map(number, own), np.int64, len(own)) for own in words]
+        new = list(islice(self._known, len(self._lengths), None))
         if new:
             self._learn(new)
         starts, out = np.cumsum(self._lengths) - self._lengths, []
         for codes in coded:
-            sizes = self._lengths[codes] if codes else np.zeros(0, np.int64)
-            first = starts[codes] - (np.cumsum(sizes) - sizes) if codes else sizes
+            sizes = self._lengths[codes]
+            first = starts[codes] - (np.cumsum(sizes) - sizes)
             out.append(self._ids[np.repeat(first, sizes) + np.arange(sizes.sum())])
         return out
 
