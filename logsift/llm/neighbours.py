@@ -8,7 +8,8 @@ A query walks the tree best bin first: a priority queue holds the branches seen
 the one with the nearest centre is opened next.  How many leaves a query visits is
 calibrated: some queries are answered exactly, against all vectors, and the visits are
 widened until the leaves visited hold the wanted share of the exact answers.  A query whose
-leaves hold too few vectors for a full answer goes on to further leaves.
+leaves hold too few vectors for a full answer goes on to further leaves.  Queries travel to
+whole branches, with the list of leaves to open there, and not to every leaf by itself.
 
 Vectors get one more coordinate that brings them all to one length.  The nearest vector
 by distance is then the one with the largest inner product.
@@ -25,12 +26,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.llm.tables import stored
+
 #: Vectors that a leaf holds at most, branches of a node, and vectors that shape a node's branches.
 LEAF, BRANCHES, SAMPLE = 512, 16, 4096
 #: Queries that calibrate the search, on average, and the share of exact neighbours asked for.
 CALIBRATION, RECALL = 200, 0.97
-#: Queries that meet a leaf's vectors in one group, on average, and those that walk the tree together.
-_GROUP, _SLICE = 8192, 64
+#: Vectors, and queries, that meet in one group at most, on average.
+_GROUP = 8192
 
 
 class Tree:
@@ -60,6 +63,20 @@ class Tree:
             waiting += [(c, rows[nearest == i]) for i, c in enumerate(self.children[node]) if (nearest == i).any()]
         return leaves
 
+    def branches(self, sizes: dict[int, int], most: int) -> dict[int, int]:
+        """The branch of each leaf: the highest one below the root whose leaves hold at most ``most``."""
+        held = [sizes.get(node, 0) for node in range(len(self.children))]
+        for node in reversed(range(len(held))):  # children have higher numbers than their parent
+            held[node] += sum(held[c] for c in self.children[node])
+        found, waiting = {}, [(c, None) for c in self.children[0]] or [(0, None)]
+        while waiting:
+            node, branch = waiting.pop()
+            branch = node if branch is None and (held[node] <= most or not self.children[node]) else branch
+            if not self.children[node]:
+                found[node] = branch
+            waiting += [(c, branch) for c in self.children[node]]
+        return found
+
     def visit(self, query: np.ndarray) -> Iterator[int]:
         """Leaves in best-bin-first order."""
         queue = [(0.0, 0)]
@@ -97,21 +114,27 @@ def _stack(vectors: pd.Series) -> np.ndarray:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest rows of each query, ties to the smaller id; a repeated id counts once."""
+    """The k nearest rows of each query, ties to the smaller id; a repeated id counts once.
+
+    If the queries have ``leaves``, only rows of those leaves count.
+    """
     out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(queries) and len(rows):
         rows = rows.drop_duplicates("vec_id")
         ids, vectors = rows["vec_id"].to_numpy(), _stack(rows["vector"])
-        for at in range(0, len(queries), 256):
-            some = queries.iloc[at : at + 256]
+        names, leaf = np.unique(rows["leaf"], return_inverse=True) if "leaves" in queries else (None, None)
+        for at in range(0, len(queries), 128):
+            some = queries.iloc[at : at + 128]
             own = _stack(some["vector"])
             close = own @ vectors.T
             for i, query in enumerate(some["query_id"]):
+                if leaf is not None:
+                    close[i, ~np.isin(names, some["leaves"].iloc[i])[leaf]] = -np.inf
                 close[i, ids == query] = -np.inf
                 count = min(k, len(ids))
                 edge = np.partition(close[i], len(ids) - count)[len(ids) - count]
                 # Products of one row do not depend on its place in the block, as those of a matrix may.
-                near = np.flatnonzero((close[i] >= edge - 1e-9 * (1 + abs(edge))) & (ids != query))
+                near = np.flatnonzero((close[i] >= edge - 1e-9 * (1 + abs(edge)) if edge > -np.inf else close[i] > -np.inf))
                 exact = (vectors[near] * own[i]).sum(axis=1)
                 best = np.lexsort((ids[near], -exact))[:k]
                 out["query_id"] += [query] * len(best)
@@ -220,7 +243,8 @@ def nearest_neighbours(
     # Of equal vectors those with the smallest ids win all ties, so more copies than these are never found.
     copies = Window.partitionBy("leaf", "vector").orderBy("vec_id")
     placed = _placed(vectors, tree, longest).withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).distinct().drop("copy")
-    leaf_of = placed.select("vec_id", "leaf").cache()
+    placed = stored(placed, "placed")
+    leaf_of = placed.select("vec_id", "leaf")
 
     # Calibration: in which visit does a query reach the leaf of each exact neighbour?
     tried = queries.sample(min(1.0, CALIBRATION / asked), seed=9).union(queries.limit(1)).dropDuplicates(["query_id"]).cache()
@@ -232,35 +256,37 @@ def nearest_neighbours(
 
     # An id repeated with other vectors may be in several leaves, and counts in one of them.
     ids_in = {r["leaf"]: r["count"] for r in leaf_of.groupBy("vec_id").agg(F.min("leaf").alias("leaf")).groupBy("leaf").count().collect()}
-    leaf_of.unpersist()
+    branch_of = tree.branches(ids_in, _GROUP)
 
-    def leaves_for(query: np.ndarray) -> list[int]:
-        """The calibrated number of leaves, and more until they hold ``k`` vectors besides the query's own."""
-        leaves, ids = [], 0
+    def leaves_for(query: np.ndarray) -> dict[int, list[int]]:
+        """By branch: the calibrated number of leaves, and more until they hold ``k`` vectors besides the query's own."""
+        leaves, opened, ids = {}, 0, 0
         for leaf in tree.visit(np.append(query, 0.0)):
-            if len(leaves) >= width and ids > k:
+            if opened >= width and ids > k:
                 break
-            leaves.append(leaf)
-            ids += ids_in.get(leaf, 0)
+            leaves.setdefault(branch_of[leaf], []).append(leaf)
+            opened, ids = opened + 1, ids + ids_in.get(leaf, 0)
         return leaves
 
     def walk(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks:
-            for at in range(0, len(block), _SLICE):
-                some = block.iloc[at : at + _SLICE]
-                found = pd.Series([leaves_for(v) for v in some["vector"]], index=some.index, dtype=object)
-                yield some.assign(leaf=found).explode("leaf").astype({"leaf": "int64"})
+            for at in range(0, len(block), 256):
+                some = block.iloc[at : at + 256]
+                found = [leaves_for(v) for v in some["vector"]]
+                out = some.loc[some.index.repeat([len(f) for f in found])]
+                yield out.assign(branch=[b for f in found for b in f], leaves=[own for f in found for own in f.values()])
 
     kind = queries.schema["vector"].dataType.simpleString()
-    asked_leaves = queries.mapInPandas(walk, f"query_id long, vector {kind}, leaf long")
-    # Where very many queries visit a leaf, they are split, and each part meets the leaf's vectors.
-    crowded = asked_leaves.groupBy("leaf").count().where(F.col("count") > _GROUP)
-    parts = crowded.select("leaf", F.ceil(F.col("count") / _GROUP).alias("parts"))
+    asked_branches = stored(queries.mapInPandas(walk, f"query_id long, vector {kind}, branch long, leaves array<long>"), "queries")
+    # Where very many queries visit a branch, they are split, and each part meets the branch's vectors.
+    crowded = asked_branches.groupBy("branch").count().where(F.col("count") > _GROUP)
+    parts = crowded.select("branch", F.ceil(F.col("count") / _GROUP).alias("parts"))
 
     def with_parts(df: DataFrame) -> DataFrame:
-        return df.join(parts, "leaf", "left").na.fill(1, ["parts"])
+        return df.join(parts, "branch", "left").na.fill(1, ["parts"])
 
-    left = with_parts(asked_leaves).withColumn("part", F.pmod(F.xxhash64("query_id"), "parts")).drop("parts")
-    right = with_parts(placed).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
-    groups = left.groupBy("leaf", "part").cogroup(right.groupBy("leaf", "part"))
+    left = with_parts(asked_branches).withColumn("part", F.pmod(F.xxhash64("query_id"), "parts")).drop("parts")
+    branches = rows.sparkSession.createDataFrame(list(branch_of.items()), "leaf long, branch long")
+    right = with_parts(placed.join(branches, "leaf")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    groups = left.groupBy("branch", "part").cogroup(right.groupBy("branch", "part"))
     return _ranked(groups.applyInPandas(lambda a, b: _best(a, b, k), _FOUND), k)

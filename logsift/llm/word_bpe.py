@@ -19,13 +19,16 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Distinct words, and verdicts on pairs, that a process remembers, and words kept when those are too many.
-_WORDS, _PAIRS, _KEPT = 400_000, 2_000_000, 200_000
+_WORDS, _PAIRS, _KEPT = 600_000, 2_000_000, 300_000
+#: Bytes of text taken at a time.
+_PART = 1 << 20
 
 
 def _numbering(known: dict[bytes, int]) -> defaultdict[bytes, int]:
@@ -54,6 +57,7 @@ class WordBpe:
         self._added_pattern = re.compile("(" + "|".join(sorted(map(re.escape, self._added), key=len, reverse=True)) + ")")
         names = {i: s for s, i in (self._vocabulary | self._added).items()}
         self._names = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
+        self._texts = pa.array(self._names.tolist(), pa.string())
         self._fits: dict[int, bool] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
         self._known = _numbering({})
@@ -156,25 +160,36 @@ class WordBpe:
         self._lengths = np.append(self._lengths, [len(i) for i in ids]).astype(np.int64)
         self._ids = np.append(self._ids, np.fromiter((t for i in ids for t in i), np.uint32))
 
-    def encode_all(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """The ids of each text; None counts as empty."""
+    def encode_all(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of each text as little-endian bytes, and the text that they decode to; null counts as empty.
+
+        Decoding joins tokens by spaces, as the library does for a file without a decoder.
+        """
         self._forget()
-        number = self._known.__getitem__
-        words = [(t or "").encode().split() for t in texts]
-        coded = [np.fromiter(map(number, own), np.int64, len(own)) for own in words]
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        found = split.flatten().cast(pa.binary()).dictionary_encode()
+        words = found.dictionary.to_pylist()
+        codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         new = list(islice(self._known, len(self._lengths), None))
         if new:
             self._learn(new)
-        starts, out = np.cumsum(self._lengths) - self._lengths, []
-        for codes in coded:
-            sizes = self._lengths[codes]
-            first = starts[codes] - (np.cumsum(sizes) - sizes)
-            out.append(self._ids[np.repeat(first, sizes) + np.arange(sizes.sum())])
-        return out
+        # First the ids of each different word, then those of all words from there.
+        some, stops = _gather(self._ids, np.cumsum(self._lengths) - self._lengths, self._lengths, codes)
+        sizes, places = self._lengths[codes], found.indices.to_numpy()
+        ids, ends = _gather(some, stops - sizes, sizes, places)
+
+        words_before = split.offsets.to_numpy() - split.offsets[0].as_py()
+        edges = np.append(0, ends)[words_before].astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(edges), self._texts.take(pa.array(ids)))
+        buffers = [None, pa.py_buffer(4 * edges), pa.py_buffer(ids.astype("<u4"))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers), pc.binary_join(tokens, " ")
+
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Tokens joined by spaces, which is what the library does for a file without a decoder."""
-        return " ".join(self._names[ids].tolist())
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of words in a row, and where each word's end among them."""
+    own = sizes[codes]
+    stops = np.cumsum(own)
+    return ids[np.repeat(starts[codes] - (stops - own), own) + np.arange(own.sum())], stops
 
 
 @lru_cache(maxsize=1)
@@ -196,11 +211,12 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text") -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = bpe.encode_all(part.column(len(names)).to_pylist())
-                new = [pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()), pa.array(map(bpe.decode, ids), pa.string())]
+            sizes, at = pc.fill_null(pc.binary_length(batch.column(len(names))), 0).to_numpy(), 0
+            while at < batch.num_rows:  # some megabytes at a time, and always one text
+                part = batch.slice(at, max(1, int(np.searchsorted(np.cumsum(sizes[at:], dtype=np.int64), _PART))))
+                new = bpe.encode_all(part.column(len(names)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=[*names, "ids", "decoded"])
+                at += part.num_rows
 
     new = T.StructType().add("ids", "binary").add("decoded", "string")
     return rows.mapInArrow(encode, T.StructType(rows.schema.fields[:-1] + new.fields))
