@@ -163,6 +163,23 @@ def tokenize(col: Column | str) -> Column:
     return F.regexp_extract_all(_col(col), F.lit(TOKEN_PATTERN), 0)
 
 
+def raw_tokens(value: Column | str, log_type: Column | str) -> Column:
+    """Unmasked tokens of a record, one for each of its masked ones.
+
+    Masks replace text inside a token only, but for the colour codes of service records,
+    which are removed here too.
+    """
+    value = _col(value)
+    plain = mask(value, MASK_PRESETS[SERVICE][:1])
+    return tokenize(F.when(_col(log_type) == SERVICE, plain).otherwise(value))
+
+
+def fill_template(template: Column | str, positions: Column | str, params: Column | str) -> Column:
+    """The tokens of a template with ``params`` put at ``positions`` (from 1)."""
+    values = F.map_from_arrays(_col(positions), _col(params))
+    return F.transform(_col(template), lambda token, i: F.coalesce(F.try_element_at(values, i + 1), token))
+
+
 def join_tokens(tokens: Column | str) -> Column:
     """Tokens joined by single spaces: the canonical line."""
     return F.array_join(_col(tokens), " ")

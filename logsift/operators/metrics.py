@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.routing import wildcards
@@ -35,13 +35,17 @@ def mining_summary(lines: DataFrame, templates: DataFrame, by: Sequence[str] = (
     return out.withColumn("compression_ratio", ratio)
 
 
-def wildcard_ratio(templates: DataFrame, by: Sequence[str] = ("log_type",), template: str = "template",
-                   count: str = "count", name: str = "wildcard_ratio") -> DataFrame:
-    """Σ(count × wildcards) / Σ(count × tokens) per group, 0 when empty."""
+def wildcard_share(template: str = "template", count: str = "count") -> Column:
+    """Σ(count × wildcards) / Σ(count × tokens) over the templates of a group, 0 when empty."""
     toks = split_template(template)
     num = F.sum(F.col(count) * wildcards(toks))
-    den = F.sum(F.col(count) * F.size(toks))
-    return templates.groupBy(*by).agg(F.coalesce(F.try_divide(num.cast("double"), den), F.lit(0.0)).alias(name))
+    return F.coalesce(F.try_divide(num.cast("double"), F.sum(F.col(count) * F.size(toks))), F.lit(0.0))
+
+
+def wildcard_ratio(templates: DataFrame, by: Sequence[str] = ("log_type",), template: str = "template",
+                   count: str = "count", name: str = "wildcard_ratio") -> DataFrame:
+    """The wildcard share of each group's templates."""
+    return templates.groupBy(*by).agg(wildcard_share(template, count).alias(name))
 
 
 def top_k_coverage(templates: DataFrame, by: Sequence[str] = ("log_type",), k: int = 5, count: str = "count") -> DataFrame:

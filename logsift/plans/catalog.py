@@ -8,16 +8,19 @@ catalogue.  Analyses aggregate the labelled rows by their own keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.text import epoch_seconds, floor_ts
+from logsift.functions.text import ENVOY, SERVICE, epoch_seconds
 from logsift.operators.matching import catalog_templates, match_lines, score_pairs
-from logsift.operators.mining import generalize
+from logsift.operators.mining import DEFAULT_SHARDS, generalize, merge_templates, partial_templates
 from logsift.operators.ranking import rank_within, with_share
-from logsift.operators.records import usable_records, with_masked_lines
-from logsift.plans.common import cut_lineage, records
+from logsift.operators.records import distinct_lines, usable_records, with_masked_lines
+from logsift.plans.common import cut_lineage, records, written_table
 from logsift.plans.lines import distinct_masked_lines
+from logsift.plans.runs import catalog_upsert
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import load_table
 
@@ -48,11 +51,20 @@ def unmatched_masked_lines(spark: SparkSession, base: str) -> DataFrame:
     return ranked.select("log_type", "line", "n_tokens", "weight", "rank")
 
 
-def labelled_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Every usable typed row (copies included) with ``ts``, ``n_tokens`` and ``template_id``."""
-    df = with_masked_lines(usable_records(records(spark, base)))
-    df = df.withColumn("_s", epoch_seconds("timestamp")).withColumn("ts", F.timestamp_seconds("_s"))
-    return match_lines(df, catalog(spark, base), tokens=F.col("tokens"))
+def template_counts(rows: DataFrame, templates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``lines`` per ``by``, log type and matched template (null: none), from masked records.
+
+    Equal lines are added up before they are matched, so the catalogue is searched once
+    for each of them and not once for each record.
+    """
+    counts = rows.groupBy(*by, "log_type", "line").agg(F.max("n_tokens").alias("n_tokens"), F.count(F.lit(1)).alias("lines"))
+    return match_lines(counts, templates).groupBy(*by, "log_type", "template_id").agg(F.sum("lines").alias("lines"))
+
+
+def timed_lines(spark: SparkSession, base: str, width: int) -> DataFrame:
+    """Masked records that have an event time, with ``start``, the epoch second of their bucket."""
+    rows = with_masked_lines(usable_records(records(spark, base))).withColumn("_s", epoch_seconds("timestamp"))
+    return rows.filter(F.col("_s").isNotNull()).withColumn("start", F.col("_s") - F.pmod("_s", F.lit(width)))
 
 
 def label_log_records(spark: SparkSession, base: str) -> DataFrame:
@@ -75,10 +87,8 @@ def label_log_records_job(spark: SparkSession, base: str, out: str) -> None:
 
 def template_trend(spark: SparkSession, base: str, width: int = 3600) -> DataFrame:
     """Lines per environment, log type, template and hour (``width`` seconds)."""
-    df = labelled_rows(spark, base).filter(F.col("_s").isNotNull())
-    return df.groupBy("env", "log_type", "template_id", floor_ts("_s", width).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    counts = template_counts(timed_lines(spark, base, width), catalog(spark, base), ["env", "start"])
+    return counts.select("env", "log_type", "template_id", F.timestamp_seconds("start").alias("bucket"), "lines")
 
 
 def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback: int = 12, z: float = 3.0) -> DataFrame:
@@ -88,10 +98,14 @@ def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback:
     zeros where nothing fell.  A bucket can only depart if it or one before it in the
     look-back has rows, so each count is sent to just the buckets that look back on it.
     """
-    df = labelled_rows(spark, base).filter(F.col("_s").isNotNull() & F.col("template_id").isNotNull())
-    df = df.withColumn("_b", F.col("_s") - F.pmod(F.col("_s"), F.lit(width)))
+    found = template_counts(timed_lines(spark, base, width), catalog(spark, base), ["env", "start"])
     # Saved once: the counts feed both the span and the sums.
-    counts = cut_lineage(df.groupBy("env", "template_id", "_b").agg(F.count(F.lit(1)).alias("lines")))
+    return shifted_counts(cut_lineage(found.filter(F.col("template_id").isNotNull()).drop("log_type")), width, lookback, z)
+
+
+def shifted_counts(counts: DataFrame, width: int, lookback: int, z: float) -> DataFrame:
+    """The rows of ``counts`` (env, template_id, start, lines), zeros included, that depart from those before them."""
+    counts = counts.withColumnRenamed("start", "_b")
     span = counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     sent = counts.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(lookback))))
@@ -99,16 +113,18 @@ def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback:
     before = F.when(F.col("_k") > 0, F.col("lines")).otherwise(0)
     sums = sent.groupBy("env", "template_id", "_b").agg(
         F.sum(F.when(F.col("_k") == 0, F.col("lines")).otherwise(0)).alias("lines"),
-        F.sum(before).alias("_sum"),
-        F.sum(before * before).alias("_squares"),
+        F.sum(before.cast("decimal(19,0)")).alias("_sum"),
+        F.sum((before.cast("decimal(19,0)") * before.cast("decimal(19,0)")).cast("decimal(38,0)")).alias("_squares"),
     )
-    spread = lookback * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    # Squares of large counts are beyond 64 bits.
+    total = F.col("_sum").cast("decimal(19,0)")
+    spread = (F.lit(lookback) * F.col("_squares") - total * total).cast("double")
     stats = sums.filter((F.col("_b") <= hi) & (F.col("_b") >= lo + lookback * width)).select(
         "env",
         "template_id",
         F.timestamp_seconds("_b").alias("bucket"),
         "lines",
-        (F.col("_sum") / lookback).alias("mean"),
+        (F.col("_sum").cast("double") / lookback).alias("mean"),
         F.sqrt(spread / (lookback * (lookback - 1))).alias("stddev"),
     )
     dev = F.abs(F.col("lines") - F.col("mean"))
@@ -117,15 +133,16 @@ def frequency_shifts(spark: SparkSession, base: str, width: int = 600, lookback:
 
 def compare_environments(spark: SparkSession, base: str) -> DataFrame:
     """Lines and share of each template (NULL: unmatched) per environment and log type."""
-    counts = labelled_rows(spark, base).groupBy("env", "log_type", "template_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = template_counts(with_masked_lines(usable_records(records(spark, base))), catalog(spark, base), ["env"])
     return with_share(counts.select("env", "log_type", "template_id", "lines"), "lines", ["env", "log_type"])
 
 
 def rare_templates(spark: SparkSession, base: str, max_share: float = 0.001) -> DataFrame:
     """Matched templates holding less than ``max_share`` of their log type's lines."""
-    df = labelled_rows(spark, base)
-    counts = df.groupBy("log_type", "template_id").agg(F.count_if(F.col("n_tokens") > 0).alias("lines"))
-    shares = with_share(counts.filter(F.col("lines") > 0), "lines", ["log_type"])
+    rows = with_masked_lines(usable_records(records(spark, base)))
+    matched = match_lines(distinct_lines(rows, order=()), catalog(spark, base))
+    counts = matched.groupBy("log_type", "template_id").agg(F.sum("weight").alias("lines"))
+    shares = with_share(counts, "lines", ["log_type"])
     rare = shares.filter(F.col("template_id").isNotNull() & (F.col("share") < max_share))
     texts = catalog(spark, base).select("template_id", "template")
     return rare.join(texts, "template_id").select("log_type", "template_id", "template", "lines", "share")
@@ -168,6 +185,33 @@ def generalize_catalog_matches(spark: SparkSession, base: str) -> DataFrame:
     return g.join(texts, "template_id").select("template_id", "log_type", "template", "refined", "lines", "distinct_lines")
 
 
+def extend_catalog(lines: DataFrame, templates: DataFrame, shards: int = DEFAULT_SHARDS) -> tuple[DataFrame, DataFrame]:
+    """The catalogue with templates for the ``lines`` it does not cover, and the lines with their match.
+
+    ``lines`` are distinct weighted lines.  Only unmatched ones are mined.  Catalogue rows
+    stay as they are; new ones get ids above the largest, no threshold of their own, and
+    only token lists that their log type lacks.  All new lines fit a template afterwards,
+    but a template of wildcards only does not match them.
+    """
+    matched = cut_lineage(match_lines(lines, templates))
+    unknown = matched.where(F.col("template_id").isNull()).drop("template_id", "similarity")
+    mined = cut_lineage(merge_templates(partial_templates(unknown, shards=shards)))
+    added = catalog_upsert(templates, mined).where("is_new").drop("is_new")
+    return templates.unionByName(added.withColumn("created_at", F.current_timestamp()), allowMissingColumns=True), matched
+
+
+def extend_catalog_from_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Write the catalogue extended by the templates of new lines; report lines and templates per log type."""
+    old = catalog(spark, base)
+    extended, lines = extend_catalog(distinct_masked_lines(spark, base), old)
+    extended = written_table(extended, "catalog")
+    added = extended.join(old, "template_id", "left_anti").groupBy("log_type").agg(F.count("*").alias("new_templates"))
+    known = F.sum(F.when(F.col("template_id").isNotNull(), F.col("weight")).otherwise(0))
+    counts = lines.groupBy("log_type").agg(F.sum("weight").alias("lines"), known.alias("known_lines"))
+    types = spark.range(1).select(F.explode(F.array(F.lit(ENVOY), F.lit(SERVICE))).alias("log_type"))
+    out = types.join(counts, "log_type", "left").join(added, "log_type", "left").na.fill(0)
+    return out.select("log_type", "lines", "known_lines", (F.col("lines") - F.col("known_lines")).alias("new_lines"), "new_templates")
+
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
@@ -216,10 +260,8 @@ def error_window_templates(
     hot = windows.filter((F.col("_n") >= min_with_status) & (F.col("_e") / F.col("_n") >= min_error_share)).select(
         "env", "_w", F.lit(True).alias("hot")
     )
-    svc = labelled_rows(spark, base).filter((F.col("log_type") == "service") & F.col("_s").isNotNull())
-    per_window = svc.groupBy("env", "template_id", (F.col("_s") - F.pmod("_s", F.lit(width))).alias("_w")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    svc = timed_lines(spark, base, width).filter(F.col("log_type") == "service")
+    per_window = template_counts(svc, catalog(spark, base), ["env", "start"]).withColumnRenamed("start", "_w")
     flagged = per_window.join(hot, ["env", "_w"], "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
     per_template = flagged.groupBy("env", "template_id").agg(
         F.sum(F.when(F.col("hot"), F.col("lines")).otherwise(0)).alias("hot_lines"),

@@ -6,12 +6,15 @@ Every job takes a Spark session and the folder that holds the tables
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.gateway import label_gateway
 from logsift.functions.text import ENVOY, ENVOY_SUFFIX, is_usable
 from logsift.operators.records import usable_records, with_event_time, with_masked_lines
+from logsift.sources.sinks import write_table
 from logsift.sources.storage import checkpoint_root, cut_lineage, path_exists, run_folder
 from logsift.sources.tables import log_records
 
@@ -25,9 +28,17 @@ __all__ = [
     "records",
     "run_folder",
     "usable_envoy_rows",
+    "written_table",
 ]
 
 
+def written_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written to a new folder of the checkpoint root, and read back from there."""
+    path = f"{run_folder(df.sparkSession, name)}/table"
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     """The raw record table of a data folder."""
     return log_records(spark, base)

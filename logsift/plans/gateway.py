@@ -149,7 +149,7 @@ _SQL_REQUEST = f'"([A-Z]+){_S}+(/{_NS}*?){_S}+(HTTP/{_D}(?:\\.{_D})?)"'
 _SQL_STATUS = f'HTTP/{_D}(?:\\.{_D})?"{_S}+({_D}{{3}})'
 _SQL_TRACE = '"([a-f0-9]{8}-[a-f0-9]{4}-[a-f0-9]{4}-[a-f0-9]{4}-[a-f0-9]{12})"'
 _SQL_SERVICE = f'"({_W}[\\pL\\p{{Nl}}\\p{{Mn}}\\p{{Mc}}\\p{{Me}}\\p{{Nd}}\\p{{Pc}}.-]*):{_D}{{2,5}}"'
-_SQL_TCP = f'"({_D}{{1,3}}\\.{_D}{{1,3}}\\.{_D}{{1,3}}\\.{_D}{{1,3}}):({_D}+)"{_S}+outbound\\|({_D}+)'
+_SQL_TCP = f'"({_D}{{1,3}}\\.{_D}{{1,3}}\\.{_D}{{1,3}}\\.{_D}{{1,3}}):({_D}{{2,5}})"{_S}+outbound\\|({_D}+)'
 
 _SQL_SEGMENTS = "list_filter(string_split(split_part(path, '?', 1), '/'), lambda s: s <> '')"
 _SQL_NORM = (

@@ -1,8 +1,8 @@
 """Mining jobs over the record table and plain text lines.
 
 - ``template_mining_job``: the distributed miner (collapse, shard fold, merge).
-- ``ordered_template_mining_job``: mining in which early lines lead, not frequent ones.
-- ``service_template_report``: detailed service masks, top 20 templates and coverage.
+- ``early_lines_template_mining``: mining in which early lines lead, not frequent ones.
+- ``service_template_ranking``: detailed service masks, top 20 templates and coverage.
 - ``parameter_sweep_job``: every grid setting mined in one job.
 - ``plain_text_mining_job``: plain storage-node lines, generic masks.
 - ``mine_csv_folder``: raw log CSV files in, one template file per log type out.
@@ -102,7 +102,7 @@ def adaptive_threshold_mining(spark: SparkSession, base: str, shards: int = DEFA
     return partial_template_mining(spark, base, shards, auto_st=True)
 
 
-def ordered_template_mining_job(
+def early_lines_template_mining(
     spark: SparkSession, base: str, depth: int = 5, max_children: int = 100, st: float = 0.5, auto_st: bool = False
 ) -> DataFrame:
     """Merged templates of each type, mined in file order: ``template_id`` follows first appearance in the shards."""
@@ -110,7 +110,7 @@ def ordered_template_mining_job(
     return out.select("log_type", "n_tokens", "template_id", "template", "count")
 
 
-def service_template_report(spark: SparkSession, base: str, k: int = 20, coverage_k: int = 5) -> DataFrame:
+def service_template_ranking(spark: SparkSession, base: str, k: int = 20, coverage_k: int = 5) -> DataFrame:
     """Top ``k`` service templates mined in file order at depth 4, st 0.4, with top-5 coverage.
 
     Service lines get the detailed masks.  ``coverage_pct`` is the percentage
@@ -181,9 +181,8 @@ def parameter_sweep_job(spark: SparkSession, base: str, shards: int = DEFAULT_SH
     parts = partial_templates(per_setting, ["log_type"], shards, param_cols=dict(zip(SETTING, keys)))
     merged = merge_templates(parts, ["log_type", *keys])
     by = ["log_type", *keys]
-    counts = merged.groupBy(*by).agg(F.count(F.lit(1)).alias("num_templates"))
-    wild = metrics.wildcard_ratio(merged, by)
-    out = counts.join(wild, by).join(totals, "log_type")
+    out = merged.groupBy(*by).agg(F.count(F.lit(1)).alias("num_templates"), metrics.wildcard_share().alias("wildcard_ratio"))
+    out = out.join(totals, "log_type")
     compression = F.coalesce(F.round(F.try_divide(F.col("total_lines").cast("double"), F.col("num_templates")), 1), F.lit(0.0))
     return out.select(
         "log_type", *[F.col(k).alias(p) for p, k in zip(SETTING, keys)], "num_templates", "total_lines", "mined_lines",

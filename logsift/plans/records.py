@@ -25,7 +25,7 @@ from logsift.operators.ranking import global_rank, rank_within
 from logsift.operators.records import RECORD_COLUMNS, typed_records, usable_records
 from logsift.plans.common import SQL_EPOCH, SQL_LOG_TYPE, SQL_NON_BLANK, SQL_TS, SQL_USABLE, records
 from logsift.sources.sinks import write_table
-from logsift.sources.tables import LOG_RECORDS_SCHEMA, table_path
+from logsift.sources.tables import LOG_RECORDS_SCHEMA, load_table, table_path
 
 TYPED_COLUMNS = [*RECORD_COLUMNS, "log_type", "ts"]
 
@@ -214,6 +214,34 @@ def discover_log_files(spark: SparkSession, base: str) -> DataFrame:
     return df.filter(keep).select("path", env.alias("env"), "size_bytes")
 
 
+def reconcile_source_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every listed or read file with its rows, its records and how many of its records are missing.
+
+    A file's records are numbered from 1, so what is missing below its largest number
+    follows from counts alone.  Rows are counted per record first, which spreads a large
+    file over many tasks.  ``status`` is ``loaded``, ``incomplete`` or ``not_loaded`` for
+    files that a load should read, else ``unexpected`` or, without rows, ``ignored``.
+    """
+    copies = load_table(spark, base, "log_records").groupBy(F.col("source_file").alias("path"), "file_row").agg(F.count("*").alias("copies"))
+    read = copies.groupBy("path").agg(
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("records"),
+        (F.greatest(F.max("file_row"), F.lit(0)) - F.count_if(F.col("file_row") > 0)).alias("missing_rows"),
+    )
+    listed = load_table(spark, base, "source_files").select("path")
+    wanted = discover_log_files(spark, base).select("path", F.lit(True).alias("expected"))
+    out = listed.join(wanted, "path", "left").join(read, "path", "full").na.fill(False, ["expected"]).na.fill(0, ["rows", "records", "missing_rows"])
+    read_any, expected = F.col("rows") > 0, F.col("expected")
+    status = (
+        F.when(expected & ~read_any, "not_loaded")
+        .when(expected & (F.col("missing_rows") > 0), "incomplete")
+        .when(expected, "loaded")
+        .when(read_any, "unexpected")
+        .otherwise("ignored")
+    )
+    return out.select("path", "expected", "rows", "records", "missing_rows", status.alias("status"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SQL_SPACE_ALL = r"[\t\n\x0b\f\r\x{1c}-\x{1f}\x{85}\pZ]"
@@ -312,3 +340,17 @@ WHERE suffix(lower(regexp_extract(path, '[^/]*$', 0)), '.csv')
   AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '.')
   AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '_')
 """
+
+RECONCILE_SOURCE_FILES_SQL = f"""
+WITH wanted AS ({DISCOVER_LOG_FILES_SQL}),
+numbered AS (
+  SELECT source_file AS path, count(*) AS n, count(DISTINCT file_row) AS records, max(file_row) AS last FROM log_records GROUP BY ALL
+),
+present AS (SELECT source_file AS path, count(DISTINCT file_row) AS n FROM log_records WHERE file_row >= 1 GROUP BY ALL),
+files AS (SELECT path FROM source_files UNION SELECT source_file FROM log_records)
+SELECT path, wanted.path IS NOT NULL AS expected, coalesce(numbered.n, 0) AS rows, coalesce(records, 0) AS records,
+       greatest(coalesce(last, 0), 0) - coalesce(present.n, 0) AS missing_rows,
+       CASE WHEN expected THEN CASE WHEN rows = 0 THEN 'not_loaded' WHEN missing_rows > 0 THEN 'incomplete' ELSE 'loaded' END
+            WHEN rows > 0 THEN 'unexpected' ELSE 'ignored' END AS status
+FROM files LEFT JOIN wanted USING (path) LEFT JOIN numbered USING (path) LEFT JOIN present USING (path)
+"""

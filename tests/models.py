@@ -100,14 +100,3 @@ def best_template(line: str, lt: str, catalog: pd.DataFrame):
             best = (key, row.template_id, s)
     return (None, None) if best is None else (best[1], best[2])
 
-
-def route_of(tokens, levels):
-    """Routing keys: at each level the first token without digits, then without punctuation, of the two ends."""
-    rest, keys = list(tokens), []
-    for _ in range(levels):
-        plain = next(
-            (e for rule in (r"\d", r"[^\w\s]") for e in [[i for i in (0, -1) if not re.search(rule, rest[i])]] if len(e) < 2), [0]
-        )
-        keys.append(rest[plain[0]] if plain else "<*>")
-        rest.pop(plain[0] if plain else 0)
-    return keys

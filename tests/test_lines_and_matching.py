@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pytest
 
+from logsift.functions.routing import route_key
 from logsift.plans import catalog as cat
 from logsift.plans import lines as ln
 from tests import models
@@ -64,15 +65,33 @@ def test_plain_distinct_lines_equal_python(spark, folder):
     assert_same_rows(ln.plain_distinct_lines(spark, folder), want)
 
 
-def test_route_keys_equal_kernel(spark, folder, typed):
-    d = models.distinct_lines(typed)
-    rows = []
-    for lt, line in zip(d.log_type, d.line):
-        toks = line.split(" ")
-        for depth in (4, 5):
-            rows.append((lt, line, depth, models.route_of(toks, min(len(toks), depth - 3))))
-    want = pd.DataFrame(rows, columns=["log_type", "line", "depth", "route"])
-    assert_same_rows(ln.route_keys(spark, folder), want)
+ROUTES = [
+    # tokens, levels, keys
+    (["get", "user"], 1, ["get"]),
+    (["get", "user"], 2, ["get", "user"]),
+    (["r2", "c", "d4"], 1, ["<*>"]),  # digits at both ends
+    (["r2", "c", "d4"], 2, ["<*>", "c"]),  # then only the last has one
+    (["r2", "c", "done"], 2, ["done", "c"]),
+    (["start", "c", "d4"], 2, ["start", "c"]),
+    (["[a]", "b", "(c)"], 2, ["<*>", "b"]),  # punctuation at both ends, then only at the last
+    (["a:", "b", "c"], 2, ["c", "b"]),
+    (["a_b", "b", "c:"], 1, ["a_b"]),  # an underscore is no punctuation
+    (["<NUM>"], 1, ["<*>"]),
+    (["7"], 1, ["<*>"]),
+]
+
+
+def test_routing_keys(spark):
+    for tokens, levels, keys in ROUTES:
+        row = spark.createDataFrame([(tokens,)], "tokens array<string>").select(route_key("tokens", levels + 3).alias("r")).first()
+        assert row.r == keys, tokens
+
+
+def test_every_line_has_routes(spark, folder, typed):
+    got = ln.route_keys(spark, folder).collect()
+    lines = models.distinct_lines(typed)
+    assert {(r.log_type, r.line, r.depth) for r in got} == {(k, line, d) for k, line in zip(lines.log_type, lines.line) for d in (4, 5)}
+    assert all(len(r.route) == min(len(r.line.split(" ")), r.depth - 3) for r in got)
 
 
 def test_token_length_profile(spark, folder, typed):

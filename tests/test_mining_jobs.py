@@ -43,7 +43,7 @@ def assert_templates_cover(templates: pd.DataFrame, lines: list[str]) -> None:
 
 
 def test_ordered_mining_covers_every_line(spark, folder, typed):
-    got = spark_rows(mining.ordered_template_mining_job(spark, folder))
+    got = spark_rows(mining.early_lines_template_mining(spark, folder))
     for log_type, rows in typed[typed.n_tokens > 0].groupby("log_type"):
         assert_templates_cover(got[got.log_type == log_type], list(rows.line))
 
@@ -65,10 +65,10 @@ def test_service_report(spark, folder):
     df = df[df.log_name.fillna("").str.endswith("service_application") & df.value.map(models.usable)].copy()
     lines = [" ".join(models.mask(v, "service_detailed").split()) for v in df.value]
     total = sum(line != "" for line in lines)
-    whole = spark_rows(mining.service_template_report(spark, folder, k=1_000_000)).sort_values("rank")
+    whole = spark_rows(mining.service_template_ranking(spark, folder, k=1_000_000)).sort_values("rank")
     assert_templates_cover(whole, [line for line in lines if line])
     assert list(whole["rank"]) == list(range(1, len(whole) + 1)) and whole["count"].is_monotonic_decreasing
-    top = spark_rows(mining.service_template_report(spark, folder)).sort_values("rank")
+    top = spark_rows(mining.service_template_ranking(spark, folder)).sort_values("rank")
     assert list(top.template) == list(whole.template.head(20))
     assert top.coverage_pct.tolist() == pytest.approx([100.0 * whole["count"].head(5).sum() / total] * len(top))
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.functions.text import floor_ts
+from logsift.operators.matching import match_lines
 from logsift.plans import catalog as cat
 from logsift.plans import gateway, mining, records
 from logsift.sources.tables import LOG_RECORDS_SCHEMA
@@ -77,7 +78,7 @@ def test_error_share_equals_batch(spark, data_dir, odd_parts, tmp_path):
 
 def test_catalog_windows_equal_batch(spark, data_dir, odd_parts, tmp_path):
     base = data_dir("odd")
-    rows = cat.labelled_rows(spark, base).filter(F.col("_s").isNotNull())
+    rows = match_lines(cat.timed_lines(spark, base, 300), cat.catalog(spark, base))
     want = rows.groupBy("env", "log_type", "template_id", floor_ts("_s", 300).alias("window")).agg(
         F.count(F.lit(1)).alias("lines")
     )
