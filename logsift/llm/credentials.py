@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsift.llm.tables import free_names
+
 
 class Part(NamedTuple):
     """A kind of credential part: ``group`` must have ``least`` characters in a match."""
@@ -104,14 +106,16 @@ def find_credentials(docs: DataFrame, text: str = "text", reach: int = REACH) ->
     by the characters next to them.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    linked = linked_parts(docs.select(F.sha2(body, 256).alias("_text"), body.alias("text")), "_text", "text", reach)
+    # Names of their own, as the documents may have any columns.
+    own, digest, more = free_names(docs, "_base", "_text", "_linked")
+    linked = linked_parts(docs.select(F.sha2(body, 256).alias("_text"), body.alias("text")), "_text", "text", reach).toDF(digest, more)
     base = F.concat(*(_spans(body, p) for p in PARTS if not p.weak))
-    found = docs.withColumns({"_base": base, "_text": F.sha2(body, 256)}).join(linked, "_text", "left")
-    spans = F.sort_array(F.concat("_base", F.coalesce("linked", F.array().cast(f"array<{_SPAN}>"))))
+    found = docs.withColumns({own: base, digest: F.sha2(body, 256)}).join(linked, digest, "left")
+    spans = F.sort_array(F.concat(own, F.coalesce(more, F.array().cast(f"array<{_SPAN}>"))))
     named = F.transform(
         spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _value_of(s["rank"], "kind").alias("kind"))
     )
-    return found.withColumn("spans", named).drop("_base", "_text", "linked")
+    return found.withColumn("spans", named).drop(own, digest, more)
 
 
 def mask_credentials(docs: DataFrame, text: str = "text", mask: str = "[SECRET]", reach: int = REACH) -> DataFrame:
@@ -120,7 +124,8 @@ def mask_credentials(docs: DataFrame, text: str = "text", mask: str = "[SECRET]"
     Texts without secrets stay as they are, null ones too.
     """
     body = F.col(text)
-    found = find_credentials(docs.withColumnRenamed("spans", "_own") if "spans" in docs.columns else docs, text, reach)
+    (own,) = free_names(docs, "_own")
+    found = find_credentials(docs.withColumnRenamed("spans", own), text, reach)
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
     def step(so_far: Column, span: Column) -> Column:
@@ -130,4 +135,4 @@ def mask_credentials(docs: DataFrame, text: str = "text", mask: str = "[SECRET]"
 
     rest = F.aggregate("spans", start, step, lambda s: F.concat(s["done"], F.substring(body, s["at"] + 1, F.length(body))))
     out = found.withColumn(text, F.when(F.size("spans") > 0, rest).otherwise(body)).drop("spans")
-    return out.withColumnRenamed("_own", "spans").select(*docs.columns)
+    return out.withColumnRenamed(own, "spans").select(*docs.columns)

@@ -24,12 +24,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from logsift.llm.components import connected_components
+from logsift.llm.tables import free_names, stored
 from logsift.sources.storage import run_folder
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
@@ -106,8 +107,7 @@ def fingerprint_links(fingerprints: DataFrame, bits: int = BITS, paired: int = P
     """(a, b) links between the distinct numbers of column ``fingerprint``.
 
     Their components are those of all pairs with at most ``bits`` (0 to 2) differing
-    bits.  In large buckets a link's other end may be a number that is itself no
-    fingerprint of the table, but one bit away from several.
+    bits.
     """
     if not 0 <= bits <= 2:
         raise ValueError("bits must be 0, 1 or 2")
@@ -172,12 +172,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BI
 
     Of repeated rows one stays.  A row with a null key stays only if its whole group has none.
     """
-    spark = docs.sparkSession
-    path = f"{run_folder(spark, 'simhash')}/marked"
-    with_fingerprint(docs, shingle, text, "_fingerprint").write.parquet(path)
-    marked = spark.read.parquet(path)
-    groups = fingerprint_groups(marked.select(F.col("_fingerprint").alias("fingerprint")), bits)
-    groups = groups.select(F.col("fingerprint").alias("_fingerprint"), F.col("group").alias("_group"))
-    order = Window.partitionBy("_group").orderBy(F.col(key).asc_nulls_last(), "_fingerprint")
-    first = marked.join(groups, "_fingerprint").withColumn("_rank", F.row_number().over(order))
-    return first.where("_rank = 1").select(*docs.columns)
+    mark, row = free_names(docs, "_fingerprint", "_row")
+    marked = stored(with_fingerprint(docs, shingle, text, mark).withColumn(row, F.monotonically_increasing_id()), "simhash")
+    # Survivors are chosen on narrow rows; the texts are only moved to drop the others.
+    narrow = marked.select(F.col(mark).alias("fingerprint"), F.col(key).alias("key"), F.col(row).alias(row))
+    groups = fingerprint_groups(narrow, bits)
+    first = F.min(F.struct(F.col("key").isNull(), "key", "fingerprint", row))[row].alias(row)
+    kept = narrow.join(groups, "fingerprint").groupBy("group").agg(first).select(row)
+    return marked.join(kept, row, "left_semi").select(*docs.columns)

@@ -17,6 +17,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened by underscores where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+
+    def free(name: str) -> str:
+        return free(f"{name}_") if name.lower() in taken else name
+
+    return [free(name) for name in names]
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """``rows`` with ``name``: each row's place within its ``by`` group, from 0 without gaps.
 

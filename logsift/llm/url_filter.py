@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected_components
+from logsift.llm.tables import free_names
 
 
 class UrlRule(NamedTuple):
@@ -67,6 +68,39 @@ def _address(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments carried out."""
+    segments = F.split(path, "/")
+
+    def step(so_far: Column, segment: Column) -> Column:
+        up = F.slice(so_far, F.lit(1), F.greatest(F.size(so_far) - 1, F.lit(1)))
+        return F.when(segment == ".", so_far).when(segment == "..", up).otherwise(F.concat(so_far, F.array(segment)))
+
+    ends_open = F.element_at(segments, -1).isin(".", "..")
+    kept = F.aggregate(segments, F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(kept, "/"), F.when(ends_open, "/").otherwise(""))
+
+
+def resolve(base: Column, reference: Column) -> Column:
+    """The absolute address of a link on page ``base``, as RFC 3986 resolves it.
+
+    A link of another kind, such as ``mailto:``, stays as it is.
+    """
+    scheme, host, path = F.regexp_extract(base, r"(?s)^(.*?)://", 1), url_host(base), url_path(base)
+    own = F.regexp_extract(reference, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(reference, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    site = F.concat(scheme, F.lit("://"), host)
+    return (
+        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
+        .when(reference.startswith("//"), F.concat(scheme, F.lit(":"), reference))
+        .when((reference == "") | reference.startswith("#"), base)
+        .when(reference.startswith("?"), F.concat(site, path, reference))
+        .when(reference.startswith("/"), F.concat(site, _without_dots(own), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, own)), rest))
+    )
+
+
 def _declared(html: Column) -> Column:
     """The addresses that a page's mark-up gives as its own."""
 
@@ -90,15 +124,8 @@ def _declared(html: Column) -> Column:
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, target) for every address that a page declares as its own, made absolute."""
     found = pages.select(F.col(url).alias("url"), F.explode(_declared(F.col(html))).alias("to"))
-    scheme, host = F.regexp_extract("url", r"(?s)^(.*?)://", 1), url_host(F.col("url"))
-    folder = F.regexp_extract(url_path(F.col("url")), r"(?s)^(.*/)", 1)
-    target = (
-        F.when(F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("to"))
-        .when(F.col("to").startswith("//"), F.concat(scheme, F.lit(":"), "to"))
-        .when(F.col("to").startswith("/"), F.concat(scheme, F.lit("://"), host, "to"))
-        .otherwise(F.concat(scheme, F.lit("://"), host, F.when(folder == "", "/").otherwise(folder), "to"))
-    )
-    return found.where("to <> '' and instr(url, '://') > 0").select("url", target.alias("target"))
+    to = F.regexp_replace("to", "&(?:amp|#38|#x26);", "&")
+    return found.where("to <> '' and instr(url, '://') > 0").select("url", resolve(F.col("url"), to).alias("target"))
 
 
 def filter_urls(
@@ -115,21 +142,17 @@ def filter_urls(
     edges = alias_links(pages, url, html)
     if links is not None:
         edges = edges.unionByName(links.select("url", "target"))
-    edges = edges.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b"))
-    groups = connected_components(edges, "a", "b")
-    host, path = F.regexp_extract("node", r"(?s)^([^/?]*)", 1), F.regexp_extract("node", r"(?s)^[^/?]*([^?]*)", 1)
-    # A last slash was dropped from the address, but a rule's path may end in one.
-    judged = rule_for(host, F.when(path.endswith("/"), path).otherwise(F.concat(path, F.lit("/"))), rules)
-    blocked = groups.where(~judged["allowed"]).select("component").distinct()
-    aliases = groups.join(blocked, "component").select(F.col("node").alias("_address"), F.lit(True).alias("_blocked"))
+    groups = connected_components(edges.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b")), "a", "b")
+    # Each address is judged by its path as it stands in the link.
+    ends = edges.select(F.explode(F.array("url", "target")).alias("end"))
+    judged = rule_for(url_host(F.col("end")), url_path(F.col("end")), rules)
+    condemned = ends.where(~judged["allowed"]).select(_address(F.col("end")).alias("node")).distinct()
+    blocked = groups.join(condemned, "node").select("component").distinct()
+    address, alias = free_names(pages, "_address", "_blocked")
+    aliases = groups.join(blocked, "component").select(F.col("node").alias(address), F.lit(True).alias(alias))
 
     out = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
-    out = out.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-    out = out.withColumn("_address", F.when(F.col("_rule").isNull(), _address(F.col(url))))
-    verdict = F.when(F.coalesce(F.col("_rule.allowed"), F.col("_blocked").isNull()), "allow").otherwise("block")
-    return (
-        out.join(aliases, "_address", "left")
-        .withColumn("rule", F.col("_rule.rule"))
-        .withColumn("verdict", verdict)
-        .drop("_rule", "_address", "_blocked")
-    )
+    out = out.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+    out = out.withColumn(address, F.when(F.col("rule").isNull(), _address(F.col(url))))
+    verdict = F.when(F.coalesce(F.col("rule.allowed"), F.col(alias).isNull()), "allow").otherwise("block")
+    return out.join(aliases, address, "left").withColumn("verdict", verdict).withColumn("rule", F.col("rule.rule")).drop(address, alias)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logsift.llm import credentials, language, quality, token_files, token_ids, url_filter, word_bpe
+from logsift.llm import credentials, language, quality, simhash, token_files, token_ids, url_filter, word_bpe
 from logsift.llm.token_ids import TextEncoder
 
 ODD = [
@@ -161,6 +161,48 @@ def test_url_rules_and_aliases(spark):
     assert found[3][2:] == ("good.example/", "allow")
 
 
+#: Links on http://a/b/c/d;p?q with what they lead to: the examples of RFC 3986, section 5.4.
+LINKS = {
+    "g:h": "g:h", "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g",
+    "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q", "g#s": "http://a/b/c/g#s", ";x": "http://a/b/c/;x",
+    "": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "./": "http://a/b/c/", "..": "http://a/b/", "../": "http://a/b/", "../g": "http://a/b/g",
+    "../..": "http://a/", "../../g": "http://a/g", "../../../g": "http://a/g", "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.",
+    "..g": "http://a/b/c/..g", "./../g": "http://a/b/g", "g/./h": "http://a/b/c/g/h", "g/../h": "http://a/b/c/h", "g?y/../x": "http://a/b/c/g?y/../x",
+}
+
+
+def test_links_are_resolved(spark):
+    df = spark.createDataFrame([(link,) for link in LINKS], "link string")
+    found = {r.link: r.to for r in df.select("link", url_filter.resolve(F.lit("http://a/b/c/d;p?q"), F.col("link")).alias("to")).collect()}
+    assert found == LINKS
+
+
+def test_only_real_aliases_of_blocked_pages_are_blocked(spark):
+    rules = [url_filter.UrlRule("block", "m.example", "/de/"), url_filter.UrlRule("block", "m.example", "/x?")]
+    pages = [
+        ("http://m.example/de/1", '<link rel=canonical href="#">', "block"),
+        ("http://m.example/de/x", '<link rel=canonical href="?p=2">', "block"),
+        ("http://m.example/other", '<link rel=canonical href="./other">', "allow"),
+        ("http://m.example/de", '<link rel=canonical href="http://own.test/de">', "allow"),  # the rule has a last slash
+        ("http://own.test/de", "", "allow"),
+        ("http://own.test/a", '<link rel=canonical href="http://m.example/de/1?a=1&amp;b=2">', "block"),
+        ("http://own.test/b", '<link rel=canonical href="http://own.test/a">', "block"),
+    ]
+    df = spark.createDataFrame([(*p, "own") for p in pages], "url string, html string, want string, _blocked string")
+    found = url_filter.filter_urls(df, rules).collect()
+    assert [r.url for r in found if r.verdict != r.want] == [] and len(found) == len(pages)
+    assert {r._blocked for r in found} == {"own"}
+
+
+def test_input_columns_may_have_any_names(spark):
+    row = ("password=abcdefgh near login=bob", 1, *"abcdefgh")
+    df = spark.createDataFrame([row, row], "text string, doc_id long, linked string, _linked string, _base string, _text string, _own string, _fingerprint string, _row string, spans string")
+    found = credentials.find_credentials(df.drop("spans")).collect()
+    assert len(found) == 2 and all(r[1:9] == row[1:9] and [s.kind for s in r.spans] == ["assign", "login"] for r in found)
+    assert [tuple(r) for r in credentials.mask_credentials(df).collect()] == [("[SECRET] near [SECRET]", *row[1:])] * 2
+    assert [tuple(r) for r in simhash.drop_near_duplicates(df).collect()] == [row]
+
+
 def tokenizer_file(name):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
