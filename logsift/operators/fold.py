@@ -18,6 +18,7 @@ reaches the partial's own threshold; ties go to the oldest.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -30,8 +31,8 @@ class TemplateIndex:
 
     def __init__(self, n_tokens: int) -> None:
         self.tokens: list[list[str]] = []
-        self.constants = np.zeros(0, dtype=np.int64)  # per template: positions that are not <*>
-        self._having: list[dict[str, np.ndarray]] = [{} for _ in range(n_tokens)]
+        self.constants = array("q")  # per template: positions that are not <*>
+        self._having: list[dict[str, array]] = [{} for _ in range(n_tokens)]
 
     def __len__(self) -> int:
         return len(self.tokens)
@@ -43,10 +44,10 @@ class TemplateIndex:
     def append(self, tokens: list[str]) -> int:
         number = len(self.tokens)
         self.tokens.append(tokens)
-        self.constants = np.append(self.constants, len(tokens) - tokens.count(WILDCARD))
+        self.constants.append(len(tokens) - tokens.count(WILDCARD))
         for having, token in zip(self._having, tokens):
             if token != WILDCARD:
-                having[token] = np.append(having.get(token, np.zeros(0, dtype=np.int64)), number)
+                having.setdefault(token, array("q")).append(number)
         return number
 
     def generalize(self, number: int, tokens: Sequence[str]) -> None:
@@ -55,21 +56,33 @@ class TemplateIndex:
         for position, (token, other) in enumerate(zip(own, tokens)):
             if token != other and token != WILDCARD:
                 having = self._having[position]
-                having[token] = having[token][having[token] != number]
-                if not len(having[token]):
+                having[token].remove(number)
+                if not having[token]:
                     del having[token]
                 own[position] = WILDCARD
                 self.constants[number] -= 1
 
-    def compare(self, tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Shared tokens with every template, and their share of its constant positions.
+    def compare(self, tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The templates that are like ``tokens`` at all, the oldest first.
 
-        A template of wildcards only is like a line of wildcards only, and unlike others.
+        For each: its number, the tokens it shares, its constant positions, and the share
+        of these that is the same.  A template of wildcards only is like a line of
+        wildcards only, and unlike others.
         """
-        hits = [having[token] for having, token in zip(self._having, tokens) if token in having]
-        shared = np.bincount(np.concatenate(hits), minlength=len(self)) if hits else np.zeros(len(self), dtype=np.int64)
-        wild = float(all(token == WILDCARD for token in tokens))
-        return shared, np.where(self.constants > 0, shared / np.maximum(self.constants, 1), wild)
+        constants = np.frombuffer(self.constants, np.int64) if self.constants else np.zeros(0, np.int64)
+        hits = [np.frombuffer(having[token], np.int64) for having, token in zip(self._having, tokens) if token in having]
+        if not hits:
+            wild = all(token == WILDCARD for token in tokens)
+            found = np.flatnonzero(constants == 0) if wild else np.zeros(0, np.int64)
+            return found, np.zeros(len(found), np.int64), constants[found], np.ones(len(found))
+        every = np.concatenate(hits)
+        if 8 * len(every) < len(self):
+            found, shared = np.unique(every, return_counts=True)
+        else:  # so many that counting for all templates is faster than sorting
+            counts = np.bincount(every)
+            found = np.flatnonzero(counts)
+            shared = counts[found]
+        return found, shared, constants[found], shared / constants[found]
 
 
 class TemplateMiner:
@@ -99,17 +112,20 @@ class TemplateMiner:
     @property
     def st(self) -> np.ndarray:
         """The threshold of every template."""
-        wild = 1 - self.index.constants / self.n if self.auto_st else np.zeros(self.size)
+        return self._thresholds(np.array(self.index.constants, np.int64))
+
+    def _thresholds(self, constants: np.ndarray) -> np.ndarray:
+        wild = 1 - constants / self.n if self.auto_st else np.zeros(len(constants))
         return self.default_st + (1 - self.default_st) * wild
 
     def _most_similar(self, tokens: Sequence[str]) -> int | None:
         """The best template that takes the line; ties go to more shared tokens, then to the oldest."""
-        shared, similar = self.index.compare(tokens)
-        near = (similar > 0) & (similar >= self.st) & (shared >= np.minimum(self.least_shared, self.index.constants))
+        found, shared, constants, similar = self.index.compare(tokens)
+        near = (similar >= self._thresholds(constants)) & (shared >= np.minimum(self.least_shared, constants))
         if not near.any():
             return None
         best = np.flatnonzero(near & (similar == similar[near].max()))
-        return int(best[np.argmax(shared[best])])
+        return int(found[best[np.argmax(shared[best])]])
 
     def add(self, tokens: Sequence[str], weight: int = 1) -> int:
         """Take one line, standing for ``weight`` copies; returns its template's number."""
@@ -156,6 +172,7 @@ class TemplateMerger:
         self.default_st = default_st
         self.index = TemplateIndex(n_tokens)
         self.count: list[int] = []
+        self.st: list[float] = []
 
     @property
     def size(self) -> int:
@@ -167,13 +184,15 @@ class TemplateMerger:
             raise ValueError("token count does not match the group")
         threshold = self.default_st if st is None or (isinstance(st, float) and math.isnan(st)) else st
         if self.count:
-            similar = self.index.compare(tokens)[1]
-            best = int(np.argmax(similar))  # the first of equals: the oldest
-            if similar[best] >= threshold:
+            found, _, _, similar = self.index.compare(tokens)
+            # argmax takes the first of equals, the oldest; where all are unlike, that is number 0
+            best, score = (int(found[np.argmax(similar)]), similar.max()) if len(found) else (0, 0.0)
+            if score >= threshold:
                 self.index.generalize(best, tokens)
                 self.count[best] += count
                 return best
         self.count.append(count)
+        self.st.append(threshold)
         return self.index.append(list(tokens))
 
     def export(self) -> list[tuple[int, str, int]]:

@@ -8,7 +8,7 @@ counts are independent.  The plan therefore is:
             -> shard = pmod(xxhash64(line), shards)
             -> repartition(keys) + sortWithinPartitions          (shuffle 2)
             -> weighted fold per (log_type, n_tokens, shard)     (Arrow batches, streamed)
-            -> repartition + sort -> merge per (log_type, n_tokens)  (shuffle 3)
+            -> repartition + sort -> merge groups of shards, then their results  (a shuffle per level)
 
 Rows reach the Python kernels through ``mapInArrow`` over hash-partitioned,
 sorted partitions, so a group is streamed batch by batch and the kernel
@@ -36,6 +36,8 @@ DEFAULT_DEPTH = 5
 DEFAULT_MAX_CHILDREN = 100
 DEFAULT_ST = 0.5
 DEFAULT_SHARDS = 16
+# Shards whose templates are merged together.
+FAN_IN = 4
 
 
 def ship_package() -> None:
@@ -206,6 +208,7 @@ def merge_groups(
     st: str | None = "st",
     default_st: float = DEFAULT_ST,
     carry: Sequence[str] = (),
+    thresholds: bool = False,
 ) -> DataFrame:
     """Merge partial templates of each group of ``keys`` (which include ``n_tokens``) in ``order``.
 
@@ -213,7 +216,8 @@ def merge_groups(
     ``template`` and summed ``count``.  With ``carry`` columns the output also
     holds one row per input partial with those columns and the
     ``template_id`` it joined or created (``template`` and ``count`` NULL);
-    template rows have the carried columns NULL.
+    template rows have the carried columns NULL.  With ``thresholds`` templates
+    also have ``st``, that of the partial which created them.
     """
     ship_package()
     keys = list(keys)
@@ -221,10 +225,12 @@ def merge_groups(
     key_fields = _key_fields(df, keys)
     carry_fields = _key_fields(df, carry)
     out_fields = MERGE_OUTPUT if not carry else [T.StructField(f.name, f.dataType, True) for f in MERGE_OUTPUT]
-    schema = T.StructType(key_fields + out_fields + carry_fields)
+    st_fields = [T.StructField("st", T.DoubleType(), True)] if thresholds else []
+    schema = T.StructType(key_fields + out_fields + st_fields + carry_fields)
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in key_fields]
         + [pa.field("template_id", pa.int32()), pa.field("template", pa.string()), pa.field("count", pa.int64())]
+        + [pa.field("st", pa.float64()) for _ in st_fields]
         + [pa.field(f.name, _arrow_type(f.dataType)) for f in carry_fields]
     )
     n_pos = keys.index("n_tokens")
@@ -238,6 +244,8 @@ def merge_groups(
         data["template_id"] = [r[0] for r in rows]
         data["template"] = [r[1] for r in rows]
         data["count"] = [r[2] for r in rows]
+        if thresholds:
+            data["st"] = merger.st
         for c in carry:
             data[c] = [None] * len(rows)
         return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
@@ -246,6 +254,8 @@ def merge_groups(
         n = len(joined)
         data = {name: [key[i]] * n for i, name in enumerate(keys)}
         data.update(template_id=[t for _, t in joined], template=[None] * n, count=[None] * n)
+        if thresholds:
+            data["st"] = [None] * n
         for j, c in enumerate(carry):
             data[c] = [vals[j] for vals, _ in joined]
         return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
@@ -326,22 +336,61 @@ def partial_templates(
     )
 
 
+def _merge_order() -> list[Column]:
+    """Partials by count descending, then template, threshold, shard and ordinal: a total order."""
+    return [F.col("count").desc(), F.col("template"), F.col("st"), F.col("shard"), F.col("ordinal")]
+
+
+def _as_partials(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Templates merged from a group of shards, in the form of one shard's partial templates."""
+    number = F.col("template_id") - 1
+    return merged.select(*keys, F.col("group").alias("shard"), number.alias("ordinal"), number.alias("cluster_no"), "template", "count", "st")
+
+
 def merge_templates(
     partials: DataFrame,
     by: Sequence[str] = ("log_type",),
     order: Sequence[Column | str] | None = None,
     default_st: float = DEFAULT_ST,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """Merge partial templates per ``(by..., n_tokens)``, summing counts.
 
-    Without ``order``, partials are taken by count descending, then template,
-    threshold, shard and ordinal, which gives a total order.
+    Groups of a few shards are merged in parallel, then their results, and so on, so no
+    task gets the partials of all ``shards``.  Without ``order``, partials are taken by
+    count descending, then template, threshold, shard and ordinal.
     """
     if "n_tokens" not in partials.columns:
         partials = with_template_tokens(partials)
-    if order is None:
-        order = [F.col("count").desc(), F.col("template"), F.col("st"), F.col("shard"), F.col("ordinal")]
-    return merge_groups(partials, [*by, "n_tokens"], order, default_st=default_st)
+    keys, order = [*by, "n_tokens"], _merge_order() if order is None else order
+    while shards > FAN_IN:
+        grouped = partials.withColumn("group", F.floor(F.col("shard") / FAN_IN).cast("int"))
+        partials = _as_partials(merge_groups(grouped, [*keys, "group"], order, default_st=default_st, thresholds=True), keys)
+        shards = -(-shards // FAN_IN)
+    return merge_groups(partials, keys, order, default_st=default_st)
+
+
+def merge_with_members(partials: DataFrame, by: Sequence[str], shards: int) -> tuple[DataFrame, DataFrame]:
+    """The merged templates, and for every partial (shard, cluster_no) the ``template_id`` it ended in.
+
+    Merges in the same levels as :func:`merge_templates`.  Each level says which template
+    a partial joined; following these links leads to the last level.
+    """
+    keys, place = [*by, "n_tokens"], ["shard", "cluster_no"]
+    links = partials.select(*keys, *(F.col(c).alias(f"own_{c}") for c in place), *place)
+    while True:
+        group = F.floor(F.col("shard") / FAN_IN) if shards > FAN_IN else F.lit(0)
+        grouped = partials.withColumn("group", group.cast("int"))
+        merged = cut_lineage(merge_groups(grouped, [*keys, "group"], _merge_order(), carry=place, thresholds=True))
+        joined = merged.filter(F.col("template").isNull()).select(*keys, *place, "group", (F.col("template_id") - 1).alias("next"))
+        links = links.join(joined, [*keys, *place]).select(
+            *keys, *(f"own_{c}" for c in place), F.col("group").alias("shard"), F.col("next").alias("cluster_no")
+        )
+        templates = merged.filter(F.col("template").isNotNull())
+        if shards <= FAN_IN:
+            members = links.select(*keys, *(F.col(f"own_{c}").alias(c) for c in place), (F.col("cluster_no") + 1).alias("template_id"))
+            return templates.select(*keys, "template_id", "template", "count"), members
+        partials, shards = _as_partials(templates, keys), -(-shards // FAN_IN)
 
 
 def mine_templates(
@@ -361,7 +410,7 @@ def mine_templates(
     """
     lines = distinct_lines(masked_usable_lines(records, preset), by=by, order=())
     partials = partial_templates(lines, by, shards, depth, max_children, st, auto_st)
-    return merge_templates(partials, by)
+    return merge_templates(partials, by, shards=shards)
 
 
 def mine_templates_with_members(
@@ -391,10 +440,7 @@ def mine_templates_with_members(
     partials = folded.filter(F.col("member").isNull()).drop("member")
     line_cluster = folded.filter(F.col("member").isNotNull()).select(*by, "n_tokens", "shard", "cluster_no",
                                                                     F.col("member").alias("line"))
-    order = [F.col("count").desc(), F.col("template"), F.col("st"), F.col("shard"), F.col("ordinal")]
-    merged = cut_lineage(merge_groups(partials, [*by, "n_tokens"], order, carry=["shard", "cluster_no"]))
-    templates = merged.filter(F.col("template").isNotNull()).drop("shard", "cluster_no")
-    cluster_template = merged.filter(F.col("template").isNull()).select(*by, "n_tokens", "shard", "cluster_no", "template_id")
+    templates, cluster_template = merge_with_members(partials, by, shards)
     members = line_cluster.join(cluster_template, [*by, "n_tokens", "shard", "cluster_no"]).select(
         *by, "line", "n_tokens", "template_id"
     )
@@ -420,7 +466,7 @@ def mine_templates_in_order(
     """
     distinct = distinct_lines(lines, by, order)
     partials = partial_templates(distinct, by, shards, depth, max_children, st, auto_st, order="first")
-    return merge_templates(partials, by, [F.col("cluster_no"), F.col("shard")])
+    return merge_templates(partials, by, [F.col("cluster_no"), F.col("shard")], shards=shards)
 
 
 def generalize(lines: DataFrame, by: Sequence[str], tokens: str = "tokens", weight: str | None = None) -> DataFrame:

@@ -195,7 +195,7 @@ def extend_catalog(lines: DataFrame, templates: DataFrame, shards: int = DEFAULT
     """
     matched = cut_lineage(match_lines(lines, templates))
     unknown = matched.where(F.col("template_id").isNull()).drop("template_id", "similarity")
-    mined = cut_lineage(merge_templates(partial_templates(unknown, shards=shards)))
+    mined = cut_lineage(merge_templates(partial_templates(unknown, shards=shards), shards=shards))
     added = catalog_upsert(templates, mined).where("is_new").drop("is_new")
     return templates.unionByName(added.withColumn("created_at", F.current_timestamp()), allowMissingColumns=True), matched
 

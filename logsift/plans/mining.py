@@ -53,7 +53,7 @@ def template_mining_job(
     """Merged templates per log type, ranked by count (the flagship miner)."""
     lines = distinct_lines(masked_lines(spark, base), by=["log_type"])
     parts = partial_templates(lines, ["log_type"], shards, depth, max_children, st, auto_st)
-    merged = merge_templates(parts, ["log_type"])
+    merged = merge_templates(parts, ["log_type"], shards=shards)
     ranked = rank_within(merged, ["log_type"], merged_order())
     return ranked.select("log_type", F.col("rank").cast("int"), "n_tokens", "template_id", "template", "count")
 
@@ -179,7 +179,7 @@ def parameter_sweep_job(spark: SparkSession, base: str, shards: int = DEFAULT_SH
     grid = validate_mining_grid(spark, base).select("log_type", *[F.col(p).alias(k) for p, k in zip(SETTING, keys)])
     per_setting = lines.join(broadcast_if_small(grid, 100_000), "log_type")
     parts = partial_templates(per_setting, ["log_type"], shards, param_cols=dict(zip(SETTING, keys)))
-    merged = merge_templates(parts, ["log_type", *keys])
+    merged = merge_templates(parts, ["log_type", *keys], shards=shards)
     by = ["log_type", *keys]
     out = merged.groupBy(*by).agg(F.count(F.lit(1)).alias("num_templates"), metrics.wildcard_share().alias("wildcard_ratio"))
     out = out.join(totals, "log_type")
@@ -223,7 +223,7 @@ def mine_csv_folder(
     """
     rows = typed_records(read_logs(spark, paths, multi_line)).filter(F.length("value") > 0)
     lines = cut_lineage(distinct_lines(with_masked_lines(rows), order=(), keep_empty=True))
-    templates = cut_lineage(merge_templates(partial_templates(lines.filter("n_tokens > 0"), shards=shards)))
+    templates = cut_lineage(merge_templates(partial_templates(lines.filter("n_tokens > 0"), shards=shards), shards=shards))
     write_template_files(templates, out)
     totals = lines.groupBy("log_type").agg(
         F.sum("weight").alias("total_lines"), F.sum(F.when(F.col("n_tokens") > 0, F.col("weight"))).alias("mined_lines")

@@ -18,9 +18,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -289,15 +290,15 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
             miner = TemplateMiner(n_tokens, depth, max_children, st, auto_st)
         weights: Counter[str] = Counter()
         for pdf in pdfs:
-            weights.update(pdf["line"])
-        before = {i: (miner.count[i], miner.st[i], tuple(miner.tokens[i])) for i in range(miner.size)}
+            for line, weight in zip(pdf["line"], pdf["weight"]):
+                weights[line] += weight
+        before = list(zip(miner.count, miner.st, map(tuple, miner.tokens)))
         for line, weight in sorted(weights.items(), key=lambda w: (-w[1], w[0])):
             miner.add(line.split(" "), weight)
         state.update((json.dumps(miner.to_state()),))
-        changed = [
-            i for i in range(miner.size)
-            if before.get(i) != (miner.count[i], miner.st[i], tuple(miner.tokens[i]))
-        ]
+        thresholds = miner.st
+        now = zip(miner.count, thresholds, map(tuple, miner.tokens))
+        changed = [i for i, template in enumerate(now) if i >= len(before) or before[i] != template]
         yield pd.DataFrame(
             {
                 "log_type": [log_type] * len(changed),
@@ -306,13 +307,25 @@ def mining_state_fn(depth: int, max_children: int, st: float, auto_st: bool):
                 "ordinal": changed,
                 "template": [miner.template(i) for i in changed],
                 "count": [miner.count[i] for i in changed],
-                "st": [float(miner.st[i]) for i in changed],
+                "st": thresholds[changed],
             }
         )
 
     return update
 
 
+def count_equal_lines(lines: DataFrame) -> DataFrame:
+    """Rows with ``weight`` for each Arrow batch of equal rows, so that a frequent line is shuffled as a few rows."""
+    schema = f"{', '.join(f'{name} {kind}' for name, kind in lines.dtypes)}, weight long"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([([], "count_all")])
+            yield from counted.rename_columns([*batch.schema.names, "weight"]).to_batches()
+
+    return lines.mapInArrow(count, schema)
+
+
 def template_mining_stream(
     records: DataFrame, depth: int = DEFAULT_DEPTH, max_children: int = DEFAULT_MAX_CHILDREN,
     st: float = DEFAULT_ST, auto_st: bool = False, shards: int = DEFAULT_SHARDS,
@@ -326,7 +339,7 @@ def template_mining_stream(
     lines = with_masked_lines(usable_records(records))
     shard = F.pmod(F.xxhash64("line"), F.lit(shards)).cast("int").alias("shard")
     lines = lines.select("log_type", F.col("n_tokens").cast("int"), shard, "line")
-    return lines.groupBy("log_type", "n_tokens", "shard").applyInPandasWithState(
+    return count_equal_lines(lines).groupBy("log_type", "n_tokens", "shard").applyInPandasWithState(
         mining_state_fn(depth, max_children, st, auto_st), MINED_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.NoTimeout,
     )

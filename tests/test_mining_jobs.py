@@ -87,14 +87,20 @@ def shard_fold_python(spark, folder, shards=16, **settings):
             m.add(line.split(" "), int(w))
         parts += [(lt, int(n), shard, o, t, c, s) for o, _, t, c, s in m.export()]
     p = pd.DataFrame(parts, columns=["log_type", "n_tokens", "shard", "ordinal", "template", "count", "st"])
-    merged = []
-    p = p.sort_values(["count", "template", "st", "shard", "ordinal"], ascending=[False, True, True, True, True])
-    for (lt, n), grp in p.groupby(["log_type", "n_tokens"]):
-        mg = TemplateMerger(int(n))
-        for t, c, s in zip(grp.template, grp["count"], grp.st):
-            mg.add(t.split(), int(c), s)
-        merged += [(lt, int(n), tid, t, c) for tid, t, c in mg.export()]
-    return p, pd.DataFrame(merged, columns=["log_type", "n_tokens", "template_id", "template", "count"])
+    level = p
+    while True:  # groups of four shards first, then their results
+        last = shards <= 4
+        ranked = level.assign(group=0 if last else level["shard"] // 4)
+        ranked = ranked.sort_values(["count", "template", "st", "shard", "ordinal"], ascending=[False, True, True, True, True])
+        rows = []
+        for (lt, n, group), grp in ranked.groupby(["log_type", "n_tokens", "group"]):
+            mg = TemplateMerger(int(n))
+            for t, c, s in zip(grp.template, grp["count"], grp.st):
+                mg.add(t.split(), int(c), s)
+            rows += [(lt, int(n), group, i - 1, t, c, s) for (i, t, c), s in zip(mg.export(), mg.st)]
+        level, shards = pd.DataFrame(rows, columns=p.columns), -(-shards // 4)
+        if last:
+            return p, level.assign(template_id=level.ordinal + 1)[["log_type", "n_tokens", "template_id", "template", "count"]]
 
 
 def test_distributed_miner_equals_python_replay(spark, folder, typed):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logsift.functions.text import floor_ts
 from logsift.operators.matching import match_lines
 from logsift.plans import catalog as cat
+from logsift.plans.common import masked_records
 from logsift.plans import gateway, mining, records
 from logsift.sources.tables import LOG_RECORDS_SCHEMA
 from logsift.streaming import jobs
@@ -93,7 +94,7 @@ def test_new_line_alerts_once_and_counts_equal_batch(spark, data_dir, tmp_path):
     jobs.new_line_alerts_into(spark, src, cat.catalog(spark, base), root, max_files=1)
     write_parts(src, base, 4, 2, 4)
     got = jobs.new_line_alerts_into(spark, src, cat.catalog(spark, base), root, max_files=1)
-    unmatched = cat.labelled_rows(spark, base).filter((F.col("n_tokens") > 0) & F.col("template_id").isNull())
+    unmatched = match_lines(masked_records(spark, base), cat.catalog(spark, base)).filter((F.col("n_tokens") > 0) & F.col("template_id").isNull())
     want = unmatched.groupBy("log_type", "line").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("lines"))
     assert_same_rows(got, spark_rows(want))
     alerts = jobs.read_batches(spark, os.path.join(root, "alerts"), got.select("log_type", "line", "first_ts").schema)
