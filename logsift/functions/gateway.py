@@ -25,6 +25,8 @@ STATUS = r'(?U)HTTP/\d(?:\.\d)?"\s+(\d{3})'
 TRACE_ID = r'"([a-f0-9]{8}-[a-f0-9]{4}-[a-f0-9]{4}-[a-f0-9]{4}-[a-f0-9]{12})"'
 SERVICE = r'(?U)"(\w[\w.-]*):\d{2,5}"'
 TCP_TARGET = r'(?U)"(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}):(\d{2,5})"\s+outbound\|(\d+)'
+# After the request: status, flags, two details, a quoted reason, bytes in and out, then milliseconds.
+DURATION = r'(?U)"[A-Z]+\s+/\S*?\s+HTTP/\d(?:\.\d)?"(?:\s+\S+){4}\s+"[^"]*"(?:\s+\S+){2}\s+([0-9]{1,15})(?!\S)'
 # A path segment that names an entity rather than a route: upper case, digits, `_`, `-`.
 ID_SEGMENT = r"^[A-Z0-9_\-]+\z"
 

@@ -61,3 +61,18 @@ def top_k_coverage(templates: DataFrame, by: Sequence[str] = ("log_type",), k: i
 def log_counts(records: DataFrame, by: Sequence[str] = ("log_type", "source_file")) -> DataFrame:
     """Rows per log type and file, per log type (file NULL) and overall (both NULL)."""
     return records.rollup(*by).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def percentiles(rows: DataFrame, by: Sequence[str], value: str, names: dict[str, int]) -> DataFrame:
+    """Per group the smallest value that at least so many percent don't exceed, one column per entry of ``names``.
+
+    Also ``values`` (how many), ``smallest``, ``largest`` and ``total``.  Exact: equal values
+    are counted first, so what is put in order are different values, not rows.
+    """
+    counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    ranked = counts.withColumn("_upto", F.sum("_n").over(group.orderBy(value))).withColumn("_all", F.sum("_n").over(group))
+    found = [F.min(F.when(100 * F.col("_upto") >= p * F.col("_all"), F.col(value))).alias(name) for name, p in names.items()]
+    return ranked.groupBy(*by).agg(
+        *found, F.sum("_n").alias("values"), F.min(value).alias("smallest"), F.max(value).alias("largest"), F.sum(F.col(value) * F.col("_n")).alias("total")
+    )

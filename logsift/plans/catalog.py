@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.text import ENVOY, SERVICE, epoch_seconds
 from logsift.operators.matching import catalog_templates, match_lines, score_pairs
-from logsift.operators.mining import DEFAULT_SHARDS, generalize, merge_templates, partial_templates
+from logsift.operators.mining import DEFAULT_SHARDS, generalize, merge_templates, mine_templates_with_members, partial_templates
 from logsift.operators.ranking import rank_within, with_share
 from logsift.operators.records import distinct_lines, usable_records, with_masked_lines
 from logsift.plans.common import cut_lineage, records, written_table
@@ -200,6 +200,39 @@ def extend_catalog(lines: DataFrame, templates: DataFrame, shards: int = DEFAULT
     return templates.unionByName(added.withColumn("created_at", F.current_timestamp()), allowMissingColumns=True), matched
 
 
+def mining_accuracy_report(spark: SparkSession, base: str) -> DataFrame:
+    """Where mined templates and catalogue templates share lines, which shows splits and mix-ups.
+
+    The accuracy over all pairs of records is written beside it, see :func:`pair_accuracy`.
+    """
+    lines = cut_lineage(match_lines(distinct_masked_lines(spark, base), catalog(spark, base)))
+    templates, members = mine_templates_with_members(lines.select("log_type", "line", "n_tokens", "weight"))
+    texts = templates.select("log_type", "n_tokens", F.col("template_id").alias("mined"), F.col("template").alias("mined_template"))
+    mined = members.withColumnRenamed("template_id", "mined").join(texts, ["log_type", "n_tokens", "mined"])
+    both = lines.join(mined.select("log_type", "line", "mined_template"), ["log_type", "line"])
+    shared = cut_lineage(both.groupBy("log_type", "mined_template", "template_id").agg(F.sum("weight").alias("lines")))
+    written_table(pair_accuracy(shared), "mining-accuracy")
+    shared = with_share(shared, "lines", ["log_type", "mined_template"], "mined_share")
+    shared = with_share(shared, "lines", ["log_type", "template_id"], "catalog_share")
+    return shared.select("log_type", "mined_template", "template_id", "lines", "mined_share", "catalog_share")
+
+
+def pair_accuracy(shared: DataFrame) -> DataFrame:
+    """Precision, recall and F-measure per log type over pairs of records that have a catalogue template."""
+    known = shared.filter(F.col("template_id").isNotNull())
+
+    def pairs(*by: str) -> DataFrame:
+        sizes = known.groupBy("log_type", *by).agg(F.sum("lines").cast("double").alias("n"))
+        return sizes.groupBy("log_type").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("_".join(["in", *by])))
+
+    out = pairs("mined_template", "template_id").join(pairs("mined_template"), "log_type").join(pairs("template_id"), "log_type")
+    same = F.col("in_mined_template_template_id")
+    return out.select(
+        "log_type", F.try_divide(same, F.col("in_mined_template")).alias("precision"), F.try_divide(same, F.col("in_template_id")).alias("recall"),
+        F.try_divide(2 * same, F.col("in_mined_template") + F.col("in_template_id")).alias("f_measure"),
+    )
+
+
 def extend_catalog_from_logs(spark: SparkSession, base: str) -> DataFrame:
     """Write the catalogue extended by the templates of new lines; report lines and templates per log type."""
     old = catalog(spark, base)

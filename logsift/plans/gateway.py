@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.gateway import HTTP, TCP, gateway_kind, normalize_path
+from logsift.functions.gateway import DURATION, HTTP, TCP, gateway_kind, normalize_path
+from logsift.operators.metrics import percentiles
 from logsift.operators.ranking import global_rank, top_k, with_share
 from logsift.plans.common import (
     SQL_DIGIT,
@@ -96,6 +97,18 @@ def gateway_error_share(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("error_share", F.try_divide(F.col("errors").cast("double"), F.col("with_status")))
 
 
+def gateway_latency_report(spark: SparkSession, base: str) -> DataFrame:
+    """Response times per call: how many calls, median, slow and slowest ones, and the time in total.
+
+    The duration is the eighth field after the request line; lines without it are left out.
+    """
+    ms = F.nullif(F.regexp_extract("value", DURATION, 1), F.lit("")).cast("long")
+    rows = labelled_gateway_rows(spark, base).filter((F.col("kind") == HTTP) & F.col("method").isNotNull()).withColumn("ms", ms)
+    by = ["env", "method", "norm_path"]
+    found = percentiles(rows.filter(F.col("ms").isNotNull()), by, "ms", {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99})
+    return found.select(*by, F.col("values").alias("calls"), "p50_ms", "p95_ms", "p99_ms", F.col("largest").alias("max_ms"), F.col("total").alias("total_ms"))
+
+
 def tcp_target_counts(spark: SparkSession, base: str) -> DataFrame:
     """Outbound TCP connections per upstream target and port."""
     df = labelled_gateway_rows(spark, base).filter(F.col("kind") == TCP)
@@ -122,13 +135,18 @@ def gateway_pattern_report(spark: SparkSession, base: str) -> DataFrame:
     return global_rank(counts, [F.col("lines").desc(), F.col("pattern")]).select("pattern", "lines", "rank")
 
 
+def write_pattern_counts(report: DataFrame, out: str) -> None:
+    """Write ``count<TAB>pattern`` lines, largest first, after a header line."""
+    write_counts(report, out, count="lines", text="pattern", header=("count", "pattern"), order="rank")
+
+
 def write_gateway_pattern_report(spark: SparkSession, base: str, out: str) -> dict:
     """Write ``count<TAB>pattern`` lines, largest first, after a header line.
 
     Returns the number of distinct patterns and of gateway lines.
     """
     report = gateway_pattern_report(spark, base)
-    write_counts(report, out, count="lines", text="pattern", header=("count", "pattern"), order="rank")
+    write_pattern_counts(report, out)
     totals = report.agg(F.count(F.lit(1)).alias("patterns"), F.sum("lines").alias("lines")).first()
     return {"patterns": totals["patterns"], "lines": totals["lines"] or 0}
 

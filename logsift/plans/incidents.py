@@ -72,3 +72,27 @@ def instance_mix_outliers(spark: SparkSession, base: str) -> DataFrame:
     whole = 2.0 * F.col("records") * F.col("peer_records")
     distance = F.when(F.col("peer_records") > 0, (F.col("apart") + unshared).cast("double") / whole)
     return out.select("env", "cmdb_id", "service", "records", "peer_records", distance.alias("distance"))
+
+
+def anomalous_log_windows(spark: SparkSession, base: str, width: int = 600) -> DataFrame:
+    """How unlike its usual mix of templates an instance logs in each window, and what stands out.
+
+    ``score`` is the likelihood ratio statistic of the window's counts against the
+    instance's shares over all time: 0 for the usual mix, and larger the less likely.
+    """
+    rows = label_log_records(spark, base).filter(F.col("ts").isNotNull()).withColumn("seconds", F.unix_seconds("ts"))
+    start = (F.col("seconds") - F.pmod("seconds", F.lit(width))).alias("start")
+    category = F.struct("log_type", "template_id").alias("category")
+    seen = cut_lineage(rows.groupBy("env", "cmdb_id", start, category).agg(F.count("*").alias("seen")))
+    usual = seen.groupBy("env", "cmdb_id", "category").agg(F.sum("seen").alias("usual"))
+    in_all = seen.groupBy("env", "cmdb_id").agg(F.sum("seen").alias("in_all"))
+    windows = seen.groupBy("env", "cmdb_id", "start").agg(F.sum("seen").alias("records"))
+    both = seen.join(usual, ["env", "cmdb_id", "category"]).join(in_all, ["env", "cmdb_id"]).join(windows, ["env", "cmdb_id", "start"])
+    surprise = F.col("seen") * F.ln(F.col("seen").cast("double") * F.col("in_all") / (F.col("records").cast("double") * F.col("usual")))
+    out = both.withColumn("surprise", surprise).groupBy("env", "cmdb_id", "start", "records").agg(
+        F.sum("surprise").alias("total"), F.max_by("category", F.struct("surprise", "category")).alias("top")
+    )
+    return out.select(
+        "env", "cmdb_id", F.timestamp_seconds("start").alias("window"), "records", F.greatest(F.round(2 * F.col("total"), 6), F.lit(0.0)).alias("score"),
+        F.col("top.log_type").alias("top_log_type"), F.col("top.template_id").alias("top_template_id"),
+    )

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.text import WILDCARD, raw_tokens, split_template
+from logsift.functions.text import WILDCARD, epoch_seconds, raw_tokens, split_template
 from logsift.operators.matching import broadcast_if_small, match_lines
+from logsift.operators.metrics import percentiles
 from logsift.operators.ranking import top_k
 from logsift.operators.records import usable_records, with_masked_lines
 from logsift.plans.catalog import catalog
@@ -29,20 +30,44 @@ def structured_records(spark: SparkSession, base: str) -> DataFrame:
     rows = with_masked_lines(usable_records(records(spark, base)))
     rows = match_lines(rows, catalog(spark, base), tokens=F.col("tokens"))
     templates = catalog(spark, base).select("template_id", split_template("template").alias("template"))
-    rows = rows.select("source_file", "file_row", "env", "log_type", "template_id", raw_tokens("value", "log_type").alias("raw"))
+    ts = F.timestamp_seconds(epoch_seconds("timestamp")).alias("ts")
+    rows = rows.select("source_file", "file_row", "env", "log_type", ts, "template_id", raw_tokens("value", "log_type").alias("raw"))
     both = F.arrays_zip("raw", "template")
     numbered = F.transform(both, lambda t, i: F.struct((i + 1).alias("position"), t["raw"].alias("raw"), t["template"].alias("template")))
     varied = F.filter(numbered, lambda t: t["raw"] != t["template"])
     rows = rows.join(templates, "template_id", "left").withColumn("varied", F.when(F.col("template_id").isNotNull(), varied))
     return rows.select(
-        "source_file", "file_row", "env", "log_type", "template_id",
+        "source_file", "file_row", "env", "log_type", "ts", "template_id",
         F.col("varied.position").alias("positions"), F.col("varied.raw").alias("params"),
     ).distinct()
 
 
 def structured_log_table(spark: SparkSession, base: str) -> DataFrame:
     """The structured records, written as a table partitioned by environment and log type."""
-    return written_table(structured_records(spark, base), "structured-logs", ["env", "log_type"])
+    return written_table(structured_records(spark, base).drop("ts"), "structured-logs", ["env", "log_type"])
+
+
+# Characters around a value, and a value that is a number: an optional name, the number, its unit.
+_AROUND = r"^[^\p{L}\p{Nd}-]+|[^\p{L}\p{Nd}-]+\z"
+_READING = r"^(?:[\p{L}\p{Nd}_.-]+=)?(-?[0-9]+(?:\.[0-9]+)?)([A-Za-z]{0,3})\z"
+
+
+def message_number_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly figures of the numbers that vary in messages, such as times and amounts.
+
+    Each position of a template and each unit is a series of its own; units are not
+    converted.
+    """
+    rows = structured_records(spark, base).filter(F.col("template_id").isNotNull() & F.col("ts").isNotNull())
+    params = rows.select("env", "template_id", F.date_trunc("hour", "ts").alias("hour"), F.explode(F.arrays_zip("positions", "params")).alias("p"))
+    bare = F.regexp_replace("p.params", _AROUND, "")
+    numbers = params.withColumn("bare", bare).select(
+        "env", "template_id", F.col("p.positions").alias("position"), F.regexp_extract("bare", _READING, 2).alias("unit"), "hour",
+        F.nullif(F.regexp_extract("bare", _READING, 1), F.lit("")).cast("double").alias("reading"),
+    )
+    by = ["env", "template_id", "position", "unit", "hour"]
+    found = percentiles(numbers.filter(F.col("reading").isNotNull()), by, "reading", {"median": 50, "p95": 95})
+    return found.select(*by, F.col("values").alias("readings"), F.col("smallest").alias("min_value"), "median", "p95", F.col("largest").alias("max_value"))
 
 
 def matched_lines(spark: SparkSession, base: str) -> DataFrame:
