@@ -1,53 +1 @@
 """Column-level building blocks: masks, tokens, gateway fields, routes, similarity."""
-
-from logsift.functions.gateway import (
-    call_pattern,
-    gateway_fields,
-    gateway_kind,
-    label_gateway,
-    normalize_path,
-    parse_gateway,
-)
-from logsift.functions.routing import generalize_tokens, route_key, route_levels, similarity, wildcards
-from logsift.functions.text import (
-    MASK_PRESETS,
-    WILDCARD,
-    classify,
-    epoch_seconds,
-    epoch_to_ts,
-    floor_ts,
-    is_usable,
-    join_tokens,
-    log_type_by_suffix,
-    mask,
-    mask_by_type,
-    strip_value,
-    tokenize,
-)
-
-__all__ = [
-    "MASK_PRESETS",
-    "WILDCARD",
-    "call_pattern",
-    "classify",
-    "epoch_seconds",
-    "epoch_to_ts",
-    "floor_ts",
-    "gateway_fields",
-    "gateway_kind",
-    "generalize_tokens",
-    "is_usable",
-    "join_tokens",
-    "label_gateway",
-    "log_type_by_suffix",
-    "mask",
-    "mask_by_type",
-    "normalize_path",
-    "parse_gateway",
-    "route_key",
-    "route_levels",
-    "similarity",
-    "strip_value",
-    "tokenize",
-    "wildcards",
-]
