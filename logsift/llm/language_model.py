@@ -1,22 +1,30 @@
-"""Word pair language model in a memory-mapped trie, for scoring texts.
+"""Three-word language model in a memory-mapped trie, for scoring texts.
 
-The probability of a word after another is its pair count, smoothed by the word's own
-share: (pairs + WEIGHT * share) / (count of the first word + WEIGHT).  The sum over all
-words, with one more for unknown words, is 1.
+The probability of a word after two others is its count there, smoothed by its probability
+after the second one alone, which is smoothed by the word's own share:
 
-The trie has two levels, each cut into files of bounded size in key order:
+- after one word: (pairs + WEIGHT * share) / (count of the first word + WEIGHT);
+- after two: (triples + WEIGHT * probability after one) / (count of the pair + WEIGHT).
+
+Each sum over all words, with one more for unknown words, is 1.  A context that never
+occurred leaves the word to the next shorter one.
+
+The trie has three levels, cut into files of bounded size in key order:
 
 - words, as sorted 63-bit hashes in Elias-Fano code, with their counts.  A word's place
   among all is its number;
-- successors: per first word a monotone pointer to its run of next words.  A run's
-  numbers continue from the last one before it, so that the whole level is one sorted
-  sequence in Elias-Fano code; each entry has its probability as a 16-bit step.
+- second words: per first word a monotone pointer to its run of next words.  A run's
+  numbers continue from the last one before it, so that a file's level is one sorted
+  sequence in Elias-Fano code.  Each entry has its probability and the part that its own
+  successors leave to shorter contexts, both as 16-bit steps;
+- third words, in the same way: a pointer and a run per pair, in the file of the pair.
 
-A pair is looked up by following the first word's pointers and searching the run for the
+A word is looked up by following its context's pointers and searching the run for the
 number relative to its start.  Files live in shared storage and are mapped, not loaded:
 tasks touch the pages that their words need, and the model may outgrow any machine's
 memory.  No file holds a whole level, and nothing of the model passes through the driver
-but the list of files.
+but the list of files.  One task holds the distinct words that follow a pair, not their
+repeats.
 """
 
 from __future__ import annotations
@@ -40,10 +48,15 @@ from xxhash import xxh64_intdigest
 from logsift.llm.elias_fano import EliasFano
 from logsift.sources.storage import run_folder
 
-#: Weight of a word's own share against its pair counts.
+#: Weight of the shorter context's probability against the counts of the longer one.
 WEIGHT = 5.0
 #: Steps of log10 in a stored probability, entries in a file, and words taken at a time.
 STEP, ENTRIES, WORDS = 1 / 2048, 2_000_000, 1_000_000
+#: Tokens counted in one task, up to so many tasks.  About SAMPLE tokens show where to part
+#: the pairs evenly; they have no influence on the model.
+TASK_TOKENS, TASKS, SAMPLE = 3_000_000, 50_000, 10_000_000
+#: Word hashes that a task remembers.
+REMEMBERED = 200_000
 #: Ends every text, and stands before its first word; no word holds white space.
 END = xxh64_intdigest(b"\n") >> 1
 
@@ -110,6 +123,19 @@ def _named(name: str, numbers: EliasFano) -> dict[str, np.ndarray]:
     return {f"{name}.{k}": v for k, v in numbers.arrays.items()}
 
 
+class _WordHashes(dict):
+    """63-bit hashes of words, remembered for the words seen lately."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = xxh64_intdigest(word) >> 1
+        return found
+
+
+_HASHES = _WordHashes()
+
+
 def _hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, an end after each text, and the tokens of each text."""
     words = [(t or "").encode().lower().split() for t in texts]
@@ -117,7 +143,7 @@ def _hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     out = np.empty(sizes.sum(), np.uint64)
     at = 0
     for own in words:
-        out[at : at + len(own)] = np.array([xxh64_intdigest(w) for w in own], np.uint64) >> np.uint64(1)
+        out[at : at + len(own)] = np.fromiter(map(_HASHES.__getitem__, own), np.uint64, len(own))
         at += len(own) + 1
         out[at - 1] = END
     return out, sizes
@@ -135,14 +161,17 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
                 start, size = row + 1, 0
 
 
-def _lookup(level: Level, keys: np.ndarray, ask: Callable[[dict, int, np.ndarray], np.ndarray], missing: int) -> np.ndarray:
-    """Answers for sorted keys, file by file; ``missing`` where no file can have the key."""
+def _lookup(level: Level, keys: np.ndarray, ask: Callable[..., np.ndarray], missing: int, *more: np.ndarray) -> np.ndarray:
+    """Answers for sorted keys, file by file; ``missing`` where no file can have the key.
+
+    ``ask`` gets a file's arrays, the entries before it, and its part of the keys and of ``more``.
+    """
     out = np.full(len(keys), missing, np.int64)
     files = np.searchsorted(level.first, keys, "right") - 1
     edges = np.flatnonzero(np.diff(files, prepend=-2, append=len(level.files)))
     for a, b in zip(edges, edges[1:], strict=False):
         if files[a] >= 0:
-            out[a:b] = ask(_mapped(level.files[files[a]]), int(level.before[files[a]]), keys[a:b])
+            out[a:b] = ask(_mapped(level.files[files[a]]), int(level.before[files[a]]), *(x[a:b] for x in (keys, *more)))
     return out
 
 
@@ -173,37 +202,64 @@ def _pairs(hashes: np.ndarray, sizes: np.ndarray, level: Level) -> tuple[np.ndar
     return numbers[place], numbers[before], np.stack([counts[place], counts[before]])
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted (key, count) rows in blocks of about ENTRIES, with the counts of equal keys added up."""
-    keys, counts, size = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+def _successors(name: str, pointers: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """Runs of sorted words, each from its pointer to the next one; runs may be empty."""
+    sizes = np.diff(pointers)
+    sizes, ends = sizes[sizes > 0], pointers[1:][sizes > 0] - 1
+    base = np.cumsum(np.append(0, words[ends] + 1))[:-1]
+    rising = words + 1 + np.repeat(base, sizes)
+    return _named(f"{name}-pointer", EliasFano.encode(pointers)) | _named(f"{name}-word", EliasFano.encode(rising))
+
+
+def _find(arrays: dict[str, np.ndarray], name: str, run: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, found) of words in their runs."""
+    pointers, following = _part(arrays, f"{name}-pointer"), _part(arrays, f"{name}-word")
+    if not len(following):
+        return np.zeros(len(run), np.int64), np.zeros(len(run), bool)
+    inside = run < len(pointers) - 1
+    run = np.where(inside, run, 0)
+    start, stop = pointers.get(run).astype(np.int64), pointers.get(run + 1).astype(np.int64)
+    base = np.where(start > 0, following.get(np.maximum(start - 1, 0)), 0).astype(np.int64)
+    at, found = following.search(base + words + 1)
+    found &= inside & (at >= start) & (at < stop)
+    return np.where(found, at, 0), found
+
 
-    def merge() -> tuple[np.ndarray, np.ndarray]:
-        own, starts = np.unique(np.concatenate(keys), return_index=True)
-        return own, np.add.reduceat(np.concatenate(counts), starts) if len(own) else own
+def _steps(chance: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-np.log10(chance) / STEP), 65535).astype(np.uint16)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted (key, next, n) rows in blocks of about ENTRIES, equal ones added up and no key in two blocks."""
+    parts, size = [], 0
+
+    def merge() -> list[np.ndarray]:
+        keys, following, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+        starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(following) != 0)))
+        return [keys[starts], following[starts], np.add.reduceat(counts, starts)]
 
     for batch in batches:
-        keys.append(batch.column(0).to_numpy())
-        counts.append(batch.column(1).to_numpy())
-        size += batch.num_rows
+        if batch.num_rows:
+            parts.append([column.to_numpy() for column in batch.columns])
+            size += batch.num_rows
         if size >= ENTRIES:
-            own, total = merge()
-            yield own[:-1], total[:-1]
-            keys, counts, size = [own[-1:]], [total[-1:]], 1  # more of the last key may follow
-    if size:
-        yield merge()
+            rows = merge()
+            cut = np.searchsorted(rows[0], rows[0][-1])  # more of the last key may follow
+            if cut:
+                yield tuple(column[:cut] for column in rows)
+            parts, size = [[column[cut:] for column in rows]], 0
+    if parts:
+        yield tuple(merge())
 
 
-def _write_level(rows: DataFrame, build: Callable[[np.ndarray, np.ndarray], str]) -> tuple[Level, int]:
-    """Cut (key, n) rows into sorted files; also returns the sum of n."""
-    path = run_folder(rows.sparkSession, "ngram-counts")
-    rows.write.parquet(path)  # read twice, as ranges are drawn from a sample
-    ordered = rows.sparkSession.read.parquet(path).repartitionByRange("key").sortWithinPartitions("key")
+def _write_level(ordered: DataFrame, build: Callable[[np.ndarray, np.ndarray, np.ndarray], str]) -> tuple[Level, int]:
+    """Cut (key, next, n) rows, sorted within ranges of keys, into files; also returns the sum of n."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _merged(batches):
-            if len(keys):
-                row = {"first": [int(keys[0])], "entries": [len(keys)], "total": [int(counts.sum())], "file": [build(keys, counts)]}
-                yield pa.RecordBatch.from_pydict(row)
+        for keys, following, counts in _merged(batches):
+            entries = 1 + np.count_nonzero(np.diff(keys))
+            row = {"first": [int(keys[0])], "entries": [entries], "total": [int(counts.sum())], "file": [build(keys, following, counts)]}
+            yield pa.RecordBatch.from_pydict(row)
 
     found = sorted(ordered.mapInArrow(write, "first long, entries long, total long, file string").collect())
     sizes = np.array([r["entries"] for r in found], np.int64)
@@ -212,7 +268,7 @@ def _write_level(rows: DataFrame, build: Callable[[np.ndarray, np.ndarray], str]
 
 
 def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) -> NgramModel:
-    """Count the words and word pairs of all texts and write the trie to the checkpoint folder.
+    """Count the words, pairs and triples of words of all texts and write the trie to the checkpoint folder.
 
     Letters A to Z count as lower case; words are parted by ASCII white space.  A null
     text counts as empty, and has only its end.  No rows give a model without words.
@@ -224,56 +280,76 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
             keys, counts = np.unique(hashes.astype(np.int64), return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys, "n": counts})
 
-    def word_file(keys: np.ndarray, counts: np.ndarray) -> str:
+    def word_file(keys: np.ndarray, _: np.ndarray, counts: np.ndarray) -> str:
         return _save(folder, _named("hash", EliasFano.encode(keys)) | {"count": counts})
 
-    counted = texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    level, tokens = _write_level(counted, word_file)
+    counted = texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.lit(0).cast("long").alias("next"), F.sum("n").alias("n"))
+    path = run_folder(docs.sparkSession, "word-counts")
+    counted.write.parquet(path)  # read twice, as ranges are drawn from a sample
+    counted = docs.sparkSession.read.parquet(path)
+    level, tokens = _write_level(counted.repartitionByRange("key").sortWithinPartitions("key"), word_file)
     distinct = int(level.before[-1]) + len(_part(_mapped(level.files[-1]), "hash")) if level.files else 0
     if distinct >= 1 << 31:
         raise ValueError("more than 2**31 distinct words")
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def some_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, sizes in _blocks(batches, 0):
             word, before, _ = _pairs(hashes, sizes, level)
-            keys, counts = np.unique(before << 32 | word, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": keys, "n": counts})
+            yield pa.RecordBatch.from_pydict({"key": (before << 32 | word)[::100]})
+
+    tasks = min(tokens // TASK_TOKENS + 1, TASKS)
+    sample = texts.sample(min(1.0, SAMPLE / max(tokens, 1)), seed=1).mapInArrow(some_pairs, "key long") if tasks > 1 else None
+    seen = np.sort(sample.toArrow()["key"].to_numpy()) if sample else np.zeros(0, np.int64)
+    cuts = seen[len(seen) * np.arange(1, tasks) // tasks] if len(seen) else seen
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes, sizes in _blocks(batches, 0):
+            word, before, _ = _pairs(hashes, sizes, level)
+            following = np.append(word[1:] + 1, 0)
+            following[np.cumsum(sizes) - 1] = 0  # nothing follows an end
+            keys = before << 32 | word
+            order = np.lexsort((following, keys))
+            keys, following = keys[order], following[order]
+            starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(following) != 0)))
+            keys, counts = keys[starts], np.diff(starts, append=len(order))
+            task = np.searchsorted(cuts, keys, "right").astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"key": keys, "next": following[starts], "n": counts, "task": task})
 
     def count_of(arrays: dict, before: int, keys: np.ndarray) -> np.ndarray:
         return arrays["count"][keys - before]
 
     by_number = Level(level.before, level.before, level.files)
 
-    def successor_file(keys: np.ndarray, counts: np.ndarray) -> str:
-        first, word = keys >> 32, keys & 0xFFFFFFFF
-        numbers, place = np.unique(word, return_inverse=True)
+    def successor_file(keys: np.ndarray, third: np.ndarray, counts: np.ndarray) -> str:
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        pairs, each = np.add.reduceat(counts, starts), np.diff(starts, append=len(keys))
+        first, second = keys[starts] >> 32, keys[starts] & 0xFFFFFFFF
+        numbers, place = np.unique(second, return_inverse=True)
         share = (_lookup(by_number, numbers, count_of, 0)[place] + 1) / (tokens + distinct + 1)
-        chance = (counts + weight * share) / (_lookup(by_number, first, count_of, 0) + weight)
+        chance = (pairs + weight * share) / (_lookup(by_number, first, count_of, 0) + weight)
+        follows = third > 0
+        after = (counts / (np.repeat(pairs, each) + weight))[follows]
+        runs = np.append(0, np.cumsum(np.add.reduceat(follows.astype(np.int64), starts)))
         # Runs of all first words from the smallest to the largest here, some of them empty.
-        pointers = np.searchsorted(first, np.arange(first[0], first[-1] + 2))
-        ends = pointers[1:][np.diff(pointers) > 0] - 1
-        base = np.cumsum(np.append(0, word[ends[:-1]] + 1))
-        values = word + 1 + np.repeat(base, np.diff(ends, prepend=-1))
-        steps = np.minimum(np.rint(-np.log10(chance) / STEP), 65535).astype(np.uint16)
-        return _save(
-            folder, _named("pointer", EliasFano.encode(pointers)) | _named("next", EliasFano.encode(values)) | {"steps": steps, "from": first[:1]}
-        )
-
-    successors, _ = _write_level(texts.mapInArrow(pairs, "key long, n long"), successor_file)
+        arrays = _successors("second", np.searchsorted(first, np.arange(first[0], first[-1] + 2)), second)
+        arrays |= _successors("third", runs, third[follows] - 1) | {"from": first[:1]}
+        return _save(folder, arrays | {"steps": _steps(chance), "left": _steps(weight / (pairs + weight)), "third-steps": _steps(after)})
+
+    counted = texts.mapInArrow(triples, "key long, next long, n long, task int").repartitionById(tasks, "task")
+    successors, _ = _write_level(counted.sortWithinPartitions("key", "next").drop("task"), successor_file)
     return NgramModel(level, successors, tokens, distinct)
 
 
-def _pair_steps(arrays: dict, _: int, keys: np.ndarray) -> np.ndarray:
-    """Stored probability steps of pairs, -1 for pairs that the file lacks."""
-    pointers, following = _part(arrays, "pointer"), _part(arrays, "next")
-    first = (keys >> 32) - int(arrays["from"][0])
-    inside = first < len(pointers) - 1
-    first = np.where(inside, first, 0)
-    start, stop = pointers.get(first).astype(np.int64), pointers.get(first + 1).astype(np.int64)
-    base = np.where(start > 0, following.get(np.maximum(start - 1, 0)), 0).astype(np.int64)
-    at, found = following.search(base + (keys & 0xFFFFFFFF) + 1)
-    found &= inside & (at >= start) & (at < stop)
-    return np.where(found, arrays["steps"][np.where(found, at, 0)].astype(np.int64), -1)
+def _second_words(arrays: dict, _: int, keys: np.ndarray) -> np.ndarray:
+    """Each pair's place in its file, steps of its probability and of what it leaves, in one number; -1 if it is new."""
+    at, found = _find(arrays, "second", (keys >> 32) - int(arrays["from"][0]), keys & 0xFFFFFFFF)
+    return np.where(found, at << 32 | arrays["steps"][at].astype(np.int64) << 16 | arrays["left"][at], -1)
+
+
+def _third_words(arrays: dict, _: int, keys: np.ndarray, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Steps of the words' shares among those after a pair, -1 for words that never followed it."""
+    at, found = _find(arrays, "third", places, words)
+    return np.where(found, arrays["third-steps"][at].astype(np.int64), -1) if found.any() else np.full(len(keys), -1)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", weight: float = WEIGHT) -> DataFrame:
@@ -295,9 +371,18 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", weight:
             base = np.log10((count + 1) / total)
             found = base + np.log10(weight / (context + weight))
             pairs, place = np.unique(np.where((word >= 0) & (before >= 0), before << 32 | word, -1), return_inverse=True)
-            steps = _lookup(model.successors, pairs, _pair_steps, -1)[place]
-            found = np.where(steps >= 0, steps * -STEP, found)
-            starts = np.cumsum(sizes) - sizes
+            entries = _lookup(model.successors, pairs, _second_words, -1)
+            own, starts = entries[place], np.cumsum(sizes) - sizes
+            found = np.where(own >= 0, (own >> 16 & 0xFFFF) * -STEP, found)
+            # The pair before a word is its context, but for the first word of a text.
+            context, pair = np.append(-1, own[:-1]), np.append(0, place[:-1])
+            context[starts] = -1
+            after = np.flatnonzero(context >= 0)
+            triples, which = np.unique(pair[after] << 32 | word[after] + 1, return_inverse=True)
+            pair, third = triples >> 32, (triples & 0xFFFFFFFF) - 1
+            steps = _lookup(model.successors, pairs[pair], _third_words, -1, entries[pair] >> 32, third)[which]
+            left = 10 ** ((context[after] & 0xFFFF) * -STEP + found[after])
+            found[after] = np.log10(left + np.where(steps >= 0, 10 ** (steps * -STEP), 0))
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, found)]
             yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, [sizes, *sums])], names=[*names, *added])
 

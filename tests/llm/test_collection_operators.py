@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -175,11 +176,26 @@ def test_elias_fano(size, top):
     assert size == 0 or np.array_equal(values[index[found]], asked[found])
 
 
-def test_text_scores(spark):
+@pytest.mark.parametrize("entries", [1, 5, 1000])
+def test_sorted_counts_add_up_in_blocks(monkeypatch, entries):
+    monkeypatch.setattr(language_model, "ENTRIES", entries)
+    rows = sorted(map(tuple, np.random.default_rng(5).integers(0, 4, (60, 2)).tolist()))
+    batches = [pa.RecordBatch.from_pydict({"key": [r[0] for r in part], "next": [r[1] for r in part], "n": [2] * len(part)})
+               for part in (rows[:7], rows[7:7], rows[7:50], rows[50:])]
+    blocks = list(language_model._merged(iter(batches)))
+    found = [row for block in blocks for row in zip(*(column.tolist() for column in block), strict=True)]
+    assert found == [(*row, 2 * n) for row, n in sorted(Counter(rows).items())]
+    assert sum(len(set(block[0].tolist())) for block in blocks) == len({key for key, _ in rows})
+
+
+@pytest.mark.parametrize("task_tokens", [200, 1_000_000])
+def test_text_scores(spark, monkeypatch, task_tokens):
+    monkeypatch.setattr(language_model, "TASK_TOKENS", task_tokens)
     random = np.random.default_rng(3)
     texts = [" ".join(random.choice(list("abcdefgh"), int(n))) for n in random.integers(0, 30, 60)]
     tokens = [[*t.split(), "\n"] for t in texts]
     words, pairs = Counter(w for t in tokens for w in t), Counter(p for t in tokens for p in zip(["\n", *t], t, strict=False))
+    triples = Counter(p for t in tokens for p in zip(["\n", *t], t, t[1:], strict=False))
     docs = spark.createDataFrame([(t, "own") for t in texts], "text string, score string")
     model = language_model.train_ngrams(docs)
     assert (model.tokens, model.distinct) == (sum(words.values()), len(words))
@@ -191,6 +207,9 @@ def test_text_scores(spark):
         own = [*(r.text or "").lower().split(), "\n"]
         share = [(words[w] + 1) / total for w in own]
         after = [(pairs[p] + weight * s) / (words[p[0]] + weight) for p, s in zip(zip(["\n", *own], own, strict=False), share, strict=True)]
+        for i in range(1, len(own)):
+            context = (["\n", *own][i - 1], own[i - 1])
+            after[i] = (triples[*context, own[i]] + weight * after[i]) / (pairs[context] + weight)
         assert (r.n_tokens, r.n_known) == (len(own), sum(w in words for w in own))
         assert r.base_score == pytest.approx(sum(map(math.log10, share)))
         assert r.score == pytest.approx(sum(map(math.log10, after)), abs=0.001 * len(own))
