@@ -11,8 +11,6 @@ from __future__ import annotations
 import numpy as np
 
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
-#: _PLACE[b, r] is the position of the r-th set bit of byte b.
-_PLACE = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in range(256)], np.int64)
 
 
 def _packed(values: np.ndarray, bits: int) -> np.ndarray:
@@ -60,13 +58,16 @@ class EliasFano:
         before = self._ones if ones else np.arange(len(self._ones)) * 64 - self._ones
         word = np.searchsorted(before, rank, "right") - 1
         bits = self._high[word] if ones else ~self._high[word]
-        parts = np.ascontiguousarray(bits).view(np.uint8).reshape(-1, 8)
-        upto = np.cumsum(_ONES[parts], axis=1, dtype=np.int64)
-        rest = rank - before[word]
-        byte = (upto <= rest[:, None]).sum(axis=1)
-        rows = np.arange(len(rank))
-        rest = rest - upto[rows, byte] + _ONES[parts[rows, byte]]
-        return word * 64 + byte * 8 + _PLACE[parts[rows, byte], rest]
+        rest = (rank - before[word]).astype(np.uint8)
+        place = np.zeros(len(rank), np.uint8)
+        for width in (32, 16, 8, 4, 2, 1):  # the bit lies in the lower or the upper half of what is left
+            lower = np.bitwise_count(bits & np.uint64((1 << width) - 1))
+            upper = rest >= lower
+            rest -= lower * upper
+            step = upper * np.uint8(width)
+            place += step
+            bits = bits >> step
+        return word * 64 + place
 
     def _low_bits(self, index: np.ndarray) -> np.ndarray:
         if not self._bits:
@@ -89,11 +90,14 @@ class EliasFano:
         inside = np.minimum(values, last)
         high, low = (inside >> np.uint64(self._bits)).astype(np.int64), inside & self._mask
         start = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - (high - 1), 0)
-        stop = end = self._select(high, False) - high
-        while (active := start < stop).any():
-            middle = (start + stop) // 2
-            less = self._low_bits(np.minimum(middle, self._size - 1)) < low
-            start, stop = np.where(active & less, middle + 1, start), np.where(active & ~less, middle, stop)
+        end = self._select(high, False) - high
+        stop, active = end.copy(), np.flatnonzero(start < end)
+        while len(active):
+            a, b = start[active], stop[active]
+            middle = (a + b) // 2
+            less = self._low_bits(middle) < low[active]
+            start[active], stop[active] = np.where(less, middle + 1, a), np.where(less, b, middle)
+            active = active[start[active] < stop[active]]
         found = (start < end) & (values <= last)
         found &= self._low_bits(np.minimum(start, self._size - 1)) == low
         return start, found

@@ -212,14 +212,16 @@ def _successors(name: str, pointers: np.ndarray, words: np.ndarray) -> dict[str,
 
 
 def _find(arrays: dict[str, np.ndarray], name: str, run: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(place, found) of words in their runs."""
+    """(place, found) of words in their runs, which ascend."""
     pointers, following = _part(arrays, f"{name}-pointer"), _part(arrays, f"{name}-word")
     if not len(following):
         return np.zeros(len(run), np.int64), np.zeros(len(run), bool)
     inside = run < len(pointers) - 1
-    run = np.where(inside, run, 0)
-    start, stop = pointers.get(run).astype(np.int64), pointers.get(run + 1).astype(np.int64)
+    first = np.flatnonzero(np.diff(run, prepend=-1))
+    own, each = np.where(inside, run, 0)[first], np.diff(first, append=len(run))
+    start, stop = pointers.get(own).astype(np.int64), pointers.get(own + 1).astype(np.int64)
     base = np.where(start > 0, following.get(np.maximum(start - 1, 0)), 0).astype(np.int64)
+    start, stop, base = (np.repeat(x, each) for x in (start, stop, base))
     at, found = following.search(base + words + 1)
     found &= inside & (at >= start) & (at < stop)
     return np.where(found, at, 0), found
