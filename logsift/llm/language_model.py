@@ -15,8 +15,8 @@ The trie has three levels, cut into files of bounded size in key order:
   among all is its number;
 - second words: per first word a monotone pointer to its run of next words.  A run's
   numbers continue from the last one before it, so that a file's level is one sorted
-  sequence in Elias-Fano code.  Each entry has its probability and the part that its own
-  successors leave to shorter contexts, both as 16-bit steps;
+  sequence in Elias-Fano code.  Each entry has its probability as a 16-bit step, from
+  which the pair's count follows;
 - third words, in the same way: a pointer and a run per pair, in the file of the pair.
 
 A word is looked up by following its context's pointers and searching the run for the
@@ -315,7 +315,9 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
             starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(following) != 0)))
             keys, counts = keys[starts], np.diff(starts, append=len(order))
             task = np.searchsorted(cuts, keys, "right").astype(np.int32)
-            yield pa.RecordBatch.from_pydict({"key": keys, "next": following[starts], "n": counts, "task": task})
+            # The second and the next word share a column, as rows then take less space in the shuffle.
+            rest = (keys & 0xFFFFFFFF) << 32 | following[starts]
+            yield pa.RecordBatch.from_pydict({"first": keys >> 32, "n": counts, "task": task, "rest": rest})
 
     def count_of(arrays: dict, before: int, keys: np.ndarray) -> np.ndarray:
         return arrays["count"][keys - before]
@@ -335,17 +337,19 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
         # Runs of all first words from the smallest to the largest here, some of them empty.
         arrays = _successors("second", np.searchsorted(first, np.arange(first[0], first[-1] + 2)), second)
         arrays |= _successors("third", runs, third[follows] - 1) | {"from": first[:1]}
-        return _save(folder, arrays | {"steps": _steps(chance), "left": _steps(weight / (pairs + weight)), "third-steps": _steps(after)})
+        return _save(folder, arrays | {"steps": _steps(chance), "third-steps": _steps(after)})
 
-    counted = texts.mapInArrow(triples, "key long, next long, n long, task int").repartitionById(tasks, "task")
-    successors, _ = _write_level(counted.sortWithinPartitions("key", "next").drop("task"), successor_file)
+    counted = texts.mapInArrow(triples, "first long, n long, task int, rest long").repartitionById(tasks, "task")
+    key = F.shiftleft("first", 32).bitwiseOR(F.shiftright("rest", 32)).alias("key")
+    ordered = counted.sortWithinPartitions("first", "rest").select(key, F.col("rest").bitwiseAND(0xFFFFFFFF).alias("next"), "n")
+    successors, _ = _write_level(ordered, successor_file)
     return NgramModel(level, successors, tokens, distinct)
 
 
 def _second_words(arrays: dict, _: int, keys: np.ndarray) -> np.ndarray:
-    """Each pair's place in its file, steps of its probability and of what it leaves, in one number; -1 if it is new."""
+    """Each pair's place in its file and the steps of its probability, in one number; -1 if it is new."""
     at, found = _find(arrays, "second", (keys >> 32) - int(arrays["from"][0]), keys & 0xFFFFFFFF)
-    return np.where(found, at << 32 | arrays["steps"][at].astype(np.int64) << 16 | arrays["left"][at], -1)
+    return np.where(found, at << 16 | arrays["steps"][at], -1)
 
 
 def _third_words(arrays: dict, _: int, keys: np.ndarray, places: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -375,15 +379,17 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", weight:
             pairs, place = np.unique(np.where((word >= 0) & (before >= 0), before << 32 | word, -1), return_inverse=True)
             entries = _lookup(model.successors, pairs, _second_words, -1)
             own, starts = entries[place], np.cumsum(sizes) - sizes
-            found = np.where(own >= 0, (own >> 16 & 0xFFFF) * -STEP, found)
+            found = np.where(own >= 0, (own & 0xFFFF) * -STEP, found)
             # The pair before a word is its context, but for the first word of a text.
-            context, pair = np.append(-1, own[:-1]), np.append(0, place[:-1])
-            context[starts] = -1
-            after = np.flatnonzero(context >= 0)
-            triples, which = np.unique(pair[after] << 32 | word[after] + 1, return_inverse=True)
+            known = np.append(False, own[:-1] >= 0)
+            known[starts] = False
+            after = np.flatnonzero(known)
+            last = after - 1
+            pair_count = 10 ** found[last] * (context[last] + weight) - weight * 10 ** base[last]
+            triples, which = np.unique(place[last] << 32 | word[after] + 1, return_inverse=True)
             pair, third = triples >> 32, (triples & 0xFFFFFFFF) - 1
-            steps = _lookup(model.successors, pairs[pair], _third_words, -1, entries[pair] >> 32, third)[which]
-            left = 10 ** ((context[after] & 0xFFFF) * -STEP + found[after])
+            steps = _lookup(model.successors, pairs[pair], _third_words, -1, entries[pair] >> 16, third)[which]
+            left = weight / (pair_count + weight) * 10 ** found[after]
             found[after] = np.log10(left + np.where(steps >= 0, 10 ** (steps * -STEP), 0))
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, found)]
             yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, [sizes, *sums])], names=[*names, *added])
