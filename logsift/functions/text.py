@@ -40,6 +40,8 @@ _WORD_NUMBER = r"\b\d+\b"
 # (so text such as `[main]` is left alone).
 _COLOUR = r"\x1b\[[0-9;]*m|\[[0-9;]*[0-9][0-9;]*m"
 
+COLOUR_PATTERN = "(?U)" + _COLOUR
+
 # Masking presets: ordered (pattern, replacement) pairs.  Each rule runs on
 # the previous rule's output and replaces every match.  Replacements use
 # Java syntax (`$1` for a group).
@@ -163,15 +165,25 @@ def tokenize(col: Column | str) -> Column:
     return F.regexp_extract_all(_col(col), F.lit(TOKEN_PATTERN), 0)
 
 
+def token_gaps(col: Column | str) -> Column:
+    """The white space before, between and after the tokens: one entry more than there are tokens."""
+    return F.split(_col(col), TOKEN_PATTERN, -1)
+
+
+def without_colours(value: Column | str, log_type: Column | str) -> Column:
+    """The text of a record without the colour codes that service records may hold."""
+    value = _col(value)
+    plain = F.regexp_replace(value, F.lit(COLOUR_PATTERN), F.lit(""))
+    return F.when(_col(log_type) == SERVICE, plain).otherwise(value)
+
+
 def raw_tokens(value: Column | str, log_type: Column | str) -> Column:
     """Unmasked tokens of a record, one for each of its masked ones.
 
     Masks replace text inside a token only, but for the colour codes of service records,
     which are removed here too.
     """
-    value = _col(value)
-    plain = mask(value, MASK_PRESETS[SERVICE][:1])
-    return tokenize(F.when(_col(log_type) == SERVICE, plain).otherwise(value))
+    return tokenize(without_colours(value, log_type))
 
 
 def fill_template(template: Column | str, positions: Column | str, params: Column | str) -> Column:
