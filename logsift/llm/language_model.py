@@ -55,8 +55,6 @@ STEP, ENTRIES, WORDS = 1 / 2048, 2_000_000, 1_000_000
 #: Tokens counted in one task, up to so many tasks.  About SAMPLE tokens show where to part
 #: the pairs evenly; they have no influence on the model.
 TASK_TOKENS, TASKS, SAMPLE = 3_000_000, 50_000, 10_000_000
-#: Word hashes that a task remembers.
-REMEMBERED = 200_000
 #: Ends every text, and stands before its first word; no word holds white space.
 END = xxh64_intdigest(b"\n") >> 1
 
@@ -123,41 +121,38 @@ def _named(name: str, numbers: EliasFano) -> dict[str, np.ndarray]:
     return {f"{name}.{k}": v for k, v in numbers.arrays.items()}
 
 
-class _WordHashes(dict):
-    """63-bit hashes of words, remembered for the words seen lately."""
+class Tokens(NamedTuple):
+    """Tokens of some texts: their sorted distinct hashes, each token's place among them, and the tokens per text."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = xxh64_intdigest(word) >> 1
-        return found
+    distinct: np.ndarray
+    place: np.ndarray
+    sizes: np.ndarray
 
 
-_HASHES = _WordHashes()
+def _tokens(texts: pa.Array) -> Tokens:
+    """All words of the texts, and an end after each text."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(pc.binary_length(trimmed), 0), None, trimmed))
+    sizes = pc.list_value_length(words).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    coded = words.flatten().dictionary_encode()
+    hashes = [xxh64_intdigest(w) >> 1 for w in coded.dictionary.cast(pa.binary()).to_pylist()]
+    distinct, place = np.unique(np.array([*hashes, END], np.uint64), return_inverse=True)
+    out = np.full(sizes.sum(), place[-1])
+    inside = np.ones(len(out), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    out[inside] = place[coded.indices.to_numpy()]
+    return Tokens(distinct, out, sizes)
 
 
-def _hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, an end after each text, and the tokens of each text."""
-    words = [(t or "").encode().lower().split() for t in texts]
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    out = np.empty(sizes.sum(), np.uint64)
-    at = 0
-    for own in words:
-        out[at : at + len(own)] = np.fromiter(map(_HASHES.__getitem__, own), np.uint64, len(own))
-        at += len(own) + 1
-        out[at - 1] = END
-    return out, sizes
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows in blocks of about WORDS words: (rows, hashes, tokens per row)."""
+def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Rows in blocks of about WORDS words, with their tokens."""
     for batch in batches:
         start, size = 0, 0
         for row, length in enumerate(np.asarray(pc.binary_length(batch.column(column)).fill_null(0))):
             size += int(length) // 6
             if size >= WORDS or row == batch.num_rows - 1:
                 part = batch.slice(start, row + 1 - start)
-                yield part, *_hashes(part.column(column).to_pylist())
+                yield part, _tokens(part.column(column))
                 start, size = row + 1, 0
 
 
@@ -192,9 +187,9 @@ def _word_numbers(level: Level, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return numbers, counts
 
 
-def _pairs(hashes: np.ndarray, sizes: np.ndarray, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pairs(tokens: Tokens, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token: its word's number, the number of the one before, and its word's count with theirs."""
-    distinct, place = np.unique(hashes, return_inverse=True)
+    distinct, place, sizes = tokens
     numbers, counts = _word_numbers(level, distinct)
     end = np.searchsorted(distinct, END)
     before = np.append(end, place[:-1])
@@ -278,9 +273,8 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
     texts, folder = docs.select(text), run_folder(docs.sparkSession, "ngram-trie")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, _ in _blocks(batches, 0):
-            keys, counts = np.unique(hashes.astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": keys, "n": counts})
+        for _, found in _blocks(batches, 0):
+            yield pa.RecordBatch.from_pydict({"key": found.distinct.astype(np.int64), "n": np.bincount(found.place)})
 
     def word_file(keys: np.ndarray, _: np.ndarray, counts: np.ndarray) -> str:
         return _save(folder, _named("hash", EliasFano.encode(keys)) | {"count": counts})
@@ -295,8 +289,8 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
         raise ValueError("more than 2**31 distinct words")
 
     def some_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, sizes in _blocks(batches, 0):
-            word, before, _ = _pairs(hashes, sizes, level)
+        for _, found in _blocks(batches, 0):
+            word, before, _ = _pairs(found, level)
             yield pa.RecordBatch.from_pydict({"key": (before << 32 | word)[::100]})
 
     tasks = min(tokens // TASK_TOKENS + 1, TASKS)
@@ -305,10 +299,10 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
     cuts = seen[len(seen) * np.arange(1, tasks) // tasks] if len(seen) else seen
 
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, sizes in _blocks(batches, 0):
-            word, before, _ = _pairs(hashes, sizes, level)
+        for _, found in _blocks(batches, 0):
+            word, before, _ = _pairs(found, level)
             following = np.append(word[1:] + 1, 0)
-            following[np.cumsum(sizes) - 1] = 0  # nothing follows an end
+            following[np.cumsum(found.sizes) - 1] = 0  # nothing follows an end
             keys = before << 32 | word
             order = np.lexsort((following, keys))
             keys, following = keys[order], following[order]
@@ -372,8 +366,9 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", weight:
     total = model.tokens + model.distinct + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, hashes, sizes in _blocks(batches, names.index(text)):
-            word, before, (count, context) = _pairs(hashes, sizes, model.words)
+        for part, tokens in _blocks(batches, names.index(text)):
+            word, before, (count, context) = _pairs(tokens, model.words)
+            sizes = tokens.sizes
             base = np.log10((count + 1) / total)
             found = base + np.log10(weight / (context + weight))
             pairs, place = np.unique(np.where((word >= 0) & (before >= 0), before << 32 | word, -1), return_inverse=True)
