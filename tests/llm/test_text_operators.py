@@ -14,8 +14,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
-from logsift.llm import credentials, language, quality, simhash, token_files, token_ids, url_filter, word_bpe
+from logsift.llm import credentials, language, language_model, quality, simhash, token_files, token_ids, url_filter, word_bpe
 from logsift.llm.token_ids import TextEncoder
 
 ODD = [
@@ -261,3 +262,11 @@ def test_token_files_keep_order_and_rows(spark, docs, scratch_dir):
         ids = np.frombuffer(r.ids, "<u4")
         assert (r.start, ids.tolist()) == (at, [*next(encoder.encode_all(pa.array([text], pa.string()))).tolist(), 0])
         at += len(ids)
+
+
+def test_words_are_parted_by_ascii_white_space():
+    texts = [None, "", " \t\n", "A b\x0bc\x0c d\r\n", "\x1cx\x1f é\x85É z", " İ lead", "tail ", "b b b"]
+    found = language_model._tokens(pa.array(texts))
+    want = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [b"\n"] for t in texts]
+    assert found.sizes.tolist() == [len(words) for words in want]
+    assert found.distinct[found.place].tolist() == [xxh64_intdigest(word) >> 1 for words in want for word in words]
