@@ -52,6 +52,15 @@ def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols.astype(np.uint32), scaled.astype(np.uint32)
 
 
+def _numbers(symbols: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The place of each id among the ascending ``symbols``; a table gives it, unless ids are too large for one."""
+    if not len(ids) or symbols[-1] >= 4 * SECTION:
+        return np.searchsorted(symbols, ids)
+    table = np.zeros(int(symbols[-1]) + 1, np.int64)
+    table[symbols] = np.arange(len(symbols))
+    return table[ids]
+
+
 def _encode_block(codes: np.ndarray, frequencies: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Final states and words of a block of symbol numbers."""
     lanes = max(1, min(LANES, len(codes) // 64))
@@ -92,10 +101,10 @@ def encode_section(ids: np.ndarray) -> bytes:
     symbols, frequencies = frequency_table(ids) if len(ids) else (np.zeros(0, np.uint32),) * 2
     wide = frequencies.astype(np.uint64)
     starts = np.cumsum(wide) - wide
-    heads, bodies = [], []
+    heads, bodies, numbers = [], [], _numbers(symbols, ids)
     for at in range(0, len(ids), BLOCK):
         block = ids[at : at + BLOCK].astype("<u4")
-        states, words = _encode_block(np.searchsorted(symbols, block), wide, starts)
+        states, words = _encode_block(numbers[at : at + BLOCK], wide, starts)
         heads += [len(block), len(states), len(words), zlib.crc32(block.tobytes())]
         bodies += [states.astype("<u8").tobytes(), words.astype("<u4").tobytes()]
     head = np.array([len(symbols), len(heads) // 4], "<u4")
@@ -107,7 +116,7 @@ def decode_section(data: bytes) -> np.ndarray:
     n, blocks = np.frombuffer(data, "<u4", 2)
     symbols, frequencies = np.frombuffer(data, "<u4", 2 * n, 8).reshape(2, n)
     heads = np.frombuffer(data, "<u4", 4 * blocks, 8 + 8 * n).reshape(-1, 4)
-    slots, wide = np.repeat(np.arange(n), frequencies), frequencies.astype(np.uint64)
+    slots, wide = np.repeat(np.arange(n, dtype=np.int32), frequencies), frequencies.astype(np.uint64)
     starts, at, out = np.cumsum(wide) - wide, 8 + 8 * int(n) + 16 * int(blocks), [np.zeros(0, np.uint32)]
     for count, lanes, words, checksum in heads.tolist():
         states = np.frombuffer(data, "<u8", lanes, at).astype(np.uint64)
@@ -144,8 +153,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 first = 0
                 for row, ids in enumerate(encoder.encode_all(part.column(1))):
                     held.append(np.append(ids, np.uint32(end_id)))

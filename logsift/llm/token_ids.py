@@ -8,8 +8,11 @@ many texts at once.
 
 from __future__ import annotations
 
+import codecs
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, compress, islice
@@ -18,12 +21,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BETWEEN = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
+#: A word of letters, and punctuation after it: the tokenizer always parts these two, and nothing within them.
+_PLAIN = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: The character by which byte-level vocabularies write each byte: its own if that is visible, else one from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
+_LETTERS = "".join(chr(b if b in _VISIBLE else 256 + _HIDDEN.index(b)) for b in range(256))
 #: Characters taken at a time, distinct words remembered, and words kept when those are too many.
-_PART, _REMEMBERED, _KEPT = 1 << 20, 400_000, 200_000
+_PART, _REMEMBERED, _KEPT = 1 << 22, 400_000, 200_000
 
 
 class _Codes(dict):
@@ -48,6 +58,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         with open(path, encoding="utf-8") as f:
             self._added = [t["content"] for t in json.load(f)["added_tokens"]]
+        # Plain words can skip the search for word parts if the file has the usual one.
+        usual = self._tokenizer.normalizer is None and type(self._tokenizer.pre_tokenizer) is ByteLevel
+        self._model = self._tokenizer.model if usual else None
         names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._spaced = np.array([(name or "").startswith("Ġ") for name in names])
         self._clear()
@@ -76,25 +89,46 @@ class TextEncoder:
         words, self._codes.new = self._codes.new, []
         if not words:
             return
-        open_start = np.array([w[:1] == " " and not w[1:2].strip() for w in words])
-        open_end = np.array([not w[-1:].strip() for w in words])
-        # Words after a space are encoded as one text, where each starts at a token with a space.
-        joined = np.array([w[:1] == " " for w in words]) & ~open_start & ~open_end
+        letters = [match.end(1) if self._model and (match := _PLAIN.fullmatch(w)) else 0 for w in words]
+        direct = np.array(letters) > 0
+        open_start = np.array([not at and w[:1] == " " and not w[1:2].strip() for w, at in zip(words, letters)])
+        open_end = np.array([not at and not w[-1:].strip() for w, at in zip(words, letters)])
+        # Other words after a space are encoded as one text, where each starts at a token with a space.
+        joined = np.array([w[:1] == " " for w in words]) & ~open_start & ~open_end & ~direct
         text = "".join(compress(words, joined))
         found = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         starts = np.flatnonzero(self._spaced[found])
         if len(starts) != joined.sum():
             joined[:], found, starts = False, found[:0], starts[:0]
-        other = [e.ids for e in self._tokenizer.encode_batch_fast(list(compress(words, ~joined)), add_special_tokens=False)]
+        alone = ~joined & ~direct
+        other = [e.ids for e in self._tokenizer.encode_batch_fast(list(compress(words, alone)), add_special_tokens=False)]
+        plain, stops = self._plain_ids(list(compress(words, direct)), list(compress(letters, direct)))
         lengths, places = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         lengths[joined], places[joined] = np.diff(np.append(starts, len(found))), starts
-        lengths[~joined] = [len(i) for i in other]
-        places[~joined] = len(found) + np.cumsum(lengths[~joined]) - lengths[~joined]
+        lengths[alone], lengths[direct] = [len(i) for i in other], np.diff(stops, prepend=0)
+        places[direct] = len(found) + stops - lengths[direct]
+        places[alone] = len(found) + len(plain) + np.cumsum(lengths[alone]) - lengths[alone]
         self._starts = np.append(self._starts, len(self._ids) + places)
         self._lengths = np.append(self._lengths, lengths)
-        self._ids = np.concatenate([self._ids, found.astype(np.uint32), np.fromiter(chain.from_iterable(other), np.uint32)])
+        self._ids = np.concatenate([self._ids, found.astype(np.uint32), plain, np.fromiter(chain.from_iterable(other), np.uint32)])
         self._open_start, self._open_end = np.append(self._open_start, open_start), np.append(self._open_end, open_end)
 
+    def _plain_ids(self, words: list[str], letters: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words in a row, and where each word's end; ``letters`` says where punctuation starts."""
+        ids, stops = array("I"), array("q")
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        split = self._model.tokenize
+        ends = [word[at:] for word, at in zip(words, letters)]
+        known = {end: array("I", [token.id for token in split(end)]) for end in set(ends)}
+        # Ends of lines part the words here; no plain word holds one.
+        text = "\n".join([word[:at] for word, at in zip(words, letters)])
+        for word, end in zip(codecs.charmap_decode(text.encode(), "strict", _LETTERS)[0].split(_LETTERS[10]), ends):
+            ids.extend([token.id for token in split(word)])
+            ids.extend(known[end])
+            stops.append(len(ids))
+        return np.array(ids, np.uint32), np.array(stops, np.int64)
+
     def _gather(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words in a row, and where each word's end among them."""
         sizes = self._lengths[codes]
@@ -155,5 +189,9 @@ def _parts(text: str) -> Iterator[str]:
 
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder per process, so that its words outlast a task."""
+    """One encoder per process, so that its words outlast a task.
+
+    Each core has such a process, so threads of the library would only wait for each other.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)

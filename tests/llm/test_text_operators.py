@@ -270,3 +270,24 @@ def test_words_are_parted_by_ascii_white_space():
     want = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [b"\n"] for t in texts]
     assert found.sizes.tolist() == [len(words) for words in want]
     assert found.distinct[found.place].tolist() == [xxh64_intdigest(word) >> 1 for words in want for word in words]
+
+
+def test_section_holds_small_and_large_ids():
+    for top in (1 << 16, (1 << 32) - 1):
+        ids = np.array([top, 3, top, 0, 3, top - 1] * 50, np.uint32)
+        assert np.array_equal(token_files.decode_section(token_files.encode_section(ids)), ids)
+
+
+def test_plain_words_go_straight_to_the_model():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, encoder, searched = Tokenizer.from_file(path), TextEncoder(path), []
+
+    class Recorded:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            searched.extend(texts)
+            return library.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    encoder._tokenizer = Recorded()
+    text = "Plain wörds, (with) ends... it's 3rd élan! x_y"
+    assert next(encoder.encode_all(pa.array([text]))).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert "".join(searched) == " (with) it's 3rd x_yPlain"
