@@ -106,6 +106,7 @@ def _mapped(address: str) -> dict[str, np.ndarray]:
                 copy.write(block)
             copy.flush()
             data = np.memmap(copy, np.uint8, "r")
+    data = data.view(np.ndarray)  # still mapped, but quicker to slice and index
     start = 8 + int.from_bytes(data[:8].tobytes(), "little")
     return {
         name: data[start + at : start + at + size * np.dtype(kind).itemsize].view(kind)
@@ -135,8 +136,9 @@ def _tokens(texts: pa.Array) -> Tokens:
     words = pc.ascii_split_whitespace(pc.if_else(pc.equal(pc.binary_length(trimmed), 0), None, trimmed))
     sizes = pc.list_value_length(words).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     coded = words.flatten().dictionary_encode()
-    hashes = [xxh64_intdigest(w) >> 1 for w in coded.dictionary.cast(pa.binary()).to_pylist()]
-    distinct, place = np.unique(np.array([*hashes, END], np.uint64), return_inverse=True)
+    found = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found)) >> np.uint64(1)
+    distinct, place = np.unique(np.append(hashes, np.uint64(END)), return_inverse=True)
     out = np.full(sizes.sum(), place[-1])
     inside = np.ones(len(out), bool)
     inside[np.cumsum(sizes) - 1] = False
@@ -189,14 +191,29 @@ def _word_numbers(level: Level, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _pairs(tokens: Tokens, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token: its word's number, the number of the one before, and its word's count with theirs."""
-    distinct, place, sizes = tokens
-    numbers, counts = _word_numbers(level, distinct)
-    end = np.searchsorted(distinct, END)
-    before = np.append(end, place[:-1])
-    before[np.cumsum(sizes)[:-1]] = end
+    place, before = tokens.place, np.roll(tokens.place, 1)  # an end stands before each text, and last
+    numbers, counts = _word_numbers(level, tokens.distinct)
     return numbers[place], numbers[before], np.stack([counts[place], counts[before]])
 
 
+def _triples(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct triples of neighbouring tokens in order, as places, and how often each occurs.
+
+    The third place is one more than the token's, and 0 after an end, which nothing follows.
+    """
+    bits, place = np.uint64(len(tokens.distinct).bit_length()), tokens.place.astype(np.uint64)
+    following = np.roll(place, -1) + np.uint64(1)
+    following[np.cumsum(tokens.sizes) - 1] = 0
+    pairs, seen = np.roll(place, 1) << bits | place, None
+    if bits > 21:  # three places do not fit into 64 bits, but the number of a pair and a place do
+        seen, pairs = np.unique(pairs, return_inverse=True)
+    rows = np.sort(pairs.astype(np.uint64) << bits | following)
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    counts, rows, mask = np.diff(starts, append=len(rows)), rows[starts], (np.uint64(1) << bits) - np.uint64(1)
+    pairs = rows >> bits if seen is None else seen[rows >> bits]
+    return pairs >> bits, pairs & mask, rows & mask, counts
+
+
 def _successors(name: str, pointers: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
     """Runs of sorted words, each from its pointer to the next one; runs may be empty."""
     sizes = np.diff(pointers)
@@ -227,13 +244,21 @@ def _steps(chance: np.ndarray) -> np.ndarray:
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sorted (key, next, n) rows in blocks of about ENTRIES, equal ones added up and no key in two blocks."""
+    """Sorted (key, next, n) rows in blocks of about ENTRIES, equal ones added up and no key in two blocks.
+
+    The batches need only be sorted by key.
+    """
     parts, size = [], 0
 
     def merge() -> list[np.ndarray]:
         keys, following, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
-        starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(following) != 0)))
-        return [keys[starts], following[starts], np.add.reduceat(counts, starts)]
+        parts.clear()  # copied, and not to be held while the rows are sorted
+        own = keys[np.append(True, keys[1:] != keys[:-1])]
+        rows = np.cumsum(np.append(False, keys[1:] != keys[:-1])) << 32 | following
+        ordered, totals = np.unique(rows, return_counts=True)
+        more = np.flatnonzero(counts > 1)  # most rows count once, so that few have to be found again
+        np.add.at(totals, np.searchsorted(ordered, rows[more]), counts[more] - 1)
+        return [own[ordered >> 32], ordered & 0xFFFFFFFF, totals]
 
     for batch in batches:
         if batch.num_rows:
@@ -250,7 +275,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def _write_level(ordered: DataFrame, build: Callable[[np.ndarray, np.ndarray, np.ndarray], str]) -> tuple[Level, int]:
-    """Cut (key, next, n) rows, sorted within ranges of keys, into files; also returns the sum of n."""
+    """Cut (key, next, n) rows, sorted by key within ranges of keys, into files; also returns the sum of n."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, following, counts in _merged(batches):
@@ -300,18 +325,13 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
 
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in _blocks(batches, 0):
-            word, before, _ = _pairs(found, level)
-            following = np.append(word[1:] + 1, 0)
-            following[np.cumsum(found.sizes) - 1] = 0  # nothing follows an end
-            keys = before << 32 | word
-            order = np.lexsort((following, keys))
-            keys, following = keys[order], following[order]
-            starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(following) != 0)))
-            keys, counts = keys[starts], np.diff(starts, append=len(order))
+            numbers, _ = _word_numbers(level, found.distinct)
+            first, second, third, counts = _triples(found)
+            keys = numbers[first] << 32 | numbers[second]
             task = np.searchsorted(cuts, keys, "right").astype(np.int32)
-            # The second and the next word share a column, as rows then take less space in the shuffle.
-            rest = (keys & 0xFFFFFFFF) << 32 | following[starts]
-            yield pa.RecordBatch.from_pydict({"first": keys >> 32, "n": counts, "task": task, "rest": rest})
+            # The next word and the count share a column, as rows then take less space in the shuffle.
+            rest = np.append(0, numbers + 1)[third] << 32 | counts
+            yield pa.RecordBatch.from_pydict({"task": task, "rest": rest, "key": keys})
 
     def count_of(arrays: dict, before: int, keys: np.ndarray) -> np.ndarray:
         return arrays["count"][keys - before]
@@ -333,9 +353,10 @@ def train_ngrams(docs: DataFrame, text: str = "text", weight: float = WEIGHT) ->
         arrays |= _successors("third", runs, third[follows] - 1) | {"from": first[:1]}
         return _save(folder, arrays | {"steps": _steps(chance), "third-steps": _steps(after)})
 
-    counted = texts.mapInArrow(triples, "first long, n long, task int, rest long").repartitionById(tasks, "task")
-    key = F.shiftleft("first", 32).bitwiseOR(F.shiftright("rest", 32)).alias("key")
-    ordered = counted.sortWithinPartitions("first", "rest").select(key, F.col("rest").bitwiseAND(0xFFFFFFFF).alias("next"), "n")
+    counted = texts.mapInArrow(triples, "task int, rest long, key long").repartitionById(tasks, "task")
+    # One number is much quicker to sort by than two; the next words of a pair are sorted with its file.
+    following, n = F.shiftright("rest", 32).alias("next"), F.col("rest").bitwiseAND(0xFFFFFFFF).alias("n")
+    ordered = counted.sortWithinPartitions("key").select("key", following, n)
     successors, _ = _write_level(ordered, successor_file)
     return NgramModel(level, successors, tokens, distinct)
 

@@ -188,6 +188,29 @@ def test_sorted_counts_add_up_in_blocks(monkeypatch, entries):
     assert sum(len(set(block[0].tolist())) for block in blocks) == len({key for key, _ in rows})
 
 
+@pytest.mark.parametrize("entries", [1, 5, 1000])
+def test_counts_sorted_by_key_alone_add_up(monkeypatch, entries):
+    monkeypatch.setattr(language_model, "ENTRIES", entries)
+    rows = np.random.default_rng(6).integers(0, [4, 1 << 31, 3], (60, 3)) % [4, 5, 3] + [0, 0, 1]
+    rows = rows[np.argsort(rows[:, 0], kind="stable")].tolist()
+    batches = [pa.RecordBatch.from_arrays(list(map(pa.array, zip(*part, strict=True))), names=["key", "next", "n"]) for part in (rows[:9], rows[9:])]
+    found = [row for block in language_model._merged(iter(batches)) for row in zip(*(column.tolist() for column in block), strict=True)]
+    want = Counter()
+    for key, following, n in rows:
+        want[key, following] += n
+    assert found == [(*row, n) for row, n in sorted(want.items())]
+
+
+@pytest.mark.parametrize("words", [4, (1 << 21) - 1, 1 << 21])
+def test_triples_of_few_and_many_distinct_words(words):
+    random = np.random.default_rng(7)
+    texts = [[*random.choice([0, 1, words - 2], int(n)).tolist(), words - 1] for n in random.integers(0, 9, 40)]
+    tokens = language_model.Tokens(np.arange(words), np.concatenate(texts), np.array([len(t) for t in texts]))
+    want = Counter(triple for t in texts for triple in zip([words - 1, *t], t, [*(w + 1 for w in t[1:]), 0], strict=False))
+    found = zip(*(column.tolist() for column in language_model._triples(tokens)), strict=True)
+    assert list(found) == [(*triple, n) for triple, n in sorted(want.items())]
+
+
 @pytest.mark.parametrize("task_tokens", [200, 1_000_000])
 def test_text_scores(spark, monkeypatch, task_tokens):
     monkeypatch.setattr(language_model, "TASK_TOKENS", task_tokens)
